@@ -13,6 +13,7 @@ HTTP service or replays recorded replies.
 
 from __future__ import annotations
 
+import sys
 import threading
 import time
 import urllib.error
@@ -24,10 +25,15 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The lookup stage runs this module's code on executors; shipping it by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Measured lookup sides at or below this many bytes are broadcast.
 DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 

@@ -62,3 +62,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def cut_lineage(df):
+    """Materialize ``df`` into the shared checkpoint folder and read it back.
+
+    Used where a result is read more than once (a total and a top-k of the
+    same counts) so the work before it runs once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
