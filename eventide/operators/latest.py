@@ -67,7 +67,8 @@ def latest_per_key(messages: DataFrame, keys: Sequence[str] = ("id",),
 
 
 def debounce(messages: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
-             count_messages: bool = True) -> DataFrame:
+             count_messages: bool = True, time_col: str = "arrival_ms",
+             extra: tuple[str, ...] = ()) -> DataFrame:
     """One message per id and arrival window: the one with the greatest timestamp.
 
     ``messages`` may hold identical copies of a record (with a ``topic``
@@ -75,20 +76,23 @@ def debounce(messages: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     inside that partitioning: a copy always falls in the same pane, so both
     the dedupe and the arg-max reuse the one exchange.  Output: the winner's
     fields, ``window_start_ms`` and ``messages`` (records in the pane).
+    ``time_col`` picks the window (arrival by default); ``extra`` columns are
+    carried with the winner.
     """
-    start = window_start(F.col("arrival_ms"), window_ms)
+    start = window_start(F.col(time_col), window_ms)
     panes = messages.withColumn("window_start_ms", start)
     keys = ["id", "window_start_ms"]
     if "topic" in messages.columns:
         panes = (panes.repartition(*keys)
                  .dropDuplicates(keys + ["topic", "partition", "offset"]))
-    payload = F.struct(*[F.col(f) for f in DECODED_FIELDS if f != "id"])
+    payload = F.struct(*[F.col(f) for f in DECODED_FIELDS if f != "id"], *extra)
     aggs = [F.max_by(payload, winner_order()).alias("_w")]
     if count_messages:
         aggs.append(F.count(F.lit(1)).alias("messages"))
     won = panes.groupBy(*keys).agg(*aggs)
     cols = ["id", "_w.timestamp", "_w.data", "_w.processingTimestamp", "_w.enrichmentData",
             "window_start_ms", "_w.partition", "_w.offset", "_w.arrival_ms"]
+    cols += [f"_w.{c}" for c in extra]
     if count_messages:
         cols.append("messages")
     return won.select(*cols)

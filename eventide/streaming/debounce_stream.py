@@ -1,0 +1,193 @@
+"""The debounce-and-enrich job as a stream, with exactly-once folder output.
+
+Each micro-batch is handled in ``foreachBatch``:
+
+1. records are decoded; invalid ones go to the quarantine folder;
+2. the open panes saved after the previous batch are read back and the new
+   messages are added to them (the winner of a pane is associative, so the
+   saved winner stands for all earlier members);
+3. panes whose window ended at or before the horizon (the latest time seen,
+   less the allowed lateness) are closed: stamped, enriched from the static
+   lookup table and written as this batch's output;
+4. the remaining open panes are saved as this batch's state version.
+
+Every write goes to a folder named by the batch id and replaces it, and the
+state read is always the version before the batch, so a batch replayed after
+a failure rewrites the same output: the folder sink is exactly-once.  The
+stream's progress lives in the checkpoint, so a restart resumes after the
+last committed batch; a fresh start reads from the earliest record.
+
+When the input ends, ``flush`` emits the panes still open, so the last
+windows need no later record.  Records arriving behind an already-closed
+window are written to a ``late`` folder rather than dropped silently.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.functions.codec import encode_json
+from eventide.operators import decode as dec
+from eventide.operators import latest as lt
+from eventide.operators.enrich import enrich_from_table
+from eventide.schema import DECODED_FIELDS, MESSAGE_FIELDS
+from eventide.sources.records import stream_landed_records
+from eventide.streaming.store import committed_children, exists
+
+ROW_COLUMNS = MESSAGE_FIELDS + ["window_start_ms"]
+_STATE_COLUMNS = DECODED_FIELDS + ["topic", "_t"]
+
+
+class DebounceStream:
+    """Debounce per id and window on a stream, stamp, enrich and append to a folder."""
+
+    def __init__(self, spark: SparkSession, source: str, work_dir: str,
+                 lookup: DataFrame | None = None, window_ms: int = 2000, lateness_ms: int = 0,
+                 clock: str = "replay", time_basis: str = "arrival",
+                 max_files_per_trigger: int = 1, topic: str = "acct.activity.clean") -> None:
+        if time_basis not in ("arrival", "processing"):
+            raise ValueError("time_basis must be 'arrival' or 'processing'")
+        self.spark = spark
+        self.source = source
+        self.work = work_dir.rstrip("/")
+        self.lookup = lookup
+        self.window_ms = window_ms
+        self.lateness_ms = lateness_ms
+        self.clock = clock
+        self.time_basis = time_basis
+        self.max_files = max_files_per_trigger
+        self.topic = topic
+
+    # -- paths
+    def _p(self, *parts: str) -> str:
+        return "/".join([self.work, *parts])
+
+    @staticmethod
+    def _b(batch_id: int) -> str:
+        return f"b-{batch_id:012d}"
+
+    # -- state
+    def _load(self, batch_id: int) -> tuple[DataFrame | None, int | None]:
+        versions = [v for v in committed_children(self.spark, self._p("state"), "b-")
+                    if int(v[2:]) < batch_id]
+        if not versions:
+            return None, None
+        v = versions[-1]
+        meta = self.spark.read.parquet(self._p("meta", v)).first()
+        horizon = meta["horizon"]
+        if exists(self.spark, self._p("flushed", v, "_SUCCESS")):
+            return None, horizon
+        return self.spark.read.parquet(self._p("state", v)), horizon
+
+    def _save(self, batch_id: int, panes: DataFrame, horizon: int | None) -> None:
+        v = self._b(batch_id)
+        self.spark.createDataFrame([(horizon,)], "horizon bigint").coalesce(1) \
+            .write.mode("overwrite").parquet(self._p("meta", v))
+        panes.select(*_STATE_COLUMNS).write.mode("overwrite").parquet(self._p("state", v))
+
+    # -- output
+    def _emit(self, panes: DataFrame, name: str, now_ms: int) -> None:
+        if self.clock == "replay":
+            clock = F.col("window_start_ms") + F.lit(self.window_ms)
+        else:
+            clock = F.lit(now_ms)
+        rows = lt.stamp_processing_time(panes, clock).select(*ROW_COLUMNS)
+        if self.lookup is not None:
+            rows = enrich_from_table(rows, self.lookup).drop("hit")
+        rows.write.mode("overwrite").parquet(self._p("out", name))
+        out = self.spark.read.parquet(self._p("out", name))
+        out.select(F.lit(None).cast("binary").alias("key"),
+                   encode_json(*[F.col(c) for c in MESSAGE_FIELDS]).cast("binary").alias("value"),
+                   F.lit(self.topic).alias("topic")) \
+            .write.mode("overwrite").parquet(self._p("topic", name))
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        now_ms = int(time.time() * 1000)
+        classified = dec.classify_records(batch).persist()
+        try:
+            (classified.where(F.col("reason").isNotNull())
+             .select("partition", "offset", "arrival_ms", "raw", "reason")
+             .write.mode("overwrite").parquet(self._p("quarantine", self._b(batch_id))))
+            valid = (classified.where(F.col("reason").isNull())
+                     .select(*DECODED_FIELDS, "topic"))
+            t = F.col("arrival_ms") if self.time_basis == "arrival" else F.lit(now_ms)
+            valid = valid.withColumn("_t", t.cast("bigint"))
+            prior, prev_horizon = self._load(batch_id)
+            if self.time_basis == "processing":
+                seen = now_ms
+            else:
+                latest = valid.agg(F.max("_t")).first()[0]
+                marks = [prev_horizon, None if latest is None else latest - self.lateness_ms]
+                seen = max([x for x in marks if x is not None], default=None)
+            start = lt.window_start(F.col("_t"), self.window_ms)
+            if prev_horizon is not None and self.time_basis == "arrival":
+                behind = start + F.lit(self.window_ms) <= F.lit(prev_horizon)
+                valid.where(behind).select(*DECODED_FIELDS).write.mode("overwrite") \
+                    .parquet(self._p("late", self._b(batch_id)))
+                valid = valid.where(~behind)
+            cands = valid.select(*_STATE_COLUMNS)
+            if prior is not None:
+                cands = cands.unionByName(prior.select(*_STATE_COLUMNS))
+            won = lt.debounce(cands, self.window_ms, count_messages=False, time_col="_t",
+                              extra=("_t", "topic")).persist()
+            try:
+                if seen is None:
+                    closed = won.where(F.lit(False))
+                else:
+                    closed = won.where(F.col("window_start_ms") + F.lit(self.window_ms)
+                                       <= F.lit(seen))
+                self._emit(closed, self._b(batch_id), now_ms)
+                still_open = won.where(~(F.col("window_start_ms") + F.lit(self.window_ms)
+                                         <= F.lit(seen))) if seen is not None else won
+                self._save(batch_id, still_open, seen)
+            finally:
+                won.unpersist()
+        finally:
+            classified.unpersist()
+
+    # -- running
+    def start(self, available_now: bool = True, processing_time: str | None = None):
+        src = stream_landed_records(self.spark, self.source, self.max_files)
+        w = (src.writeStream.foreachBatch(self.process_batch)
+             .option("checkpointLocation", self._p("checkpoint")))
+        w = w.trigger(availableNow=True) if available_now else \
+            w.trigger(processingTime=processing_time or "1 second")
+        return w.start()
+
+    def run_available(self, timeout_s: float = 600) -> None:
+        """Process everything the source holds now, then stop."""
+        q = self.start(available_now=True)
+        if not q.awaitTermination(timeout_s):
+            q.stop()
+            raise TimeoutError("stream did not finish within the timeout")
+        if q.exception() is not None:
+            raise q.exception()
+
+    def flush(self) -> None:
+        """End of input: emit every open pane and mark the state as flushed."""
+        versions = committed_children(self.spark, self._p("state"), "b-")
+        if not versions:
+            return
+        v = versions[-1]
+        if exists(self.spark, self._p("flushed", v, "_SUCCESS")):
+            return
+        panes = self.spark.read.parquet(self._p("state", v)).withColumn(
+            "window_start_ms", lt.window_start(F.col("_t"), self.window_ms))
+        now_ms = int(time.time() * 1000)
+        self._emit(panes, f"{v}-flush", now_ms)
+        self.spark.createDataFrame([], "x int").coalesce(1).write.mode("overwrite") \
+            .parquet(self._p("flushed", v))
+
+    def result(self) -> DataFrame:
+        """Every row written to the output folder."""
+        if not committed_children(self.spark, self._p("out"), "b-"):
+            return self.spark.createDataFrame([], "id string, timestamp bigint, data string, "
+                                              "processingTimestamp bigint, enrichmentData string, "
+                                              "window_start_ms bigint")
+        return self.spark.read.parquet(self._p("out", "b-*")).select(*ROW_COLUMNS)
+
+    def quarantined(self) -> DataFrame:
+        return self.spark.read.parquet(self._p("quarantine", "b-*"))
