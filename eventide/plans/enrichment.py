@@ -169,3 +169,29 @@ def lookup_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     lk = lk.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("norm")))
     return lk.where(F.col("group_size") > 1).select("id", "norm", "enrichmentData", "updated_at",
                                                      "group_size")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements for the lookup reports, over the tables registered as views.
+
+LOOKUP_LATENCY_PERCENTILES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM lookup_replies),
+c AS (SELECT CASE WHEN status IS NULL THEN 'none' ELSE (status // 100)::VARCHAR || 'xx' END
+             AS status_class, latency_ms FROM r),
+k AS (SELECT status_class, latency_ms,
+             row_number() OVER (PARTITION BY status_class ORDER BY latency_ms) AS rn,
+             count(*) OVER (PARTITION BY status_class) AS n FROM c)
+SELECT status_class, max(n) AS replies,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 50 * n) AS p50,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 95 * n) AS p95,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 99 * n) AS p99,
+       max(latency_ms) AS "max"
+FROM k GROUP BY status_class
+"""
+
+LOOKUP_ID_VARIANTS_SQL = """
+WITH l AS (SELECT *, lower(regexp_replace(id, '^\\s+|\\s+$', '', 'g')) AS norm FROM lookup_entries),
+g AS (SELECT *, count(*) OVER (PARTITION BY norm) AS group_size FROM l)
+SELECT id, norm, enrichmentData, timezone('UTC', updated_at) AS updated_at, group_size
+FROM g WHERE group_size > 1
+"""

@@ -176,3 +176,118 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     losers = (cands.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") > 1)
               .select(*RECORD_KEY))
     return recs.join(losers, RECORD_KEY, "left_anti").select(*RECORD_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the reports above return, over the tables
+# registered as views by name.  Tests compare each report with its statement.
+
+READ_MESSAGES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       timestampType, epoch_us("timestamp") // 1000 AS arrival_ms
+FROM topic_records
+"""
+
+EXACT_DUPLICATE_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM topic_records GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+WITH d AS (
+  SELECT topic, "partition", "offset", count(*) AS c, min("timestamp") AS ts,
+         bool_or(value IS NULL) AS nv, bool_or(key IS NULL) AS nk
+  FROM topic_records GROUP BY topic, "partition", "offset")
+SELECT topic, "partition", count(*) AS records, sum(c)::BIGINT AS "rows",
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       timezone('UTC', min(ts)) AS first_arrival, timezone('UTC', max(ts)) AS last_arrival,
+       count(*) FILTER (WHERE nv) AS null_values, count(*) FILTER (WHERE nk) AS null_keys
+FROM d GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end,
+       "offset" - prev - 1 AS missing
+FROM p WHERE "offset" - prev > 1
+"""
+
+_LATEST_COMMITS_SQL = """
+SELECT group_id, topic, "partition", committed_offset, committed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM offset_commits) WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH l AS ({_LATEST_COMMITS_SQL}),
+o AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset, max("timestamp") AS last_ts
+      FROM o GROUP BY topic, "partition")
+SELECT l.group_id, l.topic, l."partition", l.committed_offset,
+       timezone('UTC', l.committed_at) AS committed_at, e.end_offset,
+       (SELECT count(*) FROM o WHERE o.topic = l.topic AND o."partition" = l."partition"
+                                 AND o."offset" >= l.committed_offset) AS lag_records,
+       epoch_us(e.last_ts) // 1000 - epoch_us(l.committed_at) // 1000 AS lag_ms
+FROM l LEFT JOIN e ON e.topic = l.topic AND e."partition" = l."partition"
+"""
+
+COMMITTED_POSITION_AT_SQL = """
+WITH t AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00',
+                                         TIMESTAMPTZ '2026-03-09 00:00:00+00',
+                                         INTERVAL 1 DAY)) AS t_at),
+j AS (SELECT t.t_at, c.*, row_number() OVER (PARTITION BY t.t_at, c.group_id, c.topic, c."partition"
+                                             ORDER BY c.committed_at DESC, c.committed_offset DESC) AS rn
+      FROM t JOIN offset_commits c ON c.committed_at <= t.t_at)
+SELECT timezone('UTC', t_at) AS "at", group_id, topic, "partition", committed_offset,
+       timezone('UTC', committed_at) AS committed_at
+FROM j WHERE rn = 1
+"""
+
+OFFSET_REWINDS_SQL = """
+WITH p AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                                 ORDER BY committed_at, committed_offset) AS prev
+           FROM offset_commits)
+SELECT group_id, topic, "partition", timezone('UTC', committed_at) AS committed_at, committed_offset,
+       prev AS previous_offset, prev - committed_offset AS rewound, metadata
+FROM p WHERE committed_offset < prev
+"""
+
+RESUME_FROM_COMMITS_SQL = f"""
+WITH c AS (SELECT * FROM ({_LATEST_COMMITS_SQL}) WHERE group_id = 'debouncer'),
+r AS (SELECT DISTINCT * FROM topic_records)
+SELECT r.key, r.value, r.topic, r."partition", r."offset", timezone('UTC', r."timestamp") AS "timestamp",
+       r.timestampType
+FROM r LEFT JOIN c ON r.topic = c.topic AND r."partition" = c."partition"
+WHERE c.committed_offset IS NULL OR r."offset" >= c.committed_offset
+"""
+
+BACKFILL_ARRIVAL_RANGE_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       timestampType
+FROM topic_records
+WHERE "timestamp" >= TIMESTAMPTZ '2026-03-04 00:00:00+00'
+  AND "timestamp" < TIMESTAMPTZ '2026-03-05 00:00:00+00'
+"""
+
+REDELIVERED_VALUES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp"
+           FROM topic_records WHERE value IS NOT NULL),
+f AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn,
+             count(*) OVER (PARTITION BY value) AS n,
+             max("timestamp") OVER (PARTITION BY value) AS mx,
+             min("timestamp") OVER (PARTITION BY value) AS mn
+      FROM r)
+SELECT value, n AS deliveries, "partition" AS first_partition, "offset" AS first_offset,
+       epoch_us(mx) // 1000 - epoch_us(mn) // 1000 AS spread_ms
+FROM f WHERE rn = 1 AND n > 1
+"""
+
+DEDUPE_REDELIVERIES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM topic_records),
+f AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+      FROM r)
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM f WHERE value IS NULL OR rn = 1
+"""
