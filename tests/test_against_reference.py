@@ -1,0 +1,312 @@
+"""Decoding jobs and reports agree with the plain-Python statement of the rules."""
+
+from __future__ import annotations
+
+import json
+import os
+from collections import Counter, defaultdict
+
+import pytest
+
+from conftest import normalize, rows_of, spark_rows
+from eventide.plans import enrichment, reports, state, topic_jobs
+from reference import Topic, debounce, latest, nearest_rank, remote
+
+SCALES = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def case(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables not present")
+    return folder, Topic(folder)
+
+
+def _rows(dicts, columns):
+    return rows_of(dicts, columns)
+
+
+FIELDS = ["id", "timestamp", "data", "processingTimestamp", "enrichmentData",
+          "partition", "offset", "arrival_ms"]
+
+
+def test_decode_with_quarantine(spark, case):
+    folder, ref = case
+    got = topic_jobs.decode_with_quarantine(spark, folder)
+    assert spark_rows(got) == _rows(ref.valid, got.columns)
+
+
+def test_decode_error_report(spark, case):
+    folder, ref = case
+    got = topic_jobs.decode_error_report(spark, folder)
+    assert spark_rows(got) == _rows(ref.invalid, got.columns)
+
+
+def test_valid_and_invalid_cover_every_record(spark, case):
+    folder, ref = case
+    v = topic_jobs.decode_with_quarantine(spark, folder).count()
+    i = topic_jobs.decode_error_report(spark, folder).count()
+    assert v + i == len(ref.records)
+
+
+def test_encode_round_trip(spark, case):
+    folder, ref = case
+    got = {(r.partition, r.offset): r.json for r in topic_jobs.encode_messages(spark, folder).collect()}
+    for m in ref.valid:
+        text = got[(m["partition"], m["offset"])]
+        back = json.loads(text)
+        assert list(back)[:3] == ["id", "timestamp", "data"]
+        assert back["id"] == m["id"] and back["timestamp"] == m["timestamp"]
+        assert back["data"] == m["data"]
+        assert back.get("processingTimestamp") == m["processingTimestamp"]
+        assert back.get("enrichmentData") == m["enrichmentData"]
+        expect = {"id": m["id"], "timestamp": m["timestamp"], "data": m["data"]}
+        if m["processingTimestamp"] is not None:
+            expect["processingTimestamp"] = m["processingTimestamp"]
+        if m["enrichmentData"] is not None:
+            expect["enrichmentData"] = m["enrichmentData"]
+        assert text == json.dumps(expect, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_latest_per_key(spark, case):
+    folder, ref = case
+    got = topic_jobs.latest_per_key(spark, folder)
+    assert spark_rows(got) == _rows(list(latest(ref.valid).values()), got.columns)
+
+
+def test_debounce(spark, case):
+    folder, ref = case
+    got = topic_jobs.debounce(spark, folder)
+    want = [{**w, "window_start_ms": k[1], "messages": len(ms)}
+            for k, (w, ms) in debounce(ref.valid).items()]
+    assert spark_rows(got) == _rows(want, got.columns)
+
+
+def test_debounce_enrich_job(spark, case):
+    folder, ref = case
+    got = enrichment.debounce_enrich_job(spark, folder)
+    want = []
+    for (id_, ws), (w, _) in debounce(ref.valid).items():
+        entry = ref.lookup.get(id_)
+        want.append({"id": id_, "timestamp": w["timestamp"], "data": w["data"],
+                     "processingTimestamp": ws + 2000,
+                     "enrichmentData": entry["enrichmentData"] if entry else None,
+                     "window_start_ms": ws})
+    assert spark_rows(got) == _rows(want, got.columns)
+
+
+def test_enrich_lookup(spark, case):
+    folder, ref = case
+    got = enrichment.enrich_lookup(spark, folder)
+    want = []
+    for m in ref.valid:
+        e = ref.lookup.get(m["id"])
+        hit = e is not None and e["enrichmentData"] is not None
+        want.append({**m, "enrichmentData": e["enrichmentData"] if hit else m["enrichmentData"],
+                     "hit": hit})
+    assert spark_rows(got) == _rows(want, got.columns)
+
+
+def test_enrich_remote_job_and_budget_sweep(spark, case):
+    folder, ref = case
+    got = enrichment.enrich_remote_job(spark, folder)
+    want = []
+    for (id_, ws), (w, _) in debounce(ref.valid).items():
+        attempts, ok, body, elapsed = remote(ref.replies.get(id_, {}))
+        outcome = "timeout" if elapsed > 10000 else ("enriched" if ok else "fallback")
+        want.append({"id": id_, "timestamp": w["timestamp"], "data": w["data"],
+                     "processingTimestamp": ws + 2000,
+                     "enrichmentData": body if outcome == "enriched" else None,
+                     "window_start_ms": ws, "attempts": attempts, "elapsed_ms": elapsed,
+                     "outcome": outcome})
+    assert spark_rows(got) == _rows(want, got.columns)
+    sweep = {r.retries: r for r in enrichment.retry_budget_sweep(spark, folder).collect()}
+    for r in range(6):
+        counts = Counter()
+        sleep = 0
+        for (id_, _), _w in debounce(ref.valid).items():
+            attempts, ok, body, elapsed = remote(ref.replies.get(id_, {}), max_retries=r)
+            counts["timeout" if elapsed > 10000 else ("enriched" if ok else "fallback")] += 1
+            sleep += 1000 * (2 ** (attempts - 1) - 1)
+        row = sweep[r]
+        assert (row.enriched, row.fallback, row.timeout, row.total_sleep_ms) == (
+            counts["enriched"], counts["fallback"], counts["timeout"], sleep)
+
+
+def test_hot_keys_topk(spark, case):
+    folder, ref = case
+    got = reports.hot_keys_topk(spark, folder).collect()
+    c = Counter(m["id"] for m in ref.valid)
+    top = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    assert [(r.rank, r.id, r.messages) for r in got] == [(i + 1, k, n) for i, (k, n) in enumerate(top)]
+
+
+def test_sessions_and_quiet_runs(spark, case):
+    folder, ref = case
+    by_id = defaultdict(list)
+    for m in ref.valid:
+        by_id[m["id"]].append(m)
+    sessions, runs = [], []
+    for id_, ms in by_id.items():
+        ms.sort(key=lambda m: (m["arrival_ms"], m["partition"], m["offset"]))
+        cur = [ms[0]]
+        for a, b in zip(ms, ms[1:]):
+            if b["arrival_ms"] - a["arrival_ms"] > 1800000:
+                sessions.append(cur)
+                cur = []
+            cur.append(b)
+        sessions.append(cur)
+        cur = [ms[0]]
+        for a, b in zip(ms, ms[1:]):
+            if b["arrival_ms"] - a["arrival_ms"] > 2000:
+                runs.append(cur)
+                cur = []
+            cur.append(b)
+        runs.append(cur)
+    got = reports.sessionize_keys(spark, folder)
+    want = [{"id": s[0]["id"], "session_start_ms": s[0]["arrival_ms"],
+             "session_end_ms": s[-1]["arrival_ms"], "messages": len(s),
+             "latest_timestamp": max(m["timestamp"] for m in s)} for s in sessions]
+    assert spark_rows(got) == _rows(want, got.columns)
+    got = reports.quiet_period_debounce(spark, folder)
+    want = [{**r[-1], "run_start_ms": r[0]["arrival_ms"], "messages": len(r),
+             "emit_ms": r[-1]["arrival_ms"] + 2000} for r in runs]
+    assert spark_rows(got) == _rows(want, got.columns)
+
+
+def test_sliding_window_counts(spark, case):
+    folder, ref = case
+    c = Counter()
+    for m in ref.valid:
+        s = m["arrival_ms"] - m["arrival_ms"] % 60000
+        for k in range(10):
+            c[(m["id"], s - k * 60000)] += 1
+    got = reports.sliding_window_counts(spark, folder)
+    want = [{"id": i, "window_start_ms": s, "window_end_ms": s + 600000, "messages": n}
+            for (i, s), n in c.items()]
+    assert spark_rows(got) == _rows(want, got.columns)
+
+
+def test_pane_reports(spark, case):
+    folder, ref = case
+    panes = debounce(ref.valid)
+    tied, late, bursts = [], [], []
+    for (id_, ws), (w, ms) in panes.items():
+        top = [m for m in ms if m["timestamp"] == w["timestamp"]]
+        if len(top) >= 2:
+            tied.append({"id": id_, "window_start_ms": ws, "timestamp": w["timestamp"],
+                         "tied": len(top), "winner_partition": w["partition"],
+                         "winner_offset": w["offset"]})
+        last = max(ms, key=lambda m: (m["arrival_ms"], m["partition"], m["offset"]))
+        if last is not w:
+            late.append({"id": id_, "window_start_ms": ws, "winner_partition": w["partition"],
+                         "winner_offset": w["offset"], "last_partition": last["partition"],
+                         "last_offset": last["offset"], "winner_timestamp": w["timestamp"],
+                         "last_timestamp": last["timestamp"]})
+        if len(ms) >= 4:
+            bursts.append({"id": id_, "window_start_ms": ws, "messages": len(ms),
+                           "distinct_timestamps": len({m["timestamp"] for m in ms})})
+    for fn, want in [(reports.tied_winners, tied), (reports.winner_not_last_arrival, late),
+                     (reports.burst_keys, bursts)]:
+        got = fn(spark, folder)
+        assert spark_rows(got) == _rows(want, got.columns), fn.__name__
+
+
+def test_delay_reports(spark, case):
+    folder, ref = case
+    by_hour = defaultdict(list)
+    for m in ref.valid:
+        by_hour[m["arrival_ms"] // 3600000].append(m["arrival_ms"] - m["timestamp"])
+    got = {int(r.hour.replace(tzinfo=__import__("datetime").timezone.utc).timestamp()) // 3600: r
+           for r in reports.arrival_delay_stats(spark, folder).collect()}
+    assert set(got) == set(by_hour)
+    for h, ds in by_hour.items():
+        r = got[h]
+        assert (r.messages, r.p50, r.p95, r.p99, r.min, r.max, r.late) == (
+            len(ds), nearest_rank(ds, 0.5), nearest_rank(ds, 0.95), nearest_rank(ds, 0.99),
+            min(ds), max(ds), sum(1 for d in ds if d > 600000))
+    late = reports.late_messages(spark, folder)
+    want = [{**m, "delay_ms": m["arrival_ms"] - m["timestamp"]} for m in ref.valid
+            if m["arrival_ms"] - m["timestamp"] > 600000]
+    assert spark_rows(late) == _rows(want, late.columns)
+    fut = reports.future_timestamps(spark, folder)
+    want = [{**m, "ahead_ms": m["timestamp"] - m["arrival_ms"]} for m in ref.valid
+            if m["timestamp"] > m["arrival_ms"] + 60000]
+    assert spark_rows(fut) == _rows(want, fut.columns)
+    sec = reports.seconds_not_millis(spark, folder)
+    want = [{**m, "corrected_ms": m["timestamp"] * 1000} for m in ref.valid
+            if abs(m["timestamp"] * 1000 - m["arrival_ms"]) <= 86400000
+            and abs(m["timestamp"] - m["arrival_ms"]) > 86400000]
+    assert spark_rows(sec) == _rows(want, sec.columns)
+
+
+def test_tune_window_size_is_smallest_qualifying(spark, case):
+    folder, ref = case
+    n = len(ref.valid)
+    row = reports.tune_window_size(spark, folder).first()
+
+    def kept(w):
+        return len({(m["id"], m["arrival_ms"] // w) for m in ref.valid}) / n
+
+    if row.window_ms is None:
+        assert all(kept(w) > 0.8 for w in range(500, 3600001, 500))
+    else:
+        assert kept(row.window_ms) == pytest.approx(row.kept_ratio)
+        assert row.kept_ratio <= 0.8
+        assert all(kept(w) > 0.8 for w in range(500, row.window_ms, 500))
+
+
+def test_approximations_within_bounds(spark, case):
+    folder, ref = case
+    n = len(ref.valid)
+    exact = Counter(m["id"] for m in ref.valid)
+    hh = {r.id: r.approx_messages for r in reports.approx_heavy_hitters(spark, folder).collect()}
+    for i, c in exact.items():
+        if c >= 0.01 * n:
+            assert i in hh
+    for i, c in hh.items():
+        assert exact[i] >= 0.005 * n and abs(c - exact[i]) <= 0.005 * n
+    delays = sorted(m["arrival_ms"] - m["timestamp"] for m in ref.valid)
+    for r in reports.approx_delay_quantiles(spark, folder).collect():
+        rank = sum(1 for d in delays if d <= r.approx_delay_ms) / n
+        assert abs(rank - r.q) <= 0.01
+    per_day = defaultdict(set)
+    for m in ref.valid:
+        per_day[m["arrival_ms"] // 86400000].add(m["id"])
+    for r in reports.approx_distinct_ids_per_day(spark, folder).collect():
+        d = (r.day - __import__("datetime").date(1970, 1, 1)).days
+        assert abs(r.approx_ids - len(per_day[d])) <= 0.05 * len(per_day[d])
+
+
+def test_sample_by_key_keeps_whole_ids(spark, case):
+    folder, ref = case
+    got = reports.sample_by_key(spark, folder).collect()
+    kept = {r.id for r in got}
+    per_id = Counter(m["id"] for m in ref.valid)
+    assert Counter(r.id for r in got) == Counter({i: per_id[i] for i in kept})
+    again = {r.id for r in reports.sample_by_key(spark, folder).collect()}
+    assert again == kept
+
+
+def test_latest_state_tables_equal_latest_per_key(spark, case):
+    folder, ref = case
+    want = _rows(list(latest(ref.valid).values()), FIELDS)
+    got = state.upsert_latest_state(spark, folder)
+    assert spark_rows(got.select(*FIELDS)) == want
+
+
+def test_archive_and_write(spark, case):
+    folder, ref = case
+    got = state.archive_by_day(spark, folder).drop("day")
+    assert spark_rows(got) == _rows(ref.valid, got.columns)
+    out = state.write_messages(spark, folder).collect()
+    assert len(out) == len(ref.valid)
+    assert all(r.key is None for r in out)
+    texts = Counter(bytes(r.value).decode("utf-8") for r in out)
+    enc = Counter(r.json for r in topic_jobs.encode_messages(spark, folder).collect())
+    assert texts == enc
+
+
+def test_small_fixture_rows_normalize():
+    assert normalize(1.0) == 1.0
