@@ -14,14 +14,23 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decode every record once and say why it is invalid, if it is.
 
     The value is parsed map-side, before the shuffle that drops identical
-    copies, so the shuffle carries only the decoded columns a caller keeps.
-    Columns: topic, partition, offset, arrival_ms, key, raw, reason and the
-    five message fields.
+    copies.  Columns: topic, partition, offset, arrival_ms, key, raw, reason
+    and the five message fields.
+
+    Copies of a record are identical in every column, so dropping them is a
+    ``distinct`` over the columns kept: a hash aggregate on those columns
+    (``dropDuplicates`` on the key would keep ``first()`` of every other
+    column, which needs a sort-based aggregate).  Callers that keep fewer
+    columns call ``distinct`` after their own projection via ``_once``.
     """
     base = records.select("topic", "partition", "offset", "key", "value",
                           arrival_ms().alias("arrival_ms"))
     out = decode_value(base).drop("value")
-    return out.dropDuplicates(RECORD_KEY) if dedupe else out
+    return out.distinct() if dedupe else out
+
+
+def _once(df: DataFrame, dedupe: bool) -> DataFrame:
+    return df.distinct() if dedupe else df
 
 
 def valid_messages(records: DataFrame, dedupe: bool = True, keep_topic: bool = False) -> DataFrame:
@@ -31,15 +40,16 @@ def valid_messages(records: DataFrame, dedupe: bool = True, keep_topic: bool = F
     result ignores copies (arg-max, distinct counts) or that drop them inside
     their own shuffle use it with ``keep_topic=True`` to save an exchange.
     """
-    cols = DECODED_FIELDS + (["topic"] if keep_topic else [])
-    return classify_records(records, dedupe).where(F.col("reason").isNull()).select(*cols)
+    c = classify_records(records, dedupe=False).where(F.col("reason").isNull())
+    out = _once(c.select(*DECODED_FIELDS, "topic"), dedupe)
+    return out if keep_topic else out.drop("topic")
 
 
 def invalid_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Invalid records with the first reason they fail validation."""
-    return (classify_records(records, dedupe)
-            .where(F.col("reason").isNotNull())
-            .select("partition", "offset", "arrival_ms", "raw", "reason"))
+    c = classify_records(records, dedupe=False).where(F.col("reason").isNotNull())
+    cols = ["partition", "offset", "arrival_ms", "raw", "reason"]
+    return _once(c.select(*cols, "topic"), dedupe).select(*cols)
 
 
 def decode_strict(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -55,18 +65,13 @@ def decode_strict(records: DataFrame, dedupe: bool = True) -> DataFrame:
             F.lit(" offset "), F.col("offset").cast("string"),
             F.lit(": "), F.col("reason"))),
     ).otherwise(F.lit(True))
-    return (classify_records(records, dedupe)
-            .where(guard.cast("boolean"))
-            .select(*DECODED_FIELDS))
+    c = classify_records(records, dedupe=False).where(guard.cast("boolean"))
+    return _once(c.select(*DECODED_FIELDS, "topic"), dedupe).select(*DECODED_FIELDS)
 
 
 def split_valid_invalid(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """The valid messages and the quarantined records of one classified input."""
-    classified = classify_records(records, dedupe)
-    valid = classified.where(F.col("reason").isNull()).select(*DECODED_FIELDS)
-    bad = (classified.where(F.col("reason").isNotNull())
-           .select("partition", "offset", "arrival_ms", "raw", "reason"))
-    return valid, bad
+    return valid_messages(records, dedupe), invalid_records(records, dedupe)
 
 
 def message_columns() -> list[str]:

@@ -36,11 +36,10 @@ def stream_landed_records(spark: SparkSession, path: str,
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies of a record are identical in every column, so keeping any one of
-    them is exact.  Catalyst prunes the columns the caller does not use, so
-    only the needed ones are shuffled.
+    Copies of a record are identical in every column, so a ``distinct`` over
+    the record's columns keeps exactly one; it runs as a hash aggregate.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.select(*RECORD_COLUMNS).distinct()
 
 
 def read_messages(records: DataFrame) -> DataFrame:
