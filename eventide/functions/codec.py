@@ -121,10 +121,14 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
     )
     staged = staged.select(*keep, "raw", "_v", reason.alias("reason"))
     valid = F.col("reason").isNull()
-    return staged.select(
-        *keep, "raw", "reason",
+    # The decoded columns leave through a one-row generator.  A filter on
+    # them (such as "valid only") then stays above the parse; pushed below
+    # it, Catalyst would inline the parse into the filter once per check.
+    decoded = F.struct(
+        F.col("raw"), F.col("reason"),
         *[F.when(valid, F.variant_get(v, f"$.{f}", typ)).alias(f) for f, typ in _FIELD_TYPES],
     )
+    return staged.select(*keep, F.inline(F.array(decoded)))
 
 
 def is_json_columns(value: Column) -> dict[str, Column]:

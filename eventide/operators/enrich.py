@@ -143,12 +143,16 @@ class ReplayClock:
 
 def request_url(base_url: str, id_: str) -> str:
     """``GET {base_url}?user_id={id}`` with the id URL-encoded."""
-    return f"{base_url}?{urllib.parse.urlencode({'user_id': id_})}"
+    return f"{base_url}?user_id={urllib.parse.quote_plus(id_)}"
 
 
 def id_from_url(url: str) -> str:
-    return urllib.parse.parse_qs(urllib.parse.urlsplit(url).query,
-                                 keep_blank_values=True)["user_id"][0]
+    """The ``user_id`` query value of a request URL, decoded."""
+    query = url.split("?", 1)[1] if "?" in url else ""
+    for part in query.split("&"):
+        if part.startswith("user_id="):
+            return urllib.parse.unquote_plus(part[len("user_id="):])
+    raise ValueError(f"no user_id in {url}")
 
 
 class HttpFetch:
@@ -267,7 +271,7 @@ def enrich_remote(messages: DataFrame, url: str = "http://localhost:8000/enrich"
                   policy: RetryPolicy = RetryPolicy(),
                   deadline_ms: int | None = 10000, capacity: int = 100, tasks: int | None = 5,
                   on_timeout: str = "passthrough", context_col: str | None = None,
-                  keep_peak: bool = False) -> DataFrame:
+                  keep_peak: bool = False, replay_workers: int = 2) -> DataFrame:
     """Look up every row's id at a remote service; one request per attempt, no cache.
 
     A 2xx reply's body becomes ``enrichmentData`` verbatim.  When all attempts
@@ -278,6 +282,9 @@ def enrich_remote(messages: DataFrame, url: str = "http://localhost:8000/enrich"
 
     ``tasks`` lookup tasks each keep at most ``capacity`` requests in flight,
     so the service sees at most ``tasks * capacity`` concurrent requests.
+    Each task runs that many workers pulling rows from a shared queue.  When
+    replaying recorded replies nothing waits, so ``replay_workers`` (fewer)
+    threads give the same rows without contending for the interpreter.
     Lookups are side effects that rerun on task retry: persist the result
     before using it twice.
     """
@@ -289,6 +296,7 @@ def enrich_remote(messages: DataFrame, url: str = "http://localhost:8000/enrich"
     out_fields = [f for f in in_schema.fields if f.name != context_col]
     out_schema = T.StructType(out_fields + REMOTE_COLUMNS[: 5 if keep_peak else 4])
     names = [f.name for f in out_schema.fields]
+    workers = capacity if getattr(clock_factory, "real", True) else min(capacity, replay_workers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = fetch_factory()
@@ -306,12 +314,29 @@ def enrich_remote(messages: DataFrame, url: str = "http://localhost:8000/enrich"
 
             return lookup_with_retries(request_for, counted, policy, deadline_ms, clock)
 
-        with ThreadPoolExecutor(max_workers=capacity) as pool:
+        def lookup_all(pool, ids, ctxs):
+            results: list[LookupResult | None] = [None] * len(ids)
+            queue = iter(range(len(ids)))
+            lock = threading.Lock()
+
+            def worker():
+                while True:
+                    with lock:
+                        i = next(queue, None)
+                    if i is None:
+                        return
+                    results[i] = one(ids[i], ctxs[i])
+
+            for f in [pool.submit(worker) for _ in range(min(workers, len(ids)))]:
+                f.result()
+            return results
+
+        with ThreadPoolExecutor(max_workers=workers) as pool:
             for batch in batches:
                 ids = batch.column("id").to_pylist()
                 ctxs = (batch.column(context_col).to_pylist() if context_col
                         else [None] * batch.num_rows)
-                results = list(pool.map(one, ids, ctxs))
+                results = lookup_all(pool, ids, ctxs)
                 cols = {n: batch.column(n) for n in batch.schema.names if n != context_col}
                 own = cols["enrichmentData"].to_pylist()
                 enriched, outcome = [], []

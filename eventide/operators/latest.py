@@ -72,19 +72,21 @@ def debounce(messages: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     """One message per id and arrival window: the one with the greatest timestamp.
 
     ``messages`` may hold identical copies of a record (with a ``topic``
-    column).  Rows are shuffled once, on (id, window), and copies are dropped
-    inside that partitioning: a copy always falls in the same pane, so both
-    the dedupe and the arg-max reuse the one exchange.  Output: the winner's
-    fields, ``window_start_ms`` and ``messages`` (records in the pane).
+    column).  Rows are shuffled once, on (id, window).  Copies cannot change
+    an arg-max, so they only need removing when panes are counted; then a
+    hash ``distinct`` runs inside the same partitioning (a copy always falls
+    in the same pane), so the dedupe and the arg-max share the one exchange.
+    Output: the winner's fields, ``window_start_ms`` and ``messages``
+    (records in the pane).
     ``time_col`` picks the window (arrival by default); ``extra`` columns are
     carried with the winner.
     """
     start = window_start(F.col(time_col), window_ms)
     panes = messages.withColumn("window_start_ms", start)
     keys = ["id", "window_start_ms"]
-    if "topic" in messages.columns:
-        panes = (panes.repartition(*keys)
-                 .dropDuplicates(keys + ["topic", "partition", "offset"]))
+    panes = panes.repartition(*keys)
+    if count_messages and "topic" in messages.columns:
+        panes = panes.distinct()
     payload = F.struct(*[F.col(f) for f in DECODED_FIELDS if f != "id"], *extra)
     aggs = [F.max_by(payload, winner_order()).alias("_w")]
     if count_messages:
@@ -107,12 +109,11 @@ def pane_summaries(messages: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> D
     """
     start = window_start(F.col("arrival_ms"), window_ms)
     keys = ["id", "window_start_ms"]
-    panes = messages.withColumn("window_start_ms", start)
+    panes = messages.select("id", "timestamp", "arrival_ms", "partition", "offset",
+                            *(["topic"] if "topic" in messages.columns else []),
+                            start.alias("window_start_ms")).repartition(*keys)
     if "topic" in messages.columns:
-        panes = (panes.repartition(*keys)
-                 .dropDuplicates(keys + ["topic", "partition", "offset"]))
-    else:
-        panes = panes.repartition(*keys)
+        panes = panes.distinct()
     first_of_ts = F.min(F.struct("arrival_ms", "partition", "offset"))
     last = F.max(F.struct("arrival_ms", "partition", "offset", "timestamp"))
     per_ts = panes.groupBy(*keys, "timestamp").agg(

@@ -15,6 +15,7 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,10 @@ from eventide.operators import decode as dec
 from eventide.operators import latest as lt
 from eventide.operators.enrich import (ReplayClock, ReplayFetch, RetryPolicy, attach_replies,
                                        enrich_from_table, enrich_remote)
-from eventide.schema import MESSAGE_FIELDS
+from eventide.schema import DECODED_FIELDS, MESSAGE_FIELDS
 from eventide.sources import kafka
-from eventide.sources.records import read_landed_records, read_lookup_entries, read_lookup_replies
+from eventide.sources.records import (read_landed_records, read_lookup_entries,
+                                      read_lookup_replies, spread)
 from eventide.sources.sinks import write_records
 
 JOB_COLUMNS = MESSAGE_FIELDS + ["window_start_ms"]
@@ -101,7 +103,7 @@ def load_settings(path: str | None = None, env: Mapping[str, str] | None = None,
 
 def read_source(spark: SparkSession, s: JobSettings) -> DataFrame:
     if s.source_path:
-        return read_landed_records(spark, s.source_path)
+        return spread(read_landed_records(spark, s.source_path))
     return kafka.read_topic(spark, s.kafka_bootstrap_servers, s.source_kafka_topic,
                             group_id=s.source_kafka_consumer_group_id,
                             starting_offsets=s.source_kafka_consumer_auto_offset_reset,
@@ -158,11 +160,19 @@ def run_batch(spark: SparkSession, s: JobSettings, result_path: str) -> DataFram
     folder with their reason.
     """
     records = read_source(spark, s)
-    if s.quarantine_path:
-        dec.invalid_records(records).write.mode("append").parquet(s.quarantine_path)
-    valid = dec.valid_messages(records, dedupe=False, keep_topic=True)
-    rows = enrich(debounce_and_stamp(valid, s), spark, s)
-    rows.write.mode("overwrite").parquet(result_path)
+    # Records are decoded once; the quarantine and the main path both read
+    # the decoded rows (kept in memory, spilling to disk).
+    classified = dec.classify_records(records, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if s.quarantine_path:
+            bad = classified.where(F.col("reason").isNotNull())
+            bad.select("partition", "offset", "arrival_ms", "raw", "reason", "topic").distinct() \
+                .drop("topic").write.mode("append").parquet(s.quarantine_path)
+        valid = classified.where(F.col("reason").isNull()).select(*DECODED_FIELDS, "topic")
+        rows = enrich(debounce_and_stamp(valid, s), spark, s)
+        rows.write.mode("overwrite").parquet(result_path)
+    finally:
+        classified.unpersist()
     result = spark.read.parquet(result_path)
     out = encoded(result, s.sink_kafka_topic)
     if s.sink_kafka_parallelism:

@@ -6,18 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import table_path
 from eventide.sources import records as src
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    Large inputs already have many more splits than cores and pass through
-    untouched; a small file with few row groups is spread round-robin so the
-    JSON parsing that follows uses every core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+from eventide.sources.records import spread
 
 
 class Tables:

@@ -33,6 +33,17 @@ def stream_landed_records(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Large inputs already have many more splits than cores and pass through
+    untouched; a small file with few row groups is spread round-robin so the
+    JSON parsing that follows uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
