@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.broadcast import broadcast_if_small
+
 
 def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       chunk: Column, values: Sequence[str], prefix: str = "prev_") -> DataFrame:
@@ -72,3 +74,22 @@ def count_at_or_above(points: DataFrame, markers: DataFrame, keys: Sequence[str]
            .withColumn("count", F.coalesce(F.col("_after_chunks_start"), F.lit(0))
                        - F.coalesce(F.col("_below"), F.lit(0))))
     return out.drop("_mid", "_chunk", "_after_chunks_start", "_below")
+
+
+def running_max_before(df: DataFrame, order: Sequence[str], chunk: Column, value: str,
+                       out: str = "max_before") -> DataFrame:
+    """Add the maximum of ``value`` over all rows strictly before each row in ``order``.
+
+    The order is global (no key), so rows are split by a chunk column that
+    grows with the order: each chunk's rows see the running maximum inside
+    the chunk, plus the maximum of all earlier chunks, computed from one
+    summary row per chunk.
+    """
+    d = df.withColumn("_chunk", chunk)
+    per_chunk = d.groupBy("_chunk").agg(F.max(value).alias("_cmax"))
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = per_chunk.withColumn("_prior", F.max("_cmax").over(earlier)).drop("_cmax")
+    inside = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_inside", F.max(value).over(inside))
+    d = d.join(broadcast_if_small(per_chunk), "_chunk", "left")
+    return d.withColumn(out, F.greatest("_prior", "_inside")).drop("_chunk", "_prior", "_inside")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import instant
-from eventide.operators.enrich import broadcast_if_small
+from eventide.operators.broadcast import broadcast_if_small
 from eventide.operators.sequence import count_at_or_above, previous_in_order
 from eventide.plans.tables import Tables
 from eventide.schema import RECORD_COLUMNS, RECORD_KEY

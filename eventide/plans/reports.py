@@ -360,3 +360,48 @@ def key_activity_anomalies(spark: SparkSession, folder: str, min_history_days: i
 
 def decoded_fields() -> list[str]:
     return list(DECODED_FIELDS)
+
+
+# ---------------------------------------------------------------- operations
+
+
+def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid records per arrival day and reason, with their share of the day's records."""
+    c = dec.classify_records(Tables(spark, folder).records())
+    day = F.to_date(F.timestamp_millis("arrival_ms"))
+    per_day = c.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("_all"))
+    bad = (c.where(F.col("reason").isNotNull())
+           .groupBy(day.alias("day"), "reason").agg(F.count(F.lit(1)).alias("records")))
+    return (bad.join(per_day, "day")
+            .select("day", "reason", "records", (F.col("records") / F.col("_all")).alias("share_of_day")))
+
+
+WATERMARK_LATENESS_MS = [0, 1000, 10000, 60000, 600000, 3600000]
+
+
+def watermark_drop_report(spark: SparkSession, folder: str,
+                          lateness_ms: list[int] | None = None,
+                          chunk_ms: int = 1000) -> DataFrame:
+    """How many valid messages a watermark on creation time would drop.
+
+    Messages are taken in arrival order (arrival, partition, offset).  With a
+    watermark of "greatest creation time seen so far minus the lateness", a
+    message is dropped when its creation time is below it; this is the
+    per-record limit of small micro-batches.  One row per lateness.
+    """
+    from eventide.operators.sequence import running_max_before
+    lat = lateness_ms or WATERMARK_LATENESS_MS
+    m = _valid(spark, folder).select("timestamp", "arrival_ms", "partition", "offset")
+    seen = running_max_before(m, ["arrival_ms", "partition", "offset"],
+                              F.floor(F.col("arrival_ms") / F.lit(chunk_ms)), "timestamp")
+    behind = F.col("max_before") - F.col("timestamp")
+    aggs = [F.count(F.lit(1)).alias("messages")]
+    aggs += [F.sum(F.when(behind > F.lit(x), 1).otherwise(0)).cast("bigint").alias(f"d{i}")
+             for i, x in enumerate(lat)]
+    row = seen.agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(x).cast("bigint").alias("lateness_ms"), F.col(f"d{i}").alias("dropped"))
+        for i, x in enumerate(lat)]))
+    return row.select("messages", stacked.alias("s")).select(
+        "s.lateness_ms", "messages", "s.dropped",
+        (F.col("s.dropped") / F.col("messages")).alias("dropped_share"))

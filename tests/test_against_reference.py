@@ -310,3 +310,26 @@ def test_archive_and_write(spark, case):
 
 def test_small_fixture_rows_normalize():
     assert normalize(1.0) == 1.0
+
+
+def test_quarantine_reason_summary(spark, case):
+    folder, ref = case
+    all_day = Counter(r["arrival_ms"] // 86400000 for r in ref.valid + ref.invalid)
+    bad = Counter((r["arrival_ms"] // 86400000, r["reason"]) for r in ref.invalid)
+    got = {((r.day - __import__("datetime").date(1970, 1, 1)).days, r.reason): (r.records, r.share_of_day)
+           for r in reports.quarantine_reason_summary(spark, folder).collect()}
+    assert set(got) == set(bad)
+    for k, n in bad.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(n / all_day[k[0]])
+
+
+def test_watermark_drop_report(spark, case):
+    folder, ref = case
+    ordered = sorted(ref.valid, key=lambda m: (m["arrival_ms"], m["partition"], m["offset"]))
+    behind, top = [], None
+    for m in ordered:
+        behind.append(None if top is None else top - m["timestamp"])
+        top = m["timestamp"] if top is None else max(top, m["timestamp"])
+    for r in reports.watermark_drop_report(spark, folder).collect():
+        assert r.messages == len(ordered)
+        assert r.dropped == sum(1 for b in behind if b is not None and b > r.lateness_ms)
