@@ -132,23 +132,32 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def is_json_columns(value: Column) -> dict[str, Column]:
-    """Schemaless view of a value: is it one JSON value, of which kind, with which keys."""
+    """Schemaless view of a value: is it one JSON value, of which kind, with which keys.
+
+    Repeated keys do not make text invalid JSON (only an invalid message), so
+    an object the variant parser refuses for a repeated key still counts as
+    JSON when a strict parse that tolerates repeats accepts it.
+    """
     text = value_text(value)
     v = F.try_parse_json(text)
     single_root = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    is_json = F.coalesce(v.isNotNull() & single_root, F.lit(False))
+    keys = F.json_object_keys(text)
+    repeats_only = (v.isNull() & keys.isNotNull() & single_root
+                    & text.rlike(r"\}[ \t\n\r]*$")
+                    & F.from_json(text, "_corrupt_record string", _STRICT_JSON)["_corrupt_record"].isNull())
+    is_json = F.coalesce((v.isNotNull() & single_root) | repeats_only, F.lit(False))
     sch = F.schema_of_variant(v)
     json_type = (
         F.when(~is_json, F.lit(None).cast("string"))
-        .when(sch.startswith("OBJECT"), F.lit("object"))
+        .when(repeats_only | sch.startswith("OBJECT"), F.lit("object"))
         .when(sch.startswith("ARRAY"), F.lit("array"))
         .when(sch == "STRING", F.lit("string"))
         .when(sch == "BOOLEAN", F.lit("boolean"))
         .when(sch == "VOID", F.lit("null"))
         .otherwise(F.lit("number"))
     )
-    keys = F.when(json_type == "object", F.array_sort(F.array_distinct(F.json_object_keys(text))))
-    return {"raw": text, "is_json": is_json, "json_type": json_type, "top_keys": keys}
+    top_keys = F.when(json_type == "object", F.array_sort(F.array_distinct(keys)))
+    return {"raw": text, "is_json": is_json, "json_type": json_type, "top_keys": top_keys}
 
 
 def encode_json(id_: Column, timestamp: Column, data: Column,

@@ -139,3 +139,25 @@ def remote(replies_for_id, max_retries=3, first_backoff=1000):
             if r["status"] is not None and 200 <= r["status"] <= 299:
                 return k, True, r["body"] if r["body"] is not None else "", elapsed
     return attempts, False, None, elapsed
+
+
+def inspect(value):
+    """(is_json, json_type, sorted distinct top-level keys) of one value."""
+    if value is None:
+        return False, None, None
+    text = bytes(value).decode("utf-8", errors="replace")
+    try:
+        obj = json.loads(text, object_pairs_hook=lambda p: ("__obj__", p),
+                         parse_constant=_reject_constant)
+    except ValueError:
+        return False, None, None
+    if isinstance(obj, tuple) and obj and obj[0] == "__obj__":
+        return True, "object", sorted({k for k, _ in obj[1]})
+    kind = ("null" if obj is None else "boolean" if isinstance(obj, bool) else
+            "number" if isinstance(obj, (int, float)) else "string" if isinstance(obj, str)
+            else "array")
+    return True, kind, None
+
+
+def norm_id(s: str) -> str:
+    return s.strip().lower()

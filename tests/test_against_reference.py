@@ -333,3 +333,155 @@ def test_watermark_drop_report(spark, case):
     for r in reports.watermark_drop_report(spark, folder).collect():
         assert r.messages == len(ordered)
         assert r.dropped == sum(1 for b in behind if b is not None and b > r.lateness_ms)
+
+
+def _day(ms):
+    return ms // 86400000
+
+
+def test_inspect_and_schema_drift(spark, case):
+    from reference import inspect
+    folder, ref = case
+    want, drift = [], defaultdict(lambda: [0, None, None, 0])
+    valid_keys = {(m["partition"], m["offset"]) for m in ref.valid}
+    for r in ref.records:
+        is_json, kind, keys = inspect(r["value"])
+        arrival = int(r["timestamp"].timestamp() * 1000)
+        want.append({"partition": r["partition"], "offset": r["offset"], "arrival_ms": arrival,
+                     "is_json": is_json, "json_type": kind, "top_keys": keys})
+        if kind == "object":
+            d = drift[",".join(keys)]
+            d[0] += 1
+            d[1] = arrival if d[1] is None else min(d[1], arrival)
+            d[2] = arrival if d[2] is None else max(d[2], arrival)
+            d[3] += (r["partition"], r["offset"]) in valid_keys
+    got = topic_jobs.inspect_topic(spark, folder)
+    assert spark_rows(got) == _rows(want, got.columns)
+    got = {r.keyset: (r.records, int(r.first_arrival.replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000),
+                      int(r.last_arrival.replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000), r.valid)
+           for r in reports.schema_drift_report(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in drift.items()}
+
+
+def test_key_reports(spark, case):
+    from reference import norm_id
+    folder, ref = case
+    per_id = Counter(m["id"] for m in ref.valid)
+    by_norm = defaultdict(set)
+    for i in per_id:
+        by_norm[norm_id(i)].add(i)
+    want = [{"id": i, "norm": norm_id(i), "messages": n, "variants": len(by_norm[norm_id(i)])}
+            for i, n in per_id.items() if len(by_norm[norm_id(i)]) > 1]
+    got = reports.id_variants(spark, folder)
+    assert spark_rows(got) == _rows(want, got.columns)
+    lk_norms = {norm_id(k) for k in ref.lookup}
+    want = [{"id": i, "messages": n, "variant_hit": norm_id(i) in lk_norms} for i, n in per_id.items()
+            if i not in ref.lookup or ref.lookup[i]["enrichmentData"] is None]
+    got = enrichment.enrichment_misses(spark, folder)
+    assert spark_rows(got) == _rows(want, got.columns)
+    want = [{"partition": m["partition"], "offset": m["offset"],
+             "message_key": bytes(m["key"]).decode("utf-8", "replace"), "id": m["id"]}
+            for m in ref.valid if m["key"] is not None
+            and bytes(m["key"]).decode("utf-8", "replace") != m["id"]]
+    got = topic_jobs.message_key_mismatch(spark, folder)
+    assert spark_rows(got) == _rows(want, got.columns)
+    want = [{**m, "stamp_lag_ms": None if m["processingTimestamp"] is None
+             else m["processingTimestamp"] - m["timestamp"]}
+            for m in ref.valid if m["processingTimestamp"] is not None or m["enrichmentData"] is not None]
+    got = topic_jobs.reingested_outputs(spark, folder)
+    assert spark_rows(got) == _rows(want, got.columns)
+
+
+def test_daily_job_reports(spark, case):
+    folder, ref = case
+    panes = debounce(ref.valid)
+    cov, lat = defaultdict(lambda: [0, 0]), defaultdict(list)
+    for (id_, ws), (w, _) in panes.items():
+        e = ref.lookup.get(id_)
+        cov[_day(ws)][0] += 1
+        cov[_day(ws)][1] += e is not None and e["enrichmentData"] is not None
+        lat[_day(ws)].append(ws + 2000 - w["timestamp"])
+    epoch = __import__("datetime").date(1970, 1, 1)
+    got = {(r.day - epoch).days: (r.rows, r.enriched, r.missed)
+           for r in enrichment.enrichment_coverage(spark, folder).collect()}
+    assert got == {d: (a, b, a - b) for d, (a, b) in cov.items()}
+    got = {(r.day - epoch).days: (r.rows, r.p50, r.p95, r.p99, r.max)
+           for r in reports.end_to_end_latency(spark, folder).collect()}
+    assert got == {d: (len(v), nearest_rank(v, .5), nearest_rank(v, .95), nearest_rank(v, .99), max(v))
+                   for d, v in lat.items()}
+    red = defaultdict(lambda: [0, 0, set()])
+    for (id_, ws), (w, ms) in panes.items():
+        red[_day(ws)][0] += len(ms)
+        red[_day(ws)][1] += 1
+        red[_day(ws)][2].add(id_)
+    got = {(r.day - epoch).days: (r.messages_in, r.rows_out, r.ids)
+           for r in reports.debounce_reduction(spark, folder).collect()}
+    assert got == {d: (a, b, len(c)) for d, (a, b, c) in red.items()}
+
+
+def test_window_reports(spark, case):
+    folder, ref = case
+    n = len(ref.valid)
+    sweep = {r.window_ms: (r.rows_out, r.messages_in) for r in reports.debounce_window_sweep(spark, folder).collect()}
+    for w in [500, 1000, 2000, 5000, 10000, 60000, 3600000]:
+        assert sweep[w] == (len({(m["id"], m["arrival_ms"] // w) for m in ref.valid}), n)
+    c = defaultdict(list)
+    for m in ref.valid:
+        c[(m["id"], m["arrival_ms"] - m["arrival_ms"] % 60000)].append(m["data"])
+    want = [{"id": i, "window_start_ms": s, "messages": len(v),
+             "distinct_data": len({d for d in v if d is not None}),
+             "null_data": sum(1 for d in v if d is None)} for (i, s), v in c.items()]
+    got = reports.window_counts_per_key(spark, folder)
+    assert spark_rows(got) == _rows(want, got.columns)
+    want = [{"id": m["id"], "partition": m["partition"], "offset": m["offset"],
+             "arrival_ms": m["arrival_ms"], "window_start_ms": m["arrival_ms"] - m["arrival_ms"] % 2000,
+             "window_end_ms": m["arrival_ms"] - m["arrival_ms"] % 2000 + 2000} for m in ref.valid]
+    got = topic_jobs.keyed_tumbling_window(spark, folder)
+    assert spark_rows(got) == _rows(want, got.columns)
+
+
+def test_record_size_reports(spark, case):
+    folder, ref = case
+    valid = {(m["partition"], m["offset"]): m for m in ref.valid}
+    days = defaultdict(list)
+    minutes = defaultdict(lambda: [0, 0, 0])
+    for r in ref.records:
+        arrival = int(r["timestamp"].timestamp() * 1000)
+        m = valid.get((r["partition"], r["offset"]))
+        if r["value"] is not None:
+            days[_day(arrival)].append((len(r["value"]), None if m is None or m["data"] is None
+                                        else len(m["data"])))
+        k = minutes[arrival // 60000]
+        k[0] += 1
+        k[1] += m is not None
+        k[2] += len(r["value"]) if r["value"] is not None else 0
+    epoch = __import__("datetime").date(1970, 1, 1)
+    got = {(r.day - epoch).days: (r.records, round(r.avg_value_bytes, 6), r.max_value_bytes,
+                                  r.long_values, r.max_data_chars)
+           for r in reports.payload_size_stats(spark, folder).collect()}
+    want = {}
+    for d, v in days.items():
+        chars = [c for _, c in v if c is not None]
+        want[d] = (len(v), round(sum(b for b, _ in v) / len(v), 6), max(b for b, _ in v),
+                   sum(1 for b, _ in v if b > 1024), max(chars) if chars else None)
+    assert got == want
+    got = {int(r.minute.replace(tzinfo=__import__("datetime").timezone.utc).timestamp()) // 60:
+           (r.records, r.valid, r.invalid, r.bytes)
+           for r in reports.per_minute_throughput(spark, folder).collect()}
+    assert got == {k: (a, b, a - b, c) for k, (a, b, c) in minutes.items()}
+
+
+def test_remote_lookup_rows(spark, case):
+    folder, ref = case
+    fb, conc = [], []
+    for m in ref.valid:
+        attempts, ok, body, elapsed = remote(ref.replies.get(m["id"], {}))
+        fb.append({**m, "enrichmentData": body if ok else m["enrichmentData"],
+                   "attempts": attempts, "succeeded": ok})
+        outcome = "timeout" if elapsed > 10000 else ("enriched" if ok else "fallback")
+        conc.append({**m, "enrichmentData": body if outcome == "enriched" else m["enrichmentData"],
+                     "attempts": attempts, "elapsed_ms": elapsed, "outcome": outcome})
+    got = enrichment.enrich_retry_fallback(spark, folder)
+    assert spark_rows(got) == _rows(fb, got.columns)
+    got = enrichment.enrich_concurrent(spark, folder)
+    assert spark_rows(got) == _rows(conc, got.columns)
