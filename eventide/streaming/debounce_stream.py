@@ -70,23 +70,32 @@ class DebounceStream:
         return f"b-{batch_id:012d}"
 
     # -- state
+    def _versions(self) -> list[tuple[int, int | None, str]]:
+        """Saved pane states as (batch id, horizon, folder name), oldest first.
+
+        The horizon is part of the folder name, so reading it needs no job.  A
+        replayed batch with the same input writes the same folder again; with
+        the wall clock its horizon is later, and that newest version wins.
+        """
+        out = []
+        for name in committed_children(self.spark, self._p("state"), "b-"):
+            batch, horizon = name[2:].split("-h", 1)
+            out.append((int(batch), None if horizon == "none" else int(horizon), name))
+        return sorted(out)
+
     def _load(self, batch_id: int) -> tuple[DataFrame | None, int | None]:
-        versions = [v for v in committed_children(self.spark, self._p("state"), "b-")
-                    if int(v[2:]) < batch_id]
+        versions = [v for v in self._versions() if v[0] < batch_id]
         if not versions:
             return None, None
-        v = versions[-1]
-        meta = self.spark.read.parquet(self._p("meta", v)).first()
-        horizon = meta["horizon"]
-        if exists(self.spark, self._p("flushed", v, "_SUCCESS")):
+        _, horizon, name = versions[-1]
+        if exists(self.spark, self._p("flushed", name, "_SUCCESS")):
             return None, horizon
-        return self.spark.read.parquet(self._p("state", v)), horizon
+        return self.spark.read.parquet(self._p("state", name)), horizon
 
     def _save(self, batch_id: int, panes: DataFrame, horizon: int | None) -> None:
-        v = self._b(batch_id)
-        self.spark.createDataFrame([(horizon,)], "horizon bigint").coalesce(1) \
-            .write.mode("overwrite").parquet(self._p("meta", v))
-        panes.select(*_STATE_COLUMNS).write.mode("overwrite").parquet(self._p("state", v))
+        tag = "none" if horizon is None else str(horizon)
+        panes.select(*_STATE_COLUMNS).write.mode("overwrite") \
+            .parquet(self._p("state", f"{self._b(batch_id)}-h{tag}"))
 
     # -- output
     def _emit(self, panes: DataFrame, name: str, now_ms: int) -> None:
@@ -168,16 +177,16 @@ class DebounceStream:
 
     def flush(self) -> None:
         """End of input: emit every open pane and mark the state as flushed."""
-        versions = committed_children(self.spark, self._p("state"), "b-")
+        versions = self._versions()
         if not versions:
             return
-        v = versions[-1]
+        v = versions[-1][2]
         if exists(self.spark, self._p("flushed", v, "_SUCCESS")):
             return
         panes = self.spark.read.parquet(self._p("state", v)).withColumn(
             "window_start_ms", lt.window_start(F.col("_t"), self.window_ms))
         now_ms = int(time.time() * 1000)
-        self._emit(panes, f"{v}-flush", now_ms)
+        self._emit(panes, f"{v.split('-h')[0]}-flush", now_ms)
         self.spark.createDataFrame([], "x int").coalesce(1).write.mode("overwrite") \
             .parquet(self._p("flushed", v))
 
