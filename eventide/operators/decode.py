@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.codec import decode_value
@@ -10,13 +10,17 @@ from eventide.schema import DECODED_FIELDS, MESSAGE_FIELDS, RECORD_KEY
 from eventide.sources.records import arrival_ms
 
 
-def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
+def classify_records(records: DataFrame, dedupe: bool = True,
+                     extra: dict[str, Column] | None = None) -> DataFrame:
     """Decode every record once and say why it is invalid, if it is.
 
     The value is parsed map-side, before the shuffle that drops identical
     copies.  Columns: topic, partition, offset, arrival_ms, key, raw, reason
     and the five message fields.
 
+    ``extra`` adds columns computed from the record (such as value sizes) to
+    the same pass.
+
     Copies of a record are identical in every column, so dropping them is a
     ``distinct`` over the columns kept: a hash aggregate on those columns
     (``dropDuplicates`` on the key would keep ``first()`` of every other
@@ -24,7 +28,8 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     columns call ``distinct`` after their own projection via ``_once``.
     """
     base = records.select("topic", "partition", "offset", "key", "value",
-                          arrival_ms().alias("arrival_ms"))
+                          arrival_ms().alias("arrival_ms"),
+                          *[c.alias(n) for n, c in (extra or {}).items()])
     out = decode_value(base).drop("value")
     return out.distinct() if dedupe else out
 

@@ -31,7 +31,11 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for v in values:
         d = d.withColumn(prefix + v, F.lag(v).over(w))
     carried = list(order) + [v for v in values if v not in order]
-    last = d.groupBy(*k, "_chunk").agg(F.max(F.struct(*carried)).alias("_last"))
+    if len(carried) == 1:
+        # One column: a plain max, which aggregates by hash.
+        last = d.groupBy(*k, "_chunk").agg(F.struct(F.max(carried[0]).alias(carried[0])).alias("_last"))
+    else:
+        last = d.groupBy(*k, "_chunk").agg(F.max(F.struct(*carried)).alias("_last"))
     wc = Window.partitionBy(*k).orderBy("_chunk")
     last = last.withColumn("_prev_last", F.lag("_last").over(wc)).drop("_last")
     d = d.join(last, k + ["_chunk"], "left")
@@ -66,7 +70,7 @@ def count_at_or_above(points: DataFrame, markers: DataFrame, keys: Sequence[str]
          .withColumn("_total", F.sum("_n").over(Window.partitionBy(*k))))
     later = u.where(F.col("_kind") == 0).select("_mid", (F.col("_total") - F.col("_before"))
                                                   .alias("_after_chunks_start"))
-    own = (m.select(*k, "_chunk", "_mid", at)
+    own = (broadcast_if_small(m.select(*k, "_chunk", "_mid", at))
            .join(pc.select(*k, "_chunk", pos), k + ["_chunk"])
            .where(F.col(pos) < F.col(at))
            .groupBy("_mid").agg(F.count(F.lit(1)).alias("_below")))

@@ -250,46 +250,49 @@ def quiet_period_debounce(spark: SparkSession, folder: str, quiet_ms: int = 2000
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    c = dec.classify_records(Tables(spark, folder).records())
-    j = is_json_columns(F.col("_value"))
-    recs = Tables(spark, folder).records().dropDuplicates(RECORD_KEY)
-    shaped = recs.select(*RECORD_KEY, F.col("timestamp"), F.col("value").alias("_value"))
-    shaped = shaped.select(*RECORD_KEY, "timestamp", j["json_type"].alias("json_type"),
-                           j["top_keys"].alias("top_keys"))
-    objs = shaped.where(F.col("json_type") == "object")
-    flags = c.select(*RECORD_KEY, F.col("reason").isNull().alias("is_valid"))
-    joined = objs.join(flags, RECORD_KEY, "left")
-    return joined.groupBy(F.array_join("top_keys", ",").alias("keyset")).agg(
-        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_arrival"),
-        F.max("timestamp").alias("last_arrival"),
-        F.sum(F.when(F.col("is_valid"), 1).otherwise(0)).cast("bigint").alias("valid"))
+    """Key sets of the topic's JSON objects: how many records, first and last arrival, valid ones.
+
+    The schemaless view and the validity of each record come from one pass
+    over the records; copies are dropped by a hash ``distinct`` on the few
+    columns kept.
+    """
+    recs = Tables(spark, folder).records()
+    j = is_json_columns(F.col("value"))
+    c = dec.classify_records(recs, dedupe=False, extra={
+        "_type": j["json_type"], "_keys": j["top_keys"], "_ts": F.col("timestamp")})
+    objs = (c.where(F.col("_type") == "object")
+            .select(*RECORD_KEY, "_ts", "_keys", F.col("reason").isNull().alias("_ok")).distinct())
+    return objs.groupBy(F.array_join("_keys", ",").alias("keyset")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("_ts").alias("first_arrival"),
+        F.max("_ts").alias("last_arrival"),
+        F.sum(F.col("_ok").cast("int")).cast("bigint").alias("valid"))
 
 
 def payload_size_stats(spark: SparkSession, folder: str, long_bytes: int = 1024) -> DataFrame:
-    c = dec.classify_records(Tables(spark, folder).records())
-    recs = Tables(spark, folder).records().dropDuplicates(RECORD_KEY).where(F.col("value").isNotNull())
-    sizes = recs.select(*RECORD_KEY, F.to_date("timestamp").alias("day"),
-                        F.octet_length("value").alias("bytes"))
-    data_len = c.where(F.col("reason").isNull()).select(*RECORD_KEY, F.length("data").alias("chars"))
-    j = sizes.join(data_len, RECORD_KEY, "left")
-    return j.groupBy("day").agg(
-        F.count(F.lit(1)).alias("records"), F.avg("bytes").alias("avg_value_bytes"),
-        F.max("bytes").cast("bigint").alias("max_value_bytes"),
-        F.sum(F.when(F.col("bytes") > long_bytes, 1).otherwise(0)).cast("bigint").alias("long_values"),
-        F.max("chars").cast("bigint").alias("max_data_chars"))
+    recs = Tables(spark, folder).records().where(F.col("value").isNotNull())
+    c = dec.classify_records(recs, dedupe=False, extra={"_bytes": F.octet_length("value")})
+    per_record = c.select(*RECORD_KEY, F.to_date(F.timestamp_millis("arrival_ms")).alias("day"),
+                          "_bytes", F.when(F.col("reason").isNull(), F.length("data")).alias("_chars")
+                          ).distinct()
+    return per_record.groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"), F.avg("_bytes").alias("avg_value_bytes"),
+        F.max("_bytes").cast("bigint").alias("max_value_bytes"),
+        F.sum(F.when(F.col("_bytes") > long_bytes, 1).otherwise(0)).cast("bigint").alias("long_values"),
+        F.max("_chars").cast("bigint").alias("max_data_chars"))
 
 
 def per_minute_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    c = dec.classify_records(Tables(spark, folder).records())
-    recs = Tables(spark, folder).records().dropDuplicates(RECORD_KEY)
-    sizes = recs.select(*RECORD_KEY, F.coalesce(F.octet_length("value"), F.lit(0)).alias("b"))
-    j = c.select(*RECORD_KEY, "arrival_ms", "reason").join(sizes, RECORD_KEY)
+    recs = Tables(spark, folder).records()
+    c = dec.classify_records(recs, dedupe=False,
+                             extra={"_bytes": F.coalesce(F.octet_length("value"), F.lit(0))})
+    per_record = c.select(*RECORD_KEY, "arrival_ms", "_bytes",
+                          F.col("reason").isNull().alias("_ok")).distinct()
     minute = F.date_trunc("minute", F.timestamp_millis("arrival_ms"))
-    return j.groupBy(minute.alias("minute")).agg(
+    return per_record.groupBy(minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("bigint").alias("valid"),
-        F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("bigint").alias("invalid"),
-        F.sum("b").cast("bigint").alias("bytes"))
+        F.sum(F.col("_ok").cast("int")).cast("bigint").alias("valid"),
+        F.sum((~F.col("_ok")).cast("int")).cast("bigint").alias("invalid"),
+        F.sum("_bytes").cast("bigint").alias("bytes"))
 
 
 # ---------------------------------------------------------------- capacity and anomalies
@@ -303,11 +306,11 @@ def arrival_rate_forecast(spark: SparkSession, folder: str, history_days: int =
     as zero), plus a capacity figure (mean + 2 standard deviations, at least
     the peak).
     """
-    recs = Tables(spark, folder).records().dropDuplicates(RECORD_KEY)
-    per_min = recs.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
-        F.count(F.lit(1)).alias("n"))
-    last_day = F.to_date(F.max("minute").over(Window.partitionBy()))
-    per_min = per_min.withColumn("_last_day", last_day)
+    recs = Tables(spark, folder).records().select(*RECORD_KEY, "timestamp").distinct()
+    per_min = cut_lineage(recs.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
+        F.count(F.lit(1)).alias("n")))
+    last = per_min.agg(F.max("minute")).first()[0]
+    per_min = per_min.withColumn("_last_day", F.to_date(F.lit(last)))
     hist = per_min.where(F.to_date("minute") > F.date_sub("_last_day", history_days))
     hist = hist.withColumn("minute_of_day",
                            (F.hour("minute") * 60 + F.minute("minute")).cast("int"))
