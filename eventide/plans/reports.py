@@ -18,7 +18,7 @@ from eventide.operators import latest as lt
 from eventide.operators import windows as win
 from eventide.plans.enrichment import debounce_enrich_job
 from eventide.plans.tables import Tables
-from eventide.schema import DECODED_FIELDS, RECORD_KEY
+from eventide.schema import RECORD_KEY
 from eventide.session import cut_lineage
 
 
@@ -361,10 +361,6 @@ def key_activity_anomalies(spark: SparkSession, folder: str, min_history_days: i
         "baseline_delay_p50", "rate_z", "delay_z", "score", "flagged")
 
 
-def decoded_fields() -> list[str]:
-    return list(DECODED_FIELDS)
-
-
 # ---------------------------------------------------------------- operations
 
 

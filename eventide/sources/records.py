@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.schema import (COMMIT_SCHEMA, LOOKUP_SCHEMA, RECORD_COLUMNS,
-                             RECORD_KEY, RECORD_SCHEMA, REPLY_SCHEMA)
+from eventide.schema import (COMMIT_SCHEMA, LOOKUP_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA,
+                             REPLY_SCHEMA)
 
 
 def arrival_ms(ts: str | Column = "timestamp") -> Column:

@@ -115,14 +115,12 @@ def latest(valid):
 
 
 def nearest_rank(values, q):
+    """The smallest value with at least a fraction q of the values at or below it."""
     s = sorted(values)
-    import math
-    k = max(1, math.ceil(q * len(s) - 1e-12))
-    # smallest value with at least q of the values at or below it
     for i, v in enumerate(s, start=1):
         if i * 10000 >= round(q * 10000) * len(s):
             return v
-    return s[k - 1]
+    return s[-1]
 
 
 def remote(replies_for_id, max_retries=3, first_backoff=1000):
