@@ -161,8 +161,12 @@ def run_batch(spark: SparkSession, s: JobSettings, result_path: str) -> DataFram
     """
     records = read_source(spark, s)
     # Records are decoded once; the quarantine and the main path both read
-    # the decoded rows (kept in memory, spilling to disk).
-    classified = dec.classify_records(records, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
+    # the decoded rows (kept in memory, spilling to disk).  Only invalid
+    # records keep their raw text.
+    classified = (dec.classify_records(records, dedupe=False)
+                  .select(*DECODED_FIELDS, "topic", "reason",
+                          F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         if s.quarantine_path:
             bad = classified.where(F.col("reason").isNotNull())
