@@ -31,3 +31,13 @@ def test_folder_sink_appends_records(spark):
     write_records(df, "t", folder=out)
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 2 and all(r.key is None and r.value == b'{"id":"a"}' for r in rows)
+
+
+def test_generated_events_decode_and_use_the_seeded_draw(spark):
+    from eventide.operators.decode import valid_messages
+    from eventide.sources.generate import generate_events
+    recs = generate_events(spark, 3, partitions=2)
+    msgs = sorted(valid_messages(recs).collect(), key=lambda r: r.timestamp)
+    assert [m.id for m in msgs] == ["user_52752", "user_50686", "user_97612"]
+    assert all(m.data.startswith("Event data ") for m in msgs)
+    assert [(r.partition, r.offset) for r in recs.collect()] == [(0, 0), (1, 0), (0, 1)]
