@@ -94,15 +94,28 @@ def quiet_period_runs(messages: DataFrame, quiet_ms: int = 2000) -> DataFrame:
         (F.col("_m.arrival_ms") + F.lit(quiet_ms)).alias("emit_ms"))
 
 
-def panes_per_window_size(messages: DataFrame, window_sizes: list[int]) -> DataFrame:
+def arrival_ticks(messages: DataFrame, tick_ms: int = 500) -> DataFrame:
+    """Distinct (id, arrival tick) points with their message counts.
+
+    Every window that is a multiple of ``tick_ms`` puts all messages of one
+    tick in the same window, so these points answer pane counts for all such
+    windows exactly, with far fewer rows than messages.
+    """
+    return messages.groupBy("id", F.floor(F.col("arrival_ms") / F.lit(tick_ms)).alias("tick")).agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
+def panes_per_window_size(ticks: DataFrame, window_sizes: list[int], tick_ms: int = 500) -> DataFrame:
     """Number of non-empty (id, window) panes for each window size, in one pass.
 
-    Distinct (id, arrival) points are expanded once per size and counted by
-    (size, id, window); the result has one row per size.
+    ``ticks`` are ``arrival_ticks`` points; each size must be a multiple of
+    ``tick_ms``.  Points are expanded once per size and counted by (size, id,
+    window) with a map-side-combined distinct; one row per size.
     """
-    points = messages.select("id", "arrival_ms").distinct()
+    if any(w % tick_ms for w in window_sizes):
+        raise ValueError("window sizes must be multiples of the tick")
     sizes = F.array(*[F.lit(int(w)).cast("bigint") for w in window_sizes])
-    x = points.withColumn("window_ms", F.explode(sizes))
-    panes = x.select("window_ms", "id",
-                     window_start(F.col("arrival_ms"), F.col("window_ms")).alias("w")).distinct()
+    x = ticks.select("id", "tick", F.explode(sizes).alias("window_ms"))
+    per = F.floor(F.col("tick") / (F.col("window_ms") / F.lit(tick_ms)))
+    panes = x.select("window_ms", "id", per.alias("w")).distinct()
     return panes.groupBy("window_ms").agg(F.count(F.lit(1)).alias("rows_out"))

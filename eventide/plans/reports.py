@@ -190,9 +190,9 @@ SWEEP_SIZES = [500, 1000, 2000, 5000, 10000, 60000, 3600000]
 
 def debounce_window_sweep(spark: SparkSession, folder: str,
                           sizes: list[int] | None = None) -> DataFrame:
-    m = cut_lineage(_valid(spark, folder).select("id", "arrival_ms"))
-    n = _scalar(m.agg(F.count(F.lit(1))))
-    rows = win.panes_per_window_size(m, sizes or SWEEP_SIZES)
+    ticks = cut_lineage(win.arrival_ticks(_valid(spark, folder)))
+    n = _scalar(ticks.agg(F.sum("messages")))
+    rows = win.panes_per_window_size(ticks, sizes or SWEEP_SIZES)
     return rows.select(F.col("window_ms"), "rows_out", F.lit(n).cast("bigint").alias("messages_in"),
                        (F.col("rows_out") / F.lit(n)).alias("kept_ratio"))
 
@@ -203,18 +203,18 @@ def tune_window_size(spark: SparkSession, folder: str, target: float = 0.8,
     """Smallest candidate window whose debounce keeps at most ``target`` of the messages.
 
     Candidates are evaluated in ascending blocks, each block in one pass over
-    the distinct (id, arrival) points; the search stops at the first block
-    holding a qualifying size, since the kept share need not fall steadily.
+    the distinct (id, arrival tick) points; the search stops at the first
+    block holding a qualifying size, since the kept share need not fall
+    steadily.
     """
-    m = cut_lineage(_valid(spark, folder).select("id", "arrival_ms"))
-    n = _scalar(m.agg(F.count(F.lit(1))))
-    points = cut_lineage(m.distinct())
+    ticks = cut_lineage(win.arrival_ticks(_valid(spark, folder), step_ms))
+    n = _scalar(ticks.agg(F.sum("messages")))
     cands = list(range(step_ms, max_ms + 1, step_ms))
     found, kept, i, block = None, None, 0, first_block
     while i < len(cands) and n:
         sizes = cands[i:i + block]
         res = {int(r["window_ms"]): int(r["rows_out"])
-               for r in win.panes_per_window_size(points, sizes).collect()}
+               for r in win.panes_per_window_size(ticks, sizes, step_ms).collect()}
         for w in sizes:
             if res.get(w, 0) / n <= target:
                 found, kept = w, res[w] / n

@@ -11,9 +11,13 @@ from eventide.plans.job import encoded
 from eventide.plans.tables import Tables
 from eventide.schema import DECODED_FIELDS
 from eventide.session import scratch_path
+from eventide.sources.records import spread
 from eventide.sources.sinks import write_records
 
 
+DAY_MS = 86400000
+
+
 class LatestStateTable:
     """A table holding the latest message per id, merged batch by batch.
 
@@ -63,16 +67,30 @@ class LatestStateTable:
 
 
 def upsert_latest_state(spark: SparkSession, folder: str, state_path: str | None = None) -> DataFrame:
-    """Replay the topic as daily arrival batches merged into a latest-state table."""
-    valid = dec.valid_messages(Tables(spark, folder).records(), dedupe=False)
-    day = F.to_date(F.timestamp_millis("arrival_ms"))
-    days = [r[0] for r in valid.select(day.alias("d")).distinct().orderBy("d").collect()]
+    """Replay the topic as daily arrival batches merged into a latest-state table.
+
+    Each batch reads only its day: the arrival range reaches the Parquet scan
+    as a filter on the record timestamp.
+    """
+    records = Tables(spark, folder).raw_records()
+    lo, hi = records.agg(F.min(F.unix_millis("timestamp")), F.max(F.unix_millis("timestamp"))).first()
     table = LatestStateTable(spark, state_path or scratch_path(spark, "latest-state"))
-    for i, d in enumerate(days):
-        table.merge(valid.where(day == F.lit(d)), i)
+    if lo is None:
+        return spark.createDataFrame([], lt_schema())
+    start, batch = lo - lo % DAY_MS, 0
+    while start <= hi:
+        day = (F.col("timestamp") >= F.timestamp_millis(F.lit(start))) & \
+              (F.col("timestamp") < F.timestamp_millis(F.lit(start + DAY_MS)))
+        table.merge(dec.valid_messages(spread(records.where(day)), dedupe=False), batch)
+        start, batch = start + DAY_MS, batch + 1
     return table.read()
 
 
+def lt_schema() -> str:
+    return ("id string, timestamp bigint, data string, processingTimestamp bigint, "
+            "enrichmentData string, partition int, offset bigint, arrival_ms bigint")
+
+
 def archive_by_day(spark: SparkSession, folder: str, archive_path: str | None = None,
                    quarantine_path: str | None = None) -> DataFrame:
     """Write valid messages under one folder per UTC arrival date; reruns replace those days."""
