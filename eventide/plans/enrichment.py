@@ -54,12 +54,17 @@ def enrich_deadline_fail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def debounce_enrich_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job in batch against the lookup table, with the replay clock."""
+    """The whole job in batch against the lookup table, with the replay clock.
+
+    Settings not fixed here (window size, sink topic, ...) come from the
+    environment, by their dotted names, as for the command-line job.
+    """
     t = Tables(spark, folder)
     base = scratch_path(spark, "debounce-enrich-job")
-    s = job.JobSettings(source_path=t.path("topic_records"), sink_path=f"{base}/out",
-                        quarantine_path=f"{base}/quarantine", enrichment_mode="table",
-                        enrichment_lookup_path=t.path("lookup_entries"))
+    s = job.load_settings(overrides={
+        "source.path": t.path("topic_records"), "sink.path": f"{base}/out",
+        "quarantine.path": f"{base}/quarantine", "enrichment.mode": "table",
+        "enrichment.lookup.path": t.path("lookup_entries"), "clock": "replay"})
     return job.run_batch(spark, s, f"{base}/rows").select(*job.JOB_COLUMNS)
 
 
@@ -67,10 +72,11 @@ def enrich_remote_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job with the remote service (recorded replies), deadline passed through."""
     t = Tables(spark, folder)
     base = scratch_path(spark, "enrich-remote-job")
-    s = job.JobSettings(source_path=t.path("topic_records"), sink_path=f"{base}/out",
-                        quarantine_path=f"{base}/quarantine", enrichment_mode="replay",
-                        enrichment_replies_path=t.path("lookup_replies"),
-                        enrichment_on_timeout="passthrough")
+    s = job.load_settings(overrides={
+        "source.path": t.path("topic_records"), "sink.path": f"{base}/out",
+        "quarantine.path": f"{base}/quarantine", "enrichment.mode": "replay",
+        "enrichment.replies.path": t.path("lookup_replies"),
+        "enrichment.on.timeout": "passthrough", "clock": "replay"})
     return job.run_batch(spark, s, f"{base}/rows").select(
         *job.JOB_COLUMNS, "attempts", "elapsed_ms", "outcome")
 

@@ -186,3 +186,23 @@ def run_batch(spark: SparkSession, s: JobSettings, result_path: str) -> DataFram
     elif s.sink_path:
         write_records(out, s.sink_kafka_topic, folder=s.sink_path)
     return result
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command-line entry: ``python -m eventide.plans.job --settings job.properties --result DIR``."""
+    import argparse
+
+    from eventide.session import build_session
+
+    ap = argparse.ArgumentParser(description="Debounce, stamp and enrich a topic once.")
+    ap.add_argument("--settings", help="properties file; environment variables of the same "
+                                       "dotted name override it")
+    ap.add_argument("--result", required=True, help="folder for the enriched rows")
+    ap.add_argument("--master", default=None)
+    args = ap.parse_args(argv)
+    spark = build_session(args.master, "eventide-job")
+    run_batch(spark, load_settings(args.settings), args.result)
+
+
+if __name__ == "__main__":
+    main()

@@ -309,8 +309,8 @@ def arrival_rate_forecast(spark: SparkSession, folder: str, history_days: int =
     recs = Tables(spark, folder).records().select(*RECORD_KEY, "timestamp").distinct()
     per_min = cut_lineage(recs.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
         F.count(F.lit(1)).alias("n")))
-    last = per_min.agg(F.max("minute")).first()[0]
-    per_min = per_min.withColumn("_last_day", F.to_date(F.lit(last)))
+    last_ms = per_min.agg(F.max(F.unix_millis("minute"))).first()[0]
+    per_min = per_min.withColumn("_last_day", F.to_date(F.timestamp_millis(F.lit(last_ms))))
     hist = per_min.where(F.to_date("minute") > F.date_sub("_last_day", history_days))
     hist = hist.withColumn("minute_of_day",
                            (F.hour("minute") * 60 + F.minute("minute")).cast("int"))
