@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.timeutil import utc_day
+
 from eventide.functions.stats import nearest_rank_percentiles
 from eventide.functions.text import normalized_id
 from eventide.operators import decode as dec
@@ -83,7 +85,7 @@ def enrich_remote_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     rows = debounce_enrich_job(spark, folder)
-    day = F.to_date(F.timestamp_millis("window_start_ms"))
+    day = utc_day("window_start_ms")
     return (rows.groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("enrichmentData").alias("enriched"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timeutil import instant
+from eventide.functions.timeutil import instant, utc_day
 from eventide.operators.broadcast import broadcast_if_small
 from eventide.operators.sequence import count_at_or_above, previous_in_order
 from eventide.plans.tables import Tables
@@ -110,7 +110,7 @@ def committed_position_at(spark: SparkSession, folder: str,
 def offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     commits = Tables(spark, folder).commits()
     prev = previous_in_order(commits, COMMIT_KEY, ["committed_at", "committed_offset"],
-                             F.to_date("committed_at"), ["committed_offset"])
+                             utc_day(F.unix_millis("committed_at")), ["committed_offset"])
     return (prev.where(F.col("committed_offset") < F.col("prev_committed_offset"))
             .select(*COMMIT_KEY, "committed_at", "committed_offset",
                     F.col("prev_committed_offset").alias("previous_offset"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.timeutil import floor_instant, utc_day
+
 from eventide.functions.codec import is_json_columns
 from eventide.functions.stats import nearest_rank_percentiles
 from eventide.functions.text import normalized_id
@@ -37,7 +39,7 @@ def _scalar(df: DataFrame) -> int:
 
 
 def _day(ms_col: str) -> F.Column:
-    return F.to_date(F.timestamp_millis(F.col(ms_col)))
+    return utc_day(ms_col)
 
 
 # ---------------------------------------------------------------- delays
@@ -45,7 +47,7 @@ def _day(ms_col: str) -> F.Column:
 
 def arrival_delay_stats(spark: SparkSession, folder: str, late_ms: int = 600000) -> DataFrame:
     m = _with_delay(_valid(spark, folder))
-    m = m.withColumn("hour", F.date_trunc("hour", F.timestamp_millis("arrival_ms")))
+    m = m.withColumn("hour", floor_instant("arrival_ms", 3600000))
     p = nearest_rank_percentiles(m, ["hour"], "delay_ms", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
     late = m.groupBy("hour").agg(
         F.sum(F.when(F.col("delay_ms") > late_ms, 1).otherwise(0)).cast("bigint").alias("late"))
@@ -271,7 +273,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 def payload_size_stats(spark: SparkSession, folder: str, long_bytes: int = 1024) -> DataFrame:
     recs = Tables(spark, folder).records().where(F.col("value").isNotNull())
     c = dec.classify_records(recs, dedupe=False, extra={"_bytes": F.octet_length("value")})
-    per_record = c.select(*RECORD_KEY, F.to_date(F.timestamp_millis("arrival_ms")).alias("day"),
+    per_record = c.select(*RECORD_KEY, utc_day("arrival_ms").alias("day"),
                           "_bytes", F.when(F.col("reason").isNull(), F.length("data")).alias("_chars")
                           ).distinct()
     return per_record.groupBy("day").agg(
@@ -287,7 +289,7 @@ def per_minute_throughput(spark: SparkSession, folder: str) -> DataFrame:
                              extra={"_bytes": F.coalesce(F.octet_length("value"), F.lit(0))})
     per_record = c.select(*RECORD_KEY, "arrival_ms", "_bytes",
                           F.col("reason").isNull().alias("_ok")).distinct()
-    minute = F.date_trunc("minute", F.timestamp_millis("arrival_ms"))
+    minute = floor_instant("arrival_ms", 60000)
     return per_record.groupBy(minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("_ok").cast("int")).cast("bigint").alias("valid"),
@@ -301,29 +303,26 @@ def per_minute_throughput(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_rate_forecast(spark: SparkSession, folder: str, history_days: int = 7) -> DataFrame:
     """Next day's expected records per minute, from the same minute of the past days.
 
-    For each minute of the day after the last arrival: the mean, the peak and
-    the number of past days observed at that minute (missing minutes count
-    as zero), plus a capacity figure (mean + 2 standard deviations, at least
-    the peak).
+    For each minute of the UTC day after the last arrival: the mean over the
+    past ``history_days`` days (a missing minute counts as zero), the peak,
+    the number of days seen, and a capacity figure (mean + 2 standard
+    deviations, at least the peak).
     """
     recs = Tables(spark, folder).records().select(*RECORD_KEY, "timestamp").distinct()
-    per_min = cut_lineage(recs.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
-        F.count(F.lit(1)).alias("n")))
-    last_ms = per_min.agg(F.max(F.unix_millis("minute"))).first()[0]
-    per_min = per_min.withColumn("_last_day", F.to_date(F.timestamp_millis(F.lit(last_ms))))
-    hist = per_min.where(F.to_date("minute") > F.date_sub("_last_day", history_days))
-    hist = hist.withColumn("minute_of_day",
-                           (F.hour("minute") * 60 + F.minute("minute")).cast("int"))
-    stats = hist.groupBy("minute_of_day", "_last_day").agg(
+    minute = F.floor(F.unix_millis("timestamp") / F.lit(60000))
+    per_min = cut_lineage(recs.groupBy(minute.alias("_m")).agg(F.count(F.lit(1)).alias("n")))
+    last_day = int(per_min.agg(F.max("_m")).first()[0] or 0) // 1440
+    first_day = last_day - history_days + 1
+    hist = (per_min.where(F.col("_m") >= F.lit(first_day * 1440))
+            .withColumn("minute_of_day", F.pmod(F.col("_m"), F.lit(1440)).cast("int")))
+    stats = hist.groupBy("minute_of_day").agg(
         (F.sum("n") / F.lit(history_days)).alias("forecast_records"),
         F.max("n").alias("peak_records"),
         F.count(F.lit(1)).alias("days_seen"),
-        F.sum(F.col("n") * F.col("n")).alias("_sq"), F.sum("n").alias("_s"))
+        F.sum(F.col("n") * F.col("n")).alias("_sq"))
     mean = F.col("forecast_records")
     var = F.greatest(F.col("_sq") / F.lit(history_days) - mean * mean, F.lit(0.0))
-    target_day = F.date_add("_last_day", 1)
-    minute_ts = F.timestamp_seconds(F.unix_timestamp(target_day.cast("timestamp"))
-                                    + F.col("minute_of_day") * 60)
+    minute_ts = F.timestamp_millis(F.lit((last_day + 1) * 86400000) + F.col("minute_of_day") * 60000)
     return stats.select(
         minute_ts.alias("minute"), "minute_of_day", "forecast_records", "peak_records",
         "days_seen", F.greatest(mean + 2 * F.sqrt(var), F.col("peak_records").cast("double"))
@@ -367,7 +366,7 @@ def key_activity_anomalies(spark: SparkSession, folder: str, min_history_days: i
 def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid records per arrival day and reason, with their share of the day's records."""
     c = dec.classify_records(Tables(spark, folder).records())
-    day = F.to_date(F.timestamp_millis("arrival_ms"))
+    day = utc_day("arrival_ms")
     per_day = c.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("_all"))
     bad = (c.where(F.col("reason").isNotNull())
            .groupBy(day.alias("day"), "reason").agg(F.count(F.lit(1)).alias("records")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timeutil import utc_day
+
 from eventide.operators import decode as dec
 from eventide.operators import latest as lt
 from eventide.plans.job import encoded
@@ -100,7 +102,7 @@ def archive_by_day(spark: SparkSession, folder: str, archive_path: str | None =
     recs = Tables(spark, folder).records()
     valid, bad = dec.split_valid_invalid(recs)
     bad.write.mode("overwrite").parquet(quarantine_path)
-    (valid.withColumn("day", F.to_date(F.timestamp_millis("arrival_ms")))
+    (valid.withColumn("day", utc_day("arrival_ms"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(archive_path))
     return spark.read.parquet(archive_path).select(*DECODED_FIELDS, "day")

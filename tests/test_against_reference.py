@@ -485,3 +485,17 @@ def test_remote_lookup_rows(spark, case):
     assert spark_rows(got) == _rows(fb, got.columns)
     got = enrichment.enrich_concurrent(spark, folder)
     assert spark_rows(got) == _rows(conc, got.columns)
+
+
+def test_day_and_hour_buckets_ignore_session_time_zone(spark, case):
+    folder, _ = case
+    fns = [reports.arrival_delay_stats, reports.payload_size_stats, reports.per_minute_throughput,
+           reports.debounce_reduction, reports.quarantine_reason_summary,
+           reports.arrival_rate_forecast, enrichment.enrichment_coverage]
+    before = [spark_rows(f(spark, folder)) for f in fns]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [spark_rows(f(spark, folder)) for f in fns]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
