@@ -275,3 +275,29 @@ def test_filters_reach_scan(spark, tmp_path):
     q = recs.where(F.col("timestamp") >= instant(dt.datetime(2026, 3, 4)))
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_debounce_shuffles_once_on_id_and_window(spark, small):
+    from eventide.plans import topic_jobs
+    plan = _plan(topic_jobs.debounce(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "hashpartitioning(id" in plan
+
+
+def test_latest_per_key_combines_before_the_shuffle(spark, small):
+    from eventide.plans import topic_jobs
+    plan = _plan(topic_jobs.latest_per_key(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 1
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "partial_max_by" in plan[exchange:]
+
+
+def test_lookup_side_is_broadcast_after_measuring(spark, small):
+    from eventide.plans import enrichment
+    plan = _plan(enrichment.enrich_lookup(spark, small))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "SortMergeJoin" not in plan
