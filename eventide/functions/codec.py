@@ -76,8 +76,9 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
 
     ``raw`` is the decoded text and ``reason`` is null for a valid record;
     the message fields are null unless the record is valid.  The work is
-    staged over three projections so the text is parsed into a variant once
-    per record and every check reads that variant.
+    staged over several projections so the text is parsed into a variant
+    once per record, each field is looked up in it once, and every check
+    reads those results.
     """
     keep = [c for c in df.columns]
     staged = df.select(*keep, value_text(F.col(value)).alias("raw"))
@@ -87,11 +88,17 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
     # give a two-element array, and the text must end with the object.
     single_root = (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2) & \
         text.rlike(r"\}[ \t\n\r]*$")
+    # Each field's sub-variant is looked up once; its type and value are
+    # both read from it.
     staged = staged.select(
         *keep, "raw", "_v",
         F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & single_root,
                    F.lit(False)).alias("_obj"),
-        *[_type_of(v, f).alias(f"_t_{f}") for f in _FIELDS],
+        *[F.variant_get(v, f"$.{f}", "variant").alias(f"_f_{f}") for f in _FIELDS],
+    )
+    staged = staged.select(
+        *keep, "raw", "_v", "_obj", *[f"_f_{f}" for f in _FIELDS],
+        *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_t_{f}") for f in _FIELDS],
     )
 
     # Only text that failed to parse is looked at again, to tell a repeated
@@ -119,14 +126,15 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
         .when(t("enrichmentData").isNotNull()
               & ~t("enrichmentData").isin("STRING", "VOID"), F.lit("bad_optional"))
     )
-    staged = staged.select(*keep, "raw", "_v", reason.alias("reason"))
+    staged = staged.select(*keep, "raw", *[f"_f_{f}" for f in _FIELDS], reason.alias("reason"))
     valid = F.col("reason").isNull()
     # The decoded columns leave through a one-row generator.  A filter on
     # them (such as "valid only") then stays above the parse; pushed below
     # it, Catalyst would inline the parse into the filter once per check.
     decoded = F.struct(
         F.col("raw"), F.col("reason"),
-        *[F.when(valid, F.variant_get(v, f"$.{f}", typ)).alias(f) for f, typ in _FIELD_TYPES],
+        *[F.when(valid, F.variant_get(F.col(f"_f_{f}"), "$", typ)).alias(f)
+          for f, typ in _FIELD_TYPES],
     )
     return staged.select(*keep, F.inline(F.array(decoded)))
 
