@@ -179,7 +179,7 @@ def lookup_id_variants(spark: SparkSession, folder: str) -> DataFrame:
                                                      "group_size")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB statements for the lookup reports, over the tables registered as views.
 
 LOOKUP_LATENCY_PERCENTILES_SQL = """

@@ -178,7 +178,7 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return recs.join(losers, RECORD_KEY, "left_anti").select(*RECORD_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the reports above return, over the tables
 # registered as views by name.  Tests compare each report with its statement.
 

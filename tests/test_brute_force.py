@@ -10,7 +10,7 @@ import pytest
 
 from conftest import normalize, rows_of, spark_rows
 from eventide.plans import enrichment, reports, state, topic_jobs
-from reference import Topic, debounce, latest, nearest_rank, remote
+from brute_force import Topic, debounce, latest, nearest_rank, remote
 
 SCALES = ["sf0.001", "odd"]
 
@@ -340,7 +340,7 @@ def _day(ms):
 
 
 def test_inspect_and_schema_drift(spark, case):
-    from reference import inspect
+    from brute_force import inspect
     folder, ref = case
     want, drift = [], defaultdict(lambda: [0, None, None, 0])
     valid_keys = {(m["partition"], m["offset"]) for m in ref.valid}
@@ -364,7 +364,7 @@ def test_inspect_and_schema_drift(spark, case):
 
 
 def test_key_reports(spark, case):
-    from reference import norm_id
+    from brute_force import norm_id
     folder, ref = case
     per_id = Counter(m["id"] for m in ref.valid)
     by_norm = defaultdict(set)
