@@ -34,6 +34,7 @@ def records(spark, values, keys=None):
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
 
+# Message values made up for the test, one per rule of the validity check.
 DECODE_CASES = [
     ('{"id":"a","timestamp":1,"data":"x"}', None),
     ('{"id":"a","timestamp":1,"data":"x","z":1}', None),
@@ -100,7 +101,7 @@ def msgs(spark, rows):
         "enrichmentData string, partition int, offset bigint, arrival_ms bigint")
 
 
-# seq, arrival_ms, id, timestamp, data
+# Made-up panes for the test: seq, arrival_ms, id, timestamp, data.
 PANES = [
     (1, 0, "a", 100, "a-old"),
     (2, 500, "a", 300, "a-max"),
@@ -142,6 +143,7 @@ def test_stamp_overwrites_and_clears(spark):
 
 
 def test_table_lookup_keeps_rows_and_own_value_on_miss(spark):
+    # Made-up messages and lookup entries for the test.
     m = spark.createDataFrame([("a", "own"), ("b", None), ("c", "mine"), ("a ", None)],
                               "id string, enrichmentData string")
     lk = spark.createDataFrame([("a", '"hit"'), ("c", None), ("A", "no")],
@@ -151,7 +153,7 @@ def test_table_lookup_keeps_rows_and_own_value_on_miss(spark):
 
 
 class Script:
-    """A scripted service: replies in order, recording sleeps on a fake clock."""
+    """A made-up service for the test: replies in order, recording sleeps on a fake clock."""
 
     def __init__(self, replies):
         self.replies = list(replies)

@@ -8,6 +8,7 @@ from eventide.sources.sinks import write_records
 
 
 def test_source_starts_at_earliest_and_names_topic():
+    # Made-up broker addresses for the test.
     o = kafka.source_options("b1:9092,b2:9092", "acct.activity.raw", group_id="debouncer",
                              min_partitions=8, max_offsets_per_trigger=100000)
     assert o["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
@@ -26,6 +27,7 @@ def test_sink_waits_for_all_replicas():
 
 def test_folder_sink_appends_records(spark):
     out = scratch_path(spark, "sink")
+    # A made-up output record for the test.
     df = spark.createDataFrame([(None, b'{"id":"a"}', "t")], "key binary, value binary, topic string")
     write_records(df, "t", folder=out)
     write_records(df, "t", folder=out)
