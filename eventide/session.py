@@ -37,6 +37,26 @@ def build_session(master: str | None = None, app_name: str = "eventide",
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024
+                ) -> dict[str, str]:
+    """Shuffle and split settings for an input of ``input_bytes`` on ``cores`` cores.
+
+    Input splits of ``target_partition_bytes`` keep a task's working set well
+    inside executor memory; the initial shuffle partition count matches the
+    input size (at least two waves of the cores), and adaptive execution then
+    coalesces small partitions and splits skewed ones at run time.
+    """
+    parts = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -25,6 +25,7 @@ window are written to a ``late`` folder rather than dropped silently.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,16 @@ _STATE_COLUMNS = DECODED_FIELDS + ["topic", "_t"]
 
 
 class DebounceStream:
-    """Debounce per id and window on a stream, stamp, enrich and append to a folder."""
+    """Debounce per id and window on a stream, stamp, enrich and append to a folder.
 
-    def __init__(self, spark: SparkSession, source: str, work_dir: str,
+    ``source`` is a folder (or glob) of landed records read oldest file first,
+    or a function returning a streaming DataFrame with the record columns,
+    such as ``lambda: kafka.read_topic(spark, servers, topic, stream=True)``.
+    With several broker partitions, set ``lateness_ms`` to the arrival skew
+    between partitions so no record falls behind a closed window.
+    """
+
+    def __init__(self, spark: SparkSession, source: str | Callable[[], DataFrame], work_dir: str,
                  lookup: DataFrame | None = None, window_ms: int = 2000, lateness_ms: int = 0,
                  clock: str = "replay", time_basis: str = "arrival",
                  max_files_per_trigger: int = 1, topic: str = "acct.activity.clean") -> None:
@@ -159,7 +167,8 @@ class DebounceStream:
 
     # -- running
     def start(self, available_now: bool = True, processing_time: str | None = None):
-        src = stream_landed_records(self.spark, self.source, self.max_files)
+        src = (self.source() if callable(self.source)
+               else stream_landed_records(self.spark, self.source, self.max_files))
         w = (src.writeStream.foreachBatch(self.process_batch)
              .option("checkpointLocation", self._p("checkpoint")))
         w = w.trigger(availableNow=True) if available_now else \

@@ -43,3 +43,12 @@ def test_generated_events_decode_and_use_the_seeded_draw(spark):
     assert [m.id for m in msgs] == ["user_52752", "user_50686", "user_97612"]
     assert all(m.data.startswith("Event data ") for m in msgs)
     assert [(r.partition, r.offset) for r in recs.collect()] == [(0, 0), (1, 0), (0, 1)]
+
+
+def test_sizing_scales_partitions_with_input():
+    from eventide.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, cores=8)
+    big = sizing_conf(100 * 1024 ** 4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
