@@ -39,15 +39,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def enrich_from_table(messages: DataFrame, lookup: DataFrame, key: str = "id",
                       value: str = "enrichmentData",
-                      broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
+                      broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+                      broadcast: bool | None = None) -> DataFrame:
     """Take ``enrichmentData`` from the lookup entry whose id equals the message id.
 
     The lookup must be unique on its key, so the row count is kept.  A miss,
     or an entry whose value is null, leaves the message's own value.  Adds
-    ``hit`` (the lookup value was used).
+    ``hit`` (the lookup value was used).  ``broadcast`` is a decision already
+    made for this lookup (a stream measures its static table once); by
+    default the lookup side is measured here.
     """
     side = lookup.select(F.col(key).alias("_lk_key"), F.col(value).alias("_lk_value"))
-    side = broadcast_if_small(side, broadcast_limit_bytes)
+    if broadcast is None:
+        side = broadcast_if_small(side, broadcast_limit_bytes)
+    elif broadcast:
+        side = F.broadcast(side)
     joined = messages.join(side, messages[key] == side["_lk_key"], "left")
     hit = F.col("_lk_value").isNotNull()
     return (joined

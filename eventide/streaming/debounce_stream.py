@@ -19,7 +19,8 @@ last committed batch; a fresh start reads from the earliest record.
 
 When the input ends, ``flush`` emits the panes still open, so the last
 windows need no later record.  Records arriving behind an already-closed
-window are written to a ``late`` folder rather than dropped silently.
+window go to the quarantine folder with reason ``late`` rather than being
+dropped silently.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ from pyspark.sql import functions as F
 from eventide.functions.codec import encode_json
 from eventide.operators import decode as dec
 from eventide.operators import latest as lt
+from eventide.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, measured_bytes
 from eventide.operators.enrich import enrich_from_table
 from eventide.schema import DECODED_FIELDS, MESSAGE_FIELDS
-from eventide.sources.records import stream_landed_records
+from eventide.sources.records import spread, stream_landed_records
 from eventide.streaming.store import committed_children, exists
 
 ROW_COLUMNS = MESSAGE_FIELDS + ["window_start_ms"]
@@ -68,6 +70,10 @@ class DebounceStream:
         self.time_basis = time_basis
         self.max_files = max_files_per_trigger
         self.topic = topic
+        # The lookup table is static for the life of the stream: measure it once.
+        self.broadcast_lookup = (None if lookup is None else
+                                 measured_bytes(lookup.select("id", "enrichmentData"))
+                                 <= DEFAULT_BROADCAST_LIMIT_BYTES)
 
     # -- paths
     def _p(self, *parts: str) -> str:
@@ -113,7 +119,7 @@ class DebounceStream:
             clock = F.lit(now_ms)
         rows = lt.stamp_processing_time(panes, clock).select(*ROW_COLUMNS)
         if self.lookup is not None:
-            rows = enrich_from_table(rows, self.lookup).drop("hit")
+            rows = enrich_from_table(rows, self.lookup, broadcast=self.broadcast_lookup).drop("hit")
         rows.write.mode("overwrite").parquet(self._p("out", name))
         out = self.spark.read.parquet(self._p("out", name))
         out.select(F.lit(None).cast("binary").alias("key"),
@@ -123,28 +129,31 @@ class DebounceStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         now_ms = int(time.time() * 1000)
-        classified = dec.classify_records(batch).persist()
+        cached = dec.classify_records(spread(batch)).persist()
         try:
-            (classified.where(F.col("reason").isNotNull())
-             .select("partition", "offset", "arrival_ms", "raw", "reason")
-             .write.mode("overwrite").parquet(self._p("quarantine", self._b(batch_id))))
-            valid = (classified.where(F.col("reason").isNull())
-                     .select(*DECODED_FIELDS, "topic"))
             t = F.col("arrival_ms") if self.time_basis == "arrival" else F.lit(now_ms)
-            valid = valid.withColumn("_t", t.cast("bigint"))
+            classified = cached.withColumn("_t", t.cast("bigint"))
             prior, prev_horizon = self._load(batch_id)
+            start = lt.window_start(F.col("_t"), self.window_ms)
+            if prev_horizon is not None and self.time_basis == "arrival":
+                behind = start + F.lit(self.window_ms) <= F.lit(prev_horizon)
+            else:
+                behind = F.lit(False)
+            # Invalid records, and valid ones behind an already-closed window,
+            # go to the quarantine folder with their reason.
+            reason = F.when(F.col("reason").isNotNull(), F.col("reason")) \
+                .when(behind, F.lit("late"))
+            (classified.select("partition", "offset", "arrival_ms", "raw", reason.alias("reason"))
+             .where(F.col("reason").isNotNull())
+             .write.mode("overwrite").parquet(self._p("quarantine", self._b(batch_id))))
+            valid = (classified.where(F.col("reason").isNull() & ~behind)
+                     .select(*DECODED_FIELDS, "topic", "_t"))
             if self.time_basis == "processing":
                 seen = now_ms
             else:
                 latest = valid.agg(F.max("_t")).first()[0]
                 marks = [prev_horizon, None if latest is None else latest - self.lateness_ms]
                 seen = max([x for x in marks if x is not None], default=None)
-            start = lt.window_start(F.col("_t"), self.window_ms)
-            if prev_horizon is not None and self.time_basis == "arrival":
-                behind = start + F.lit(self.window_ms) <= F.lit(prev_horizon)
-                valid.where(behind).select(*DECODED_FIELDS).write.mode("overwrite") \
-                    .parquet(self._p("late", self._b(batch_id)))
-                valid = valid.where(~behind)
             cands = valid.select(*_STATE_COLUMNS)
             if prior is not None:
                 cands = cands.unionByName(prior.select(*_STATE_COLUMNS))
@@ -163,7 +172,7 @@ class DebounceStream:
             finally:
                 won.unpersist()
         finally:
-            classified.unpersist()
+            cached.unpersist()
 
     # -- running
     def start(self, available_now: bool = True, processing_time: str | None = None):
