@@ -89,32 +89,34 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
     single_root = (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2) & \
         text.rlike(r"\}[ \t\n\r]*$")
     # Each field's sub-variant is looked up once; its type and value are
-    # both read from it.
+    # both read from it.  Text that failed to parse is looked at again (top
+    # level keys, strict syntax) only to tell a repeated top-level key in
+    # otherwise valid JSON from broken JSON.
     staged = staged.select(
         *keep, "raw", "_v",
-        F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & single_root,
-                   F.lit(False)).alias("_obj"),
+        F.coalesce(single_root, F.lit(False)).alias("_single"),
         *[F.variant_get(v, f"$.{f}", "variant").alias(f"_f_{f}") for f in _FIELDS],
+        F.when(v.isNull(), F.json_object_keys(text)).alias("_parse_keys"),
     )
+    keys = F.col("_parse_keys")
     staged = staged.select(
-        *keep, "raw", "_v", "_obj", *[f"_f_{f}" for f in _FIELDS],
+        *keep, "raw", "_v", "_single", *[f"_f_{f}" for f in _FIELDS],
+        (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.col("_single")).alias("_obj"),
         *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_t_{f}") for f in _FIELDS],
+        F.when(keys.isNotNull() & F.col("_single")
+               & (F.size(keys) != F.size(F.array_distinct(keys))),
+               F.from_json(text, "_corrupt_record string", _STRICT_JSON)["_corrupt_record"].isNull())
+        .alias("_repeated"),
     )
 
-    # Only text that failed to parse is looked at again, to tell a repeated
-    # top-level key in otherwise valid JSON from broken JSON.
-    keys = F.json_object_keys(text)
-    repeated = keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys))) & \
-        F.from_json(text, "_corrupt_record string", _STRICT_JSON)["_corrupt_record"].isNull() & \
-        single_root
-
     def t(f: str) -> Column:
         return F.col(f"_t_{f}")
 
     reason = (
         F.when(F.col(value).isNull(), F.lit("null_value"))
-        .when(~F.col("_obj"),
-              F.when(v.isNull() & repeated, F.lit("repeated_key")).otherwise(F.lit("bad_json")))
+        .when(~F.coalesce(F.col("_obj"), F.lit(False)),
+              F.when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit("repeated_key"))
+              .otherwise(F.lit("bad_json")))
         .when(t("id").isNull(), F.lit("missing_id"))
         .when(~t("id").isin("STRING", "BIGINT"), F.lit("bad_id"))
         .when(t("timestamp").isNull(), F.lit("missing_timestamp"))
@@ -126,17 +128,17 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
         .when(t("enrichmentData").isNotNull()
               & ~t("enrichmentData").isin("STRING", "VOID"), F.lit("bad_optional"))
     )
-    staged = staged.select(*keep, "raw", *[f"_f_{f}" for f in _FIELDS], reason.alias("reason"))
+    # The reason leaves through a one-element generator.  A filter on it
+    # (such as "valid only") then stays above the parse; pushed below it,
+    # Catalyst would inline the parse into the filter once per check.
+    staged = staged.select(*keep, "raw", *[f"_f_{f}" for f in _FIELDS],
+                           F.explode(F.array(reason)).alias("reason"))
     valid = F.col("reason").isNull()
-    # The decoded columns leave through a one-row generator.  A filter on
-    # them (such as "valid only") then stays above the parse; pushed below
-    # it, Catalyst would inline the parse into the filter once per check.
-    decoded = F.struct(
-        F.col("raw"), F.col("reason"),
+    return staged.select(
+        *keep, "raw", "reason",
         *[F.when(valid, F.variant_get(F.col(f"_f_{f}"), "$", typ)).alias(f)
           for f, typ in _FIELD_TYPES],
     )
-    return staged.select(*keep, F.inline(F.array(decoded)))
 
 
 def is_json_columns(value: Column) -> dict[str, Column]:
