@@ -71,6 +71,20 @@ def _type_of(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
+def _one_object_root(text: Column) -> Column:
+    """True when the text ends with the object the parser read, with nothing after it.
+
+    The text must end (before JSON white space) with ``}``.  If that is its
+    only ``}``, nothing can follow the object; otherwise appending ",0"
+    inside brackets must give a two-element array.
+    """
+    end = F.length(F.rtrim(text, F.lit(" \t\n\r")))
+    ends_with_brace = F.substring(text, end, 1) == F.lit("}")
+    only_brace = F.instr(text, "}") == end
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return ends_with_brace & (only_brace | two)
+
+
 def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``raw``, ``reason`` and the five message fields for a binary column.
 
@@ -84,10 +98,7 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
     staged = df.select(*keep, value_text(F.col(value)).alias("raw"))
     staged = staged.select(*keep, "raw", F.try_parse_json("raw").alias("_v"))
     v, text = F.col("_v"), F.col("raw")
-    # One value and nothing after it: appending ",0" inside brackets must
-    # give a two-element array, and the text must end with the object.
-    single_root = (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2) & \
-        text.rlike(r"\}[ \t\n\r]*$")
+    single_root = _one_object_root(text)
     # Each field's sub-variant is looked up once; its type and value are
     # both read from it.  Text that failed to parse is looked at again (top
     # level keys, strict syntax) only to tell a repeated top-level key in
