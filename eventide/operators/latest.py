@@ -72,10 +72,12 @@ def debounce(messages: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     """One message per id and arrival window: the one with the greatest timestamp.
 
     ``messages`` may hold identical copies of a record (with a ``topic``
-    column).  Rows are shuffled once, on (id, window).  Copies cannot change
-    an arg-max, so they only need removing when panes are counted; then a
-    hash ``distinct`` runs inside the same partitioning (a copy always falls
-    in the same pane), so the dedupe and the arg-max share the one exchange.
+    column).  Copies cannot change an arg-max, so without counts the arg-max
+    is combined map-side before the one shuffle on (id, window): a burst of
+    one id shrinks to one row per input partition.  When panes are counted,
+    rows are shuffled once on (id, window) and a hash ``distinct`` drops
+    copies inside that partitioning (a copy always falls in the same pane),
+    so the dedupe and the arg-max share the one exchange.
     Output: the winner's fields, ``window_start_ms`` and ``messages``
     (records in the pane).
     ``time_col`` picks the window (arrival by default); ``extra`` columns are
@@ -84,9 +86,8 @@ def debounce(messages: DataFrame, window_ms: int = DEFAULT_WINDOW_MS,
     start = window_start(F.col(time_col), window_ms)
     panes = messages.withColumn("window_start_ms", start)
     keys = ["id", "window_start_ms"]
-    panes = panes.repartition(*keys)
     if count_messages and "topic" in messages.columns:
-        panes = panes.distinct()
+        panes = panes.repartition(*keys).distinct()
     payload = F.struct(*[F.col(f) for f in DECODED_FIELDS if f != "id"], *extra)
     aggs = [F.max_by(payload, winner_order()).alias("_w")]
     if count_messages:

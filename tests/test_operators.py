@@ -303,3 +303,11 @@ def test_lookup_side_is_broadcast_after_measuring(spark, small):
     plan = _plan(enrichment.enrich_lookup(spark, small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_uncounted_debounce_combines_before_the_shuffle(spark, small):
+    from eventide.plans.tables import Tables
+    m = dec.valid_messages(Tables(spark, small).records(), dedupe=False, keep_topic=True)
+    plan = _plan(lt.debounce(m, 2000, count_messages=False))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_max_by" in plan[plan.index("Exchange hashpartitioning"):]
