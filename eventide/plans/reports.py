@@ -135,16 +135,34 @@ def approx_delay_quantiles(spark: SparkSession, folder: str,
         F.col("approx_delay_ms").cast("bigint"))
 
 
+SAMPLE_BUCKETS = 1 << 20
+
+
 def sample_by_key(spark: SparkSession, folder: str, fraction: float = 0.1,
                   seed: int = 42) -> DataFrame:
     """All messages of a seeded, hash-chosen share of the ids.
 
-    The choice depends only on the id and the seed, so it is stable across
-    runs and partitionings, and a hot id is kept or dropped whole.
+    Each distinct id gets a bucket from a seeded hash.  Distinct ids are
+    counted per bucket (at most ``SAMPLE_BUCKETS`` rows, whatever the data
+    volume), and the kept buckets are those up to the first where the
+    running count reaches ``fraction`` of the ids, so the kept share is
+    exact to within one bucket.  The choice depends only on the ids and the
+    seed: stable across runs and partitionings, and a hot id is kept or
+    dropped whole.
     """
     m = _valid(spark, folder)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1_000_000))
-    return m.where(bucket < F.lit(int(round(fraction * 1_000_000))))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(SAMPLE_BUCKETS))
+    per_bucket = cut_lineage(m.select(bucket.alias("_b"), "id").distinct()
+                             .groupBy("_b").agg(F.count(F.lit(1)).alias("_n")))
+    ids = _scalar(per_bucket.agg(F.sum("_n")))
+    want = fraction * ids
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cut = per_bucket.withColumn("_cum", F.sum("_n").over(upto)) \
+        .where(F.col("_cum") >= F.lit(want)).agg(F.min("_b")).first()[0]
+    limit = SAMPLE_BUCKETS - 1 if cut is None else int(cut)
+    if want <= 0:
+        limit = -1
+    return m.where(bucket <= F.lit(limit))
 
 
 # ---------------------------------------------------------------- panes
