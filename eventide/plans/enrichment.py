@@ -20,6 +20,7 @@ from eventide.session import scratch_path
 
 
 def enrich_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid message enriched from the lookup table by exact id, with ``hit``."""
     t = Tables(spark, folder)
     m = dec.valid_messages(t.records())
     return enrich_from_table(m, t.lookup()).select("partition", "offset", *MESSAGE_FIELDS, "hit")
@@ -35,12 +36,14 @@ def _replayed(rows: DataFrame, t: Tables, deadline_ms: int | None, on_timeout: s
 
 
 def enrich_retry_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid message looked up remotely with up to three retries; unchanged when all fail."""
     t = Tables(spark, folder)
     out = _replayed(dec.valid_messages(t.records()), t, deadline_ms=None)
     return out.select("partition", "offset", *MESSAGE_FIELDS, "attempts", "succeeded")
 
 
 def enrich_concurrent(spark: SparkSession, folder: str) -> DataFrame:
+    """Remote lookups with bounded concurrency and a 10 s per-row deadline; late rows pass through."""
     t = Tables(spark, folder)
     out = _replayed(dec.valid_messages(t.records()), t, deadline_ms=10000)
     return out.select("partition", "offset", *MESSAGE_FIELDS, "attempts", "elapsed_ms", "outcome")
@@ -84,6 +87,7 @@ def enrich_remote_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of the window start: debounced rows, how many the lookup enriched and missed."""
     rows = debounce_enrich_job(spark, folder)
     day = utc_day("window_start_ms")
     return (rows.groupBy(day.alias("day"))
@@ -106,6 +110,7 @@ def enrichment_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retry_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How the remote job's lookups ended: rows and share per (outcome, attempts)."""
     rows = enrich_remote_job(spark, folder)
     g = rows.groupBy("outcome", "attempts").agg(F.count(F.lit(1)).alias("rows"))
     return g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
@@ -163,6 +168,7 @@ def retry_budget_sweep(spark: SparkSession, folder: str, max_retries: int = 5,
 
 
 def lookup_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact latency percentiles of the lookup service per status class."""
     r = Tables(spark, folder).replies().dropDuplicates()
     cls = (F.when(F.col("status").isNull(), "none")
            .otherwise(F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx"))))
@@ -173,6 +179,7 @@ def lookup_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup entries whose ids collide once edge white space is trimmed and case folded."""
     lk = Tables(spark, folder).lookup().withColumn("norm", normalized_id(F.col("id")))
     lk = lk.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("norm")))
     return lk.where(F.col("group_size") > 1).select("id", "norm", "enrichmentData", "updated_at",

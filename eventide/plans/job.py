@@ -102,6 +102,7 @@ def load_settings(path: str | None = None, env: Mapping[str, str] | None = None,
 
 
 def read_source(spark: SparkSession, s: JobSettings) -> DataFrame:
+    """The job's input records: landed files when a source path is set, else the Kafka topic."""
     if s.source_path:
         return spread(read_landed_records(spark, s.source_path))
     return kafka.read_topic(spark, s.kafka_bootstrap_servers, s.source_kafka_topic,

@@ -21,6 +21,7 @@ OFFSET_CHUNK = 1 << 20
 
 
 def topic_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: distinct records, rows with copies, offset and arrival ranges, null values and keys."""
     recs = Tables(spark, folder).records()
     per_record = recs.groupBy(*RECORD_KEY).agg(
         F.count(F.lit(1)).alias("_copies"), F.min("timestamp").alias("_ts"),
@@ -35,6 +36,7 @@ def topic_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that appear more than once in the landed dump, with their number of copies."""
     recs = Tables(spark, folder).records()
     return (recs.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
@@ -60,6 +62,7 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, folder: str, chunk_size: int = OFFSET_CHUNK) -> DataFrame:
+    """Per group and partition: latest commit, end offset, records still to read and time behind."""
     t = Tables(spark, folder)
     recs = t.records()
     offs = recs.select(*RECORD_KEY).distinct()
@@ -108,6 +111,7 @@ def committed_position_at(spark: SparkSession, folder: str,
 
 
 def offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that moved a group's position backwards, found chunk by chunk of days."""
     commits = Tables(spark, folder).commits()
     prev = previous_in_order(commits, COMMIT_KEY, ["committed_at", "committed_offset"],
                              utc_day(F.unix_millis("committed_at")), ["committed_offset"])

@@ -46,6 +46,7 @@ def _day(ms_col: str) -> F.Column:
 
 
 def arrival_delay_stats(spark: SparkSession, folder: str, late_ms: int = 600000) -> DataFrame:
+    """Per UTC hour of arrival: message count, exact delay percentiles, min, max and late messages."""
     m = _with_delay(_valid(spark, folder))
     m = m.withColumn("hour", floor_instant("arrival_ms", 3600000))
     p = nearest_rank_percentiles(m, ["hour"], "delay_ms", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
@@ -56,12 +57,14 @@ def arrival_delay_stats(spark: SparkSession, folder: str, late_ms: int = 600000)
 
 
 def late_messages(spark: SparkSession, folder: str, threshold_ms: int = 600000) -> DataFrame:
+    """Valid messages that arrived more than ``threshold_ms`` after their creation time."""
     m = _with_delay(_valid(spark, folder))
     return (m.where(F.col("delay_ms") > threshold_ms)
             .select("partition", "offset", "id", "timestamp", "arrival_ms", "delay_ms"))
 
 
 def future_timestamps(spark: SparkSession, folder: str, skew_ms: int = 60000) -> DataFrame:
+    """Valid messages created more than ``skew_ms`` after they arrived (client clock skew)."""
     m = _valid(spark, folder)
     return (m.where(F.col("timestamp") > F.col("arrival_ms") + F.lit(skew_ms))
             .select("partition", "offset", "id", "timestamp", "arrival_ms",
@@ -80,6 +83,7 @@ def seconds_not_millis(spark: SparkSession, folder: str, tolerance_ms: int = 864
 
 
 def end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: how long after creation the job's rows were stamped (replay clock)."""
     rows = debounce_enrich_job(spark, folder)
     rows = rows.select(_day("window_start_ms").alias("day"),
                        (F.col("processingTimestamp") - F.col("timestamp")).alias("latency_ms"))
@@ -91,6 +95,7 @@ def end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Message ids that differ as sent but collide once trimmed and case folded."""
     per_id = _valid(spark, folder).groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
     per_id = per_id.withColumn("norm", normalized_id(F.col("id")))
     per_id = per_id.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("norm")))
@@ -98,6 +103,7 @@ def id_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_keys_topk(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` ids with the most valid messages and their share of all of them."""
     counts = _valid(spark, folder).groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
     counts = cut_lineage(counts)
     total = _scalar(counts.agg(F.sum("messages")))
@@ -120,6 +126,7 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, support: float = 0.01
 
 
 def approx_distinct_ids_per_day(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct ids per UTC arrival day (HyperLogLog)."""
     m = _valid(spark, folder)
     return m.groupBy(_day("arrival_ms").alias("day")).agg(
         F.approx_count_distinct("id", rsd).alias("approx_ids"))
@@ -128,6 +135,7 @@ def approx_distinct_ids_per_day(spark: SparkSession, folder: str, rsd: float = 0
 def approx_delay_quantiles(spark: SparkSession, folder: str,
                            qs: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),
                            accuracy: int = 10000) -> DataFrame:
+    """Approximate arrival-delay quantiles over all valid messages."""
     m = _with_delay(_valid(spark, folder))
     arr = m.agg(F.percentile_approx("delay_ms", list(qs), accuracy).alias("v"))
     return arr.select(F.posexplode("v").alias("i", "approx_delay_ms")).select(
@@ -174,12 +182,14 @@ def _panes(spark: SparkSession, folder: str, window_ms: int = 2000) -> DataFrame
 
 
 def burst_keys(spark: SparkSession, folder: str, min_messages: int = 4) -> DataFrame:
+    """Panes (id, 2 s window) holding at least ``min_messages`` valid records."""
     p = _panes(spark, folder)
     return (p.where(F.col("messages") >= min_messages)
             .select("id", "window_start_ms", "messages", "distinct_timestamps"))
 
 
 def winner_not_last_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Panes whose kept message is not the last to arrive."""
     p = _panes(spark, folder)
     differs = ((F.col("winner_partition") != F.col("last_partition"))
                | (F.col("winner_offset") != F.col("last_offset")))
@@ -189,6 +199,7 @@ def winner_not_last_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tied_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """Panes where several records share the greatest timestamp, with the tie's winner."""
     p = _panes(spark, folder)
     return p.where(F.col("tied") >= 2).select(
         "id", "window_start_ms", F.col("winner_timestamp").alias("timestamp"), "tied",
@@ -196,6 +207,7 @@ def tied_winners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def debounce_reduction(spark: SparkSession, folder: str, window_ms: int = 2000) -> DataFrame:
+    """Per UTC day: messages into the debounce, rows out, kept ratio and distinct ids."""
     m = dec.valid_messages(Tables(spark, folder).records(), dedupe=False, keep_topic=True)
     panes = lt.pane_summaries(m, window_ms)
     per_day = panes.groupBy(_day("window_start_ms").alias("day")).agg(
@@ -210,6 +222,7 @@ SWEEP_SIZES = [500, 1000, 2000, 5000, 10000, 60000, 3600000]
 
 def debounce_window_sweep(spark: SparkSession, folder: str,
                           sizes: list[int] | None = None) -> DataFrame:
+    """Rows the debounce keeps for several window sizes, from one pass over arrival ticks."""
     ticks = cut_lineage(win.arrival_ticks(_valid(spark, folder)))
     n = _scalar(ticks.agg(F.sum("messages")))
     rows = win.panes_per_window_size(ticks, sizes or SWEEP_SIZES)
@@ -251,18 +264,22 @@ def tune_window_size(spark: SparkSession, folder: str, target: float = 0.8,
 
 
 def window_counts_per_key(spark: SparkSession, folder: str, window_ms: int = 60000) -> DataFrame:
+    """Valid messages per id and one-minute tumbling arrival window."""
     return win.count_per_window(_valid(spark, folder), window_ms)
 
 
 def sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages per id in 10-minute arrival windows sliding every minute."""
     return win.sliding_counts(_valid(spark, folder), 600000, 60000)
 
 
 def sessionize_keys(spark: SparkSession, folder: str, gap_ms: int = 1800000) -> DataFrame:
+    """Per id, activity sessions separated by more than ``gap_ms`` without arrivals."""
     return win.sessions(_valid(spark, folder), gap_ms)
 
 
 def quiet_period_debounce(spark: SparkSession, folder: str, quiet_ms: int = 2000) -> DataFrame:
+    """Trailing debounce: the last message of each run of arrivals without a pause above ``quiet_ms``."""
     return win.quiet_period_runs(_valid(spark, folder), quiet_ms)
 
 
@@ -289,6 +306,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_size_stats(spark: SparkSession, folder: str, long_bytes: int = 1024) -> DataFrame:
+    """Per UTC arrival day: value sizes, long values and the longest valid ``data``."""
     recs = Tables(spark, folder).records().where(F.col("value").isNotNull())
     c = dec.classify_records(recs, dedupe=False, extra={"_bytes": F.octet_length("value")})
     per_record = c.select(*RECORD_KEY, utc_day("arrival_ms").alias("day"),
@@ -302,6 +320,7 @@ def payload_size_stats(spark: SparkSession, folder: str, long_bytes: int = 1024)
 
 
 def per_minute_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per arrival minute, split into valid and invalid, with their bytes."""
     recs = Tables(spark, folder).records()
     c = dec.classify_records(recs, dedupe=False,
                              extra={"_bytes": F.coalesce(F.octet_length("value"), F.lit(0))})

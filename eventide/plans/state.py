@@ -89,6 +89,7 @@ def upsert_latest_state(spark: SparkSession, folder: str, state_path: str | None
 
 
 def lt_schema() -> str:
+    """Schema of the latest-state table."""
     return ("id string, timestamp bigint, data string, processingTimestamp bigint, "
             "enrichmentData string, partition int, offset bigint, arrival_ms bigint")
 

@@ -22,6 +22,7 @@ def seeded_draw(n: Column, seed: int, label: str, modulus: int) -> Column:
 def generate_events(spark: SparkSession, rows: int, seed: int = 42, ids: int = 100000,
                     payloads: int = 1000, start_ms: int = 1772409600000, interval_ms: int = 1000,
                     partitions: int = 1, topic: str = "acct.activity.raw") -> DataFrame:
+    """``rows`` synthetic records in the broker layout, generated in parallel from ``spark.range``."""
     n = F.col("id")
     ts = F.lit(start_ms) + n * F.lit(interval_ms)
     value = F.to_json(F.struct(

@@ -60,12 +60,15 @@ def read_messages(records: DataFrame) -> DataFrame:
 
 
 def read_lookup_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup table, schema enforced on read."""
     return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
 
 
 def read_lookup_replies(spark: SparkSession, path: str) -> DataFrame:
+    """Recorded replies of the lookup service, schema enforced on read."""
     return spark.read.schema(REPLY_SCHEMA).parquet(path)
 
 
 def read_offset_commits(spark: SparkSession, path: str) -> DataFrame:
+    """Consumer-group offset commits, schema enforced on read."""
     return spark.read.schema(COMMIT_SCHEMA).parquet(path)

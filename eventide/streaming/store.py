@@ -25,5 +25,6 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster file system."""
     _, p, fs = _fs(spark, path)
     return bool(fs.exists(p))
