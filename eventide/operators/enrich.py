@@ -67,7 +67,7 @@ def enrich_from_table(messages: DataFrame, lookup: DataFrame, key: str = "id",
 # Remote lookups
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class Reply:
     """One attempt's answer. ``status`` is None when no response came."""
 
@@ -76,7 +76,7 @@ class Reply:
     latency_ms: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class Request:
     url: str
     id: str
@@ -192,7 +192,7 @@ class LookupTimeout(RuntimeError):
     """A row's lookup missed its deadline and the policy is to fail the job."""
 
 
-@dataclass
+@dataclass(slots=True)
 class LookupResult:
     body: str | None
     attempts: int
