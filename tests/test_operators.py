@@ -311,3 +311,25 @@ def test_uncounted_debounce_combines_before_the_shuffle(spark, small):
     plan = _plan(lt.debounce(m, 2000, count_messages=False))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_max_by" in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_command_line_job_honours_environment_over_file(small, tmp_path):
+    import os
+    import subprocess
+
+    import pyarrow.parquet as pq
+    props = tmp_path / "job.properties"
+    props.write_text(
+        f"source.path={small}/topic_records.parquet\n"
+        f"sink.path={tmp_path}/out\nquarantine.path={tmp_path}/quarantine\n"
+        f"enrichment.mode=table\nenrichment.lookup.path={small}/lookup_entries.parquet\n"
+        "debouncing.window.size.seconds=2\n")
+    env = {**os.environ, "debouncing.window.size.seconds": "60",
+           "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+    subprocess.run(["python", "-m", "eventide.plans.job", "--settings", str(props),
+                    "--result", str(tmp_path / "rows"), "--master", "local[2]"],
+                   check=True, env=env, capture_output=True, timeout=600)
+    starts = pq.read_table(str(tmp_path / "rows")).column("window_start_ms").to_pylist()
+    assert starts and all(s % 60000 == 0 for s in starts)
+    assert pq.read_table(str(tmp_path / "out")).num_rows == len(starts)
+    assert pq.read_table(str(tmp_path / "quarantine")).num_rows > 0
