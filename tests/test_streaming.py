@@ -88,3 +88,14 @@ def test_watermark_and_wall_clock_streams_run(spark, small):
     wall = jobs.debounce_stream_wall_clock(spark, small)
     ids = {r.id for r in wall.select("id").distinct().collect()}
     assert ids == {r.id for r in batch.select("id").distinct().collect()}
+
+
+def test_debounce_stream_quarantines_invalid_records(spark, small):
+    work = scratch_path(spark, "quarantine")
+    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 3)
+    job = DebounceStream(spark, landed_glob(f"{work}/source"), f"{work}/job")
+    job.run_available()
+    got = job.quarantined().where(F.col("reason") != "late").select(
+        "partition", "offset", "arrival_ms", "raw", "reason")
+    assert spark_rows(got) == spark_rows(topic_jobs.decode_error_report(spark, small))
+    assert job.quarantined().where(F.col("reason") == "late").count() == 0
