@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from bisect import insort
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +32,7 @@ from eventide.session import table_path
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
-GROUP_TOKENS = 1 << 20
+GROUP_TOKENS = 1 << 19
 GROUP_PIECES = 1 << 14
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,7 +51,7 @@ def difference(sizes: list[int], bins: int) -> list[list[int]]:
     """Karmarkar-Karp: split items into ``bins`` near-equal bins; returns the item numbers of each.
 
     A partition keeps only its loaded bins, lightest first; the others are
-    empty, so merging costs no more than the smaller partition's bins.
+    empty, so merging touches only as many bins as the smaller partition has.
     """
     # heap entries: (-imbalance, tie break, loaded bins as (load, items))
     heap = [(-size, i, [(size, [i])]) for i, size in enumerate(sizes)]
@@ -58,19 +59,21 @@ def difference(sizes: list[int], bins: int) -> list[list[int]]:
     while len(heap) > 1:
         _, tie, a = heapq.heappop(heap)
         _, _, b = heapq.heappop(heap)
-        if len(a) + len(b) <= bins:
-            merged = a + b
+        if len(a) < len(b):
+            a, b = b, a
+        # b's heaviest bins go to a's empty bins, the others onto a's lightest
+        free = bins - len(a)
+        b.reverse()
+        changed = b[:free] + [(x[0] + y[0], x[1] + y[1]) for x, y in zip(a, b[free:], strict=False)]
+        del a[:max(0, len(b) - free)]
+        if len(changed) * 8 < len(a):
+            for x in changed:
+                insort(a, x)
         else:
-            if len(a) < len(b):
-                a, b = b, a
-            # b's heaviest bins meet a's lightest; with room left, a's empty bins come first
-            free = bins - len(a)
-            b = sorted(b, key=lambda x: -x[0])
-            merged = a[len(b) - free:] + b[:free] + [
-                (x[0] + y[0], x[1] + y[1]) for x, y in zip(a, b[free:], strict=False)]
-        merged.sort(key=lambda x: x[0])
-        low = merged[0][0] if len(merged) == bins else 0
-        heapq.heappush(heap, (low - merged[-1][0], tie, merged))
+            a += changed
+            a.sort()
+        low = a[0][0] if len(a) == bins else 0
+        heapq.heappush(heap, (low - a[-1][0], tie, a))
     return [items for _, items in heap[0][2]] if heap else []
 
 
