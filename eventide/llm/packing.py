@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import words as W
+from eventide.llm.stages import prepare
 from eventide.session import table_path
 
 CAPACITY = 2048
@@ -102,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     ``padded`` is the length the sequence is stored at: its own length when
     that is a power of two, else the capacity.
     """
-    W.limit_batches(docs.sparkSession, 500)
+    prepare(docs.sparkSession, 500)
     source = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "padded"]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from eventide.llm import words as W
+from eventide.llm.stages import prepare
 from eventide.session import table_path
 
 # Largest share of a text's word characters inside n-grams that occur twice or
@@ -110,7 +111,7 @@ def repetition_rules(docs: DataFrame, text: str = "text", carry: list[str] | Non
     """
     names = [m[0] for m in METRICS]
     carry = [c for c in (docs.columns if carry is None else carry) if c not in names]
-    W.limit_batches(docs.sparkSession)
+    prepare(docs.sparkSession)
     source = docs.select(*carry, docs[text].alias("__text"))
 
     def run(batches):

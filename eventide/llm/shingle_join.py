@@ -31,11 +31,16 @@ from pyspark.sql import functions as F
 
 from eventide.llm import words as W
 from eventide.llm.components import connected_components
-from eventide.session import cut_lineage, table_path
+from eventide.llm.stages import prepare, stored
+from eventide.operators.broadcast import broadcast_if_small
+from eventide.session import table_path
 
 WIDTH, PERCENT = 3, 90
-BLOCK = 256
-PIVOTS = 32
+# A block holds sets of about this many shingles in all; a set counts as LEAST at least.
+BLOCK = 1 << 19
+LEAST = 128
+PIVOT_SHARE = 8
+BROADCAST_BYTES = 32 << 20
 ORDERS = 8
 LAST = (1 << 63) - 1
 SALT = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -189,39 +194,42 @@ def compare_block(width: int, percent: int):
 def linked_sets(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """(a, b): links that connect all sets of a component."""
     sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("doc"), F.first("slices").alias("slices"))
-    chained = cut_lineage(sets.select(F.explode("slices").alias("slice"), "set_id")
+        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("doc"), F.first("n_shingles").alias("n_shingles"),
+        F.first("slices").alias("slices"))
+    chained = stored(sets.select(F.explode("slices").alias("slice"), "set_id")
                           .repartitionByRange("slice", "set_id").sortWithinPartitions("slice", "set_id")
                           .mapInArrow(_chain, "slice long, a long, b long").distinct())
     ends = chained.where("slice is not null")
     across = ends.join(ends.groupBy("slice").agg(F.min("a").alias("least")), "slice").select("a", "least")
     families = connected_components(chained.where("slice is null").select("a", "b").union(across))
-    sized = families.join(families.groupBy("component").agg(F.count("*").alias("size")), "component")
-    members = cut_lineage(sized.join(described.where("set_id is not null").groupBy(
-        F.col("set_id").alias("node")).agg(F.min(F.coalesce("doc_id", F.lit(LAST))).alias("doc")), "node"))
+    known = described.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(
+        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("doc"),
+        F.greatest(F.first("n_shingles"), F.lit(LEAST)).alias("weight"))
+    members = stored(families.join(known, "node"))
+    members = stored(members.join(members.groupBy("component").agg(F.sum("weight").alias("size")), "component"))
     texts = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text")
 
     def compared(blocks: DataFrame) -> DataFrame:
         """``blocks`` has node, doc and the columns that name a block."""
         keys = [c for c in blocks.columns if c not in ("node", "doc")]
-        return (blocks.join(texts, "doc").select(*keys, F.col("node").alias("set_id"), "text")
+        return (texts.join(broadcast_if_small(blocks, BROADCAST_BYTES), "doc").select(*keys, F.col("node").alias("set_id"), "text")
                 .groupBy(*keys).applyInArrow(compare_block(width, percent), "a long, b long"))
 
     # a large family is dealt to blocks; its pivots are in all of them
-    blocks = F.ceil(F.col("size") / (BLOCK - PIVOTS)).cast("int")
-    pivot = F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.floor(F.col("size") / PIVOTS))) == 0
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    pivot = F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.floor(F.col("size") * PIVOT_SHARE / BLOCK))) == 0
     own = F.pmod(F.hash("node"), blocks)
     dealt = members.select("node", "doc", "component", F.explode(F.when(
         (F.col("size") > BLOCK) & pivot, F.sequence(F.lit(0), blocks - 1)).when(
         F.col("size") > BLOCK, F.array(own)).otherwise(F.array(F.lit(0)))).alias("block"))
-    links = cut_lineage(compared(dealt))
+    links = stored(compared(dealt))
 
     large = members.where(F.col("size") > BLOCK)
     if large.isEmpty():
         return links
     joined = connected_components(links).withColumnRenamed("component", "part")
-    placed = cut_lineage(large.join(joined, "node", "left").withColumn("part", F.coalesce("part", "node")))
-    parts = placed.groupBy("component", "part").agg(F.count("*").alias("n"))
+    placed = stored(large.join(joined, "node", "left").withColumn("part", F.coalesce("part", "node")))
+    parts = placed.groupBy("component", "part").agg(F.sum("weight").alias("n"))
     main = parts.groupBy("component").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
                                           (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
     placed = placed.join(main, "component")
@@ -238,9 +246,9 @@ def linked_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
 def shingle_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                        doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row; the component's id is its least doc_id."""
-    W.limit_batches(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = cut_lineage(docs.mapInArrow(
+    described = stored(docs.mapInArrow(
         _describe(width, percent), "doc_id long, n_shingles long, set_id long, slices array<long>"))
     groups = connected_components(linked_sets(docs, described, width, percent))
     found = described.select("doc_id", "n_shingles", "set_id").join(

@@ -24,11 +24,6 @@ BLOCK_WORDS = 100_000
 BATCH_BYTES = 4 << 20
 
 
-def limit_batches(spark, rows: int = 1000) -> None:
-    """Hand Python workers at most ``rows`` documents at once, which bounds their memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-
-
 def slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows holding about ``limit`` bytes of text each."""
     _, offsets = text_bytes(batch.column(column))
