@@ -7,6 +7,7 @@ and pairs alike without talking to each other.  Whether a symbol forms depends
 only on the words around it; wherever a long passage repeats, its interior is
 rewritten to the same symbols.
 
+0. Texts that equal an earlier document's as a whole are set aside.
 1. Every window of ``length`` words picks one symbol that its own words fully
    determine; equal windows pick the same.  (A window inside a long run may
    have none and stands for itself.)  Symbols go by the words they depend on.
@@ -29,11 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import words as W
-from eventide.session import cut_lineage, table_path
+from eventide.llm.stages import passing, prepare, stored
+from eventide.operators.broadcast import broadcast_if_small
+from eventide.session import table_path
 
 LENGTH = 13
 LEVELS = 2
 LAST = (1 << 63) - 1
+BROADCAST_BYTES = 128 << 20
 RUN, PAIR = np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xAEF17502108EF2D9)
 
 
@@ -147,10 +151,18 @@ def shared_symbols(texts: DataFrame, length: int) -> DataFrame:
         if len(held_symbol):
             yield _pairs(held_symbol.view(np.uint64), held_doc, "symbol")
 
-    picked = cut_lineage(texts.mapInArrow(pick, "symbol long, doc long"))
-    return (picked.repartitionByRange("symbol", "doc").sortWithinPartitions("symbol", "doc")
-            .mapInArrow(compare, "symbol long, doc long")
-            .groupBy("doc").agg(F.collect_set("symbol").alias("symbols")))
+    with passing(texts.mapInArrow(pick, "symbol long, doc long"), "symbols") as picked:
+        return stored(picked.repartitionByRange("symbol", "doc").sortWithinPartitions("symbol", "doc")
+                      .mapInArrow(compare, "symbol long, doc long")
+                      .groupBy("doc").agg(F.collect_set("symbol").alias("symbols")), "shared-symbols")
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """(doc, digest) of the texts that an earlier document holds as a whole."""
+    digests = texts.where("text is not null").select("doc", F.md5("text").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    return digests.join(first.where("first < last"), "digest").where("first < doc").select(
+        "doc", "digest", F.lit(True).alias("copy")).distinct()
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
@@ -159,7 +171,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
 
     ``kept`` holds the remaining words, joined by single spaces.
     """
-    W.limit_batches(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select(F.coalesce(doc_id, F.lit(LAST)).cast("long").alias("doc"), F.col(text).alias("text"))
 
     def hashed(batches):
@@ -175,7 +187,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
             for part in W.slices(batch, "text"):
                 data, offsets, starts, ends, h, owner = _read(part.column("text"))
                 at = np.flatnonzero(W.within(owner, length))
-                at = at[_listed(W.windows(h, length)[at], owner[at], part.column("windows"))]
+                copy = part.column("digest").is_valid().to_numpy(zero_copy_only=False)
+                at = at[copy[owner[at]] | _listed(W.windows(h, length)[at], owner[at], part.column("windows"))]
                 change = np.zeros(len(h) + 1, np.int64)
                 change[at] += 1
                 change[at + length] -= 1
@@ -196,12 +209,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
                     [part.column("doc"), pa.array(n), pa.array(n - np.bincount(own, minlength=part.num_rows)),
                      texts.cast(pa.string())], ["doc", "n_words", "n_removed", "kept"])
 
-    found = cut_lineage(texts.join(shared_symbols(texts, length), "doc").select("doc", "text", "symbols")
-                        .mapInArrow(hashed, "window long, doc long"))
+    copies = broadcast_if_small(stored(later_copies(texts), "copies"), BROADCAST_BYTES)
+    digested = texts.withColumn("digest", F.md5("text"))
+    single = digested.join(copies, ["doc", "digest"], "left_anti").select("doc", "text")
+    found = stored(single.join(shared_symbols(single, length), "doc").select("doc", "text", "symbols")
+                   .mapInArrow(hashed, "window long, doc long"), "windows")
     first = found.groupBy("window").agg(F.min("doc").alias("first"))
-    repeated = (found.join(first, "window").where("first < doc")
-                .groupBy("doc").agg(F.collect_set("window").alias("windows")))
-    return (texts.join(repeated, "doc", "left").select("doc", "text", "windows")
+    repeated = stored(found.join(first, "window").where("first < doc")
+                      .groupBy("doc").agg(F.collect_set("window").alias("windows")), "repeated")
+    marked = digested.join(copies, ["doc", "digest"], "left")
+    return (marked.join(repeated, "doc", "left")
+            .select("doc", "text", F.when(F.col("copy"), F.col("digest")).alias("digest"), "windows")
             .mapInArrow(cut, "doc long, n_words long, n_removed long, kept string")
             .select(F.nullif("doc", F.lit(LAST)).alias("doc_id"), "n_words", "n_removed", "kept"))
 
