@@ -24,6 +24,8 @@ not read.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +33,13 @@ from pyspark.sql import functions as F
 
 from eventide.llm import words as W
 from eventide.llm.components import connected_components
-from eventide.llm.stages import prepare, stored
+from eventide.llm.stages import passing, prepare, stored
 from eventide.operators.broadcast import broadcast_if_small
 from eventide.session import table_path
 
 WIDTH, PERCENT = 3, 90
 # A block holds sets of about this many shingles in all; a set counts as LEAST at least.
-BLOCK = 1 << 19
+BLOCK = 1 << 21
 LEAST = 128
 PIVOT_SHARE = 8
 BROADCAST_BYTES = 32 << 20
@@ -67,47 +69,51 @@ def set_id(s: np.ndarray) -> int:
     return int(W.mix(np.array([W.mix(s ^ SALT).sum() + np.uint64(len(s))], np.uint64)).view(np.int64)[0])
 
 
-def band_slices(size: int, percent: int) -> list[tuple[int, int]]:
-    """The two tiles of a set of this size, each with its number of slices."""
-    low, tile = 1, 0
-    out = []
-    while low <= size or len(out) < 2:
+def band_slices(size: int, percent: int) -> tuple[int, list[tuple[int, int, int]]]:
+    """The band of a set of this size, and its two tiles: (number, slices, slices that may be thin)."""
+    low, band, out = 1, 0, []
+    below = 1
+    while len(out) < 2:
         high = low * 100 // percent
         if high >= size:
-            # sets of a tile lie in its band or the one below
-            out.append((tile, 2 * high * (100 - percent) // (100 + percent) + 1))
-        if len(out) == 2:
-            return out
-        low, tile = high + 1, tile + 1
-    return out
+            # sets of a tile lie in its band or the one below, and differ in so many shingles at most
+            slices = 2 * high * (100 - percent) // (100 + percent) + 1
+            mean = below / slices
+            thin = slices * math.exp(-mean) * (1 + (mean if _least(percent) == 2 else 0))
+            spare = 0 if slices == 1 else math.ceil(thin + 2 * math.sqrt(thin))
+            out.append((band, slices + spare, spare))
+        below, low, band = low, high + 1, band + 1
+    return out[0][0], out
+
+
+def _least(percent: int) -> int:
+    """Shingles that a slice must hold to say something; looser thresholds have smaller slices."""
+    return 2 if percent >= 90 else 1
 
 
-def slice_hashes(s: np.ndarray, bands: list[tuple[int, int]]) -> np.ndarray:
-    """One hash per slice of the set in each of its tiles.
+def slice_hashes(s: np.ndarray, tile: tuple[int, int, int], percent: int) -> np.ndarray:
+    """One hash per slice of the set in one of its tiles.
 
-    A slice with next to nothing in it says little and would gather unrelated
-    sets.  It is left out, and the set is cut once more in another order; two
-    sets that only agree there both do so, and agree in a slice there too.
+    A thin slice would gather unrelated sets and is left out.  Linked sets
+    agree in one slice more than may be thin.  A set with more thin slices is
+    cut again in another order; two such sets both are, and meet there.
     """
+    number, slices, spare = tile
+    if slices == 1:
+        return np.zeros(0, np.uint64)  # only equal sets can link, and they are one node already
     out = []
-    for tile, slices in bands:
-        if slices == 1:
-            continue  # only equal sets can link, and they are one node already
-        least = 2 if slices < 100 else 1
-        for order in range(ORDERS):
-            values = s if order == 0 else np.sort(W.mix(s + np.uint64(order) * SALT))
-            part = ((values >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
-            sums, count = np.zeros(slices, np.uint64), np.bincount(part.astype(np.int64), minlength=slices)
-            full = count > 0
-            sums[full] = np.add.reduceat(W.mix(values ^ SALT), (np.cumsum(count) - count)[full])
-            place = np.uint64((tile * ORDERS + order) << 32) + np.arange(slices, dtype=np.uint64)
-            good = count >= least
-            if order == ORDERS - 1:
-                good[:] = True
-            out.append(W.mix(sums + W.mix(place ^ SALT))[good])
-            if good.all() and order < ORDERS - 1:
-                break
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    for order in range(ORDERS):
+        values = s if order == 0 else np.sort(W.mix(s + np.uint64(order) * SALT))
+        part = ((values >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+        sums, count = np.zeros(slices, np.uint64), np.bincount(part.astype(np.int64), minlength=slices)
+        full = count > 0
+        sums[full] = np.add.reduceat(W.mix(values ^ SALT), (np.cumsum(count) - count)[full])
+        place = np.uint64((number * ORDERS + order) << 32) + np.arange(slices, dtype=np.uint64)
+        good = (count >= _least(percent)) | (order == ORDERS - 1)
+        out.append(W.mix(sums + W.mix(place ^ SALT))[good])
+        if slices - int(good.sum()) <= spare:
+            break
+    return np.concatenate(out)
 
 
 def _describe(width: int, percent: int):
@@ -117,17 +123,19 @@ def _describe(width: int, percent: int):
         for batch in batches:
             for part in W.slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), width)
-                hashes = []
-                for s in sets:
-                    if len(s) not in bands:
-                        bands[len(s)] = band_slices(len(s), percent) if len(s) else []
-                    hashes.append(slice_hashes(s, bands[len(s)]))
-                ends = np.cumsum([0] + [len(x) for x in hashes]).astype(np.int32)
+                for n in {len(s) for s in sets} - bands.keys():
+                    bands[n] = band_slices(max(n, 1), percent)
+                columns = []
+                for side in (0, 1):
+                    hashes = [slice_hashes(s, bands[len(s)][1][side], percent) if len(s) else s for s in sets]
+                    ends = np.cumsum([0] + [len(x) for x in hashes]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(
+                        pa.array(ends), pa.array(np.concatenate(hashes).view(np.int64))))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes).view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_id", "slices"])
+                    pa.array([bands[len(s)][0] for s in sets], pa.int32()), *columns],
+                    ["doc_id", "n_shingles", "set_id", "band", "slices", "next_slices"])
     return run
 
 
@@ -191,35 +199,47 @@ def compare_block(width: int, percent: int):
     return run
 
 
-def linked_sets(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
+def _node(step: int):
+    """A set is one node in each of its tiles, so that families keep to a range of sizes."""
+    return F.xxhash64("set_id", F.col("band") + step)
+
+
+def shared_slices(cut: DataFrame) -> DataFrame:
+    """Chains of nodes with an equal slice; many copies of one set are dealt to several tasks."""
+    tiles = cut.where("set_id is not null").select(
+        F.hash("doc_id").alias("spread"), F.explode(F.array(
+            F.struct(_node(0).alias("node"), "slices"),
+            F.struct(_node(1).alias("node"), F.col("next_slices").alias("slices")))).alias("x"))
+    return (tiles.select(F.explode("x.slices").alias("slice"), F.col("x.node").alias("set_id"), "spread")
+            .repartitionByRange("slice", "set_id", "spread").select("slice", "set_id")
+            .sortWithinPartitions("slice", "set_id")
+            .mapInArrow(_chain, "slice long, a long, b long").distinct())
+
+
+def linked_sets(docs: DataFrame, described: DataFrame, chained: DataFrame, width: int, percent: int) -> DataFrame:
     """(a, b): links that connect all sets of a component."""
-    sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("doc"), F.first("n_shingles").alias("n_shingles"),
-        F.first("slices").alias("slices"))
-    chained = stored(sets.select(F.explode("slices").alias("slice"), "set_id")
-                          .repartitionByRange("slice", "set_id").sortWithinPartitions("slice", "set_id")
-                          .mapInArrow(_chain, "slice long, a long, b long").distinct())
     ends = chained.where("slice is not null")
     across = ends.join(ends.groupBy("slice").agg(F.min("a").alias("least")), "slice").select("a", "least")
     families = connected_components(chained.where("slice is null").select("a", "b").union(across))
-    known = described.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(
+    known = described.where("set_id is not null").groupBy("set_id", "band").agg(
         F.min(F.coalesce("doc_id", F.lit(LAST))).alias("doc"),
-        F.greatest(F.first("n_shingles"), F.lit(LEAST)).alias("weight"))
+        F.greatest(F.first("n_shingles"), F.lit(LEAST)).alias("weight")).select(
+        F.explode(F.array(_node(0), _node(1))).alias("node"), "set_id", "doc", "weight")
     members = stored(families.join(known, "node"))
     members = stored(members.join(members.groupBy("component").agg(F.sum("weight").alias("size")), "component"))
     texts = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text")
 
     def compared(blocks: DataFrame) -> DataFrame:
-        """``blocks`` has node, doc and the columns that name a block."""
-        keys = [c for c in blocks.columns if c not in ("node", "doc")]
-        return (texts.join(broadcast_if_small(blocks, BROADCAST_BYTES), "doc").select(*keys, F.col("node").alias("set_id"), "text")
+        """``blocks`` has set_id, doc and the columns that name a block."""
+        keys = [c for c in blocks.columns if c not in ("set_id", "doc")]
+        return (texts.join(broadcast_if_small(blocks, BROADCAST_BYTES), "doc").select(*keys, "set_id", "text")
                 .groupBy(*keys).applyInArrow(compare_block(width, percent), "a long, b long"))
 
     # a large family is dealt to blocks; its pivots are in all of them
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     pivot = F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.floor(F.col("size") * PIVOT_SHARE / BLOCK))) == 0
     own = F.pmod(F.hash("node"), blocks)
-    dealt = members.select("node", "doc", "component", F.explode(F.when(
+    dealt = members.select("set_id", "doc", "component", F.explode(F.when(
         (F.col("size") > BLOCK) & pivot, F.sequence(F.lit(0), blocks - 1)).when(
         F.col("size") > BLOCK, F.array(own)).otherwise(F.array(F.lit(0)))).alias("block"))
     links = stored(compared(dealt))
@@ -227,8 +247,8 @@ def linked_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
     large = members.where(F.col("size") > BLOCK)
     if large.isEmpty():
         return links
-    joined = connected_components(links).withColumnRenamed("component", "part")
-    placed = stored(large.join(joined, "node", "left").withColumn("part", F.coalesce("part", "node")))
+    joined = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("part"))
+    placed = stored(large.join(joined, "set_id", "left").withColumn("part", F.coalesce("part", "set_id")))
     parts = placed.groupBy("component", "part").agg(F.sum("weight").alias("n"))
     main = parts.groupBy("component").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
                                           (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
@@ -236,9 +256,9 @@ def linked_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
     half = BLOCK // 2
     outer, inner = F.ceil(F.col("outside") / half).cast("int"), F.ceil(F.col("size") / half).cast("int")
     row, column = F.pmod(F.xxhash64("node"), outer), F.pmod(F.hash("node"), inner)
-    rest = placed.select("node", "doc", "component", F.explode(F.sequence(F.lit(0), outer - 1)).alias("row"),
+    rest = placed.select("set_id", "doc", "component", F.explode(F.sequence(F.lit(0), outer - 1)).alias("row"),
                          column.alias("column")).union(
-        placed.where("part != main").select("node", "doc", "component", row.cast("int").alias("row"), F.explode(
+        placed.where("part != main").select("set_id", "doc", "component", row.cast("int").alias("row"), F.explode(
             F.sequence(F.lit(0), inner - 1)).alias("column")))
     return links.union(compared(rest.distinct()))
 
@@ -248,9 +268,12 @@ def shingle_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     """(doc_id, n_shingles, component_id) for every row; the component's id is its least doc_id."""
     prepare(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = stored(docs.mapInArrow(
-        _describe(width, percent), "doc_id long, n_shingles long, set_id long, slices array<long>"))
-    groups = connected_components(linked_sets(docs, described, width, percent))
+    with passing(docs.mapInArrow(
+            _describe(width, percent), "doc_id long, n_shingles long, set_id long, band int, "
+            "slices array<long>, next_slices array<long>"), "slices") as cut:
+        described = stored(cut.drop("slices", "next_slices"), "sets")
+        chained = stored(shared_slices(cut), "chains")
+    groups = connected_components(linked_sets(docs, described, chained, width, percent))
     found = described.select("doc_id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
