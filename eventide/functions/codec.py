@@ -71,18 +71,23 @@ def _type_of(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
+def _one_value(text: Column) -> Column:
+    """True when the text is exactly one element of a JSON array, with or without a second after it."""
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+    return (length("]") == 1) & (length(",0]") == 2)
+
+
 def _one_object_root(text: Column) -> Column:
     """True when the text ends with the object the parser read, with nothing after it.
 
     The text must end (before JSON white space) with ``}``.  If that is its
-    only ``}``, nothing can follow the object; otherwise appending ",0"
-    inside brackets must give a two-element array.
+    only ``}``, nothing can follow the object; otherwise the text inside
+    brackets must be an array of one element, and of two with ",0" after it.
     """
     end = F.length(F.rtrim(text, F.lit(" \t\n\r")))
     ends_with_brace = F.substring(text, end, 1) == F.lit("}")
     only_brace = F.instr(text, "}") == end
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return ends_with_brace & (only_brace | two)
+    return ends_with_brace & (only_brace | _one_value(text))
 
 
 def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
@@ -161,7 +166,7 @@ def is_json_columns(value: Column) -> dict[str, Column]:
     """
     text = value_text(value)
     v = F.try_parse_json(text)
-    single_root = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    single_root = _one_value(text)
     keys = F.json_object_keys(text)
     repeats_only = (v.isNull() & keys.isNotNull() & single_root
                     & text.rlike(r"\}[ \t\n\r]*$")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.codec import decode_value
-from eventide.schema import DECODED_FIELDS
+from eventide.schema import DECODED_FIELDS, RECORD_KEY
 from eventide.sources.records import arrival_ms
 
 
@@ -38,15 +40,20 @@ def _once(df: DataFrame, dedupe: bool) -> DataFrame:
     return df.distinct() if dedupe else df
 
 
-def valid_messages(records: DataFrame, dedupe: bool = True, keep_topic: bool = False) -> DataFrame:
+def valid_messages(records: DataFrame, dedupe: bool = True, keep_topic: bool = False,
+                   fields: Sequence[str] = DECODED_FIELDS) -> DataFrame:
     """Valid records as typed messages: the five fields, partition, offset, arrival_ms.
 
+    ``fields`` names the columns that the caller needs, so that dropping
+    copies does not shuffle the others; partition and offset always stay.
+
     With ``dedupe=False`` identical record copies stay in; callers whose
     result ignores copies (arg-max, distinct counts) or that drop them inside
     their own shuffle use it with ``keep_topic=True`` to save an exchange.
     """
     c = classify_records(records, dedupe=False).where(F.col("reason").isNull())
-    out = _once(c.select(*DECODED_FIELDS, "topic"), dedupe)
+    needed = [f for f in DECODED_FIELDS if f in fields or f in RECORD_KEY]
+    out = _once(c.select(*needed, "topic"), dedupe)
     return out if keep_topic else out.drop("topic")
 
 

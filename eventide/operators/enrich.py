@@ -213,7 +213,8 @@ def lookup_with_retries(request_for: Callable[[int], Request], fetch: Callable[.
     for attempt in range(1, policy.max_retries + 2):
         pause = policy.sleep_before(attempt)
         if clock.real and deadline_ms is not None and clock.elapsed_ms() + pause > deadline_ms:
-            break
+            # the next attempt would start after the deadline: the row is late, as in a replay
+            return LookupResult(None, attempts, False, clock.elapsed_ms(), True)
         if pause:
             clock.sleep_ms(pause)
         left = None if deadline_ms is None else max(deadline_ms - clock.elapsed_ms(), 0)

@@ -58,7 +58,8 @@ def count_at_or_above(points: DataFrame, markers: DataFrame, keys: Sequence[str]
     k = list(keys)
     pc = points.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk_size)))
     per_chunk = pc.groupBy(*k, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    m = markers.withColumn("_mid", F.monotonically_increasing_id()) \
+    # equal markers have equal counts, so a marker is known by its content
+    m = markers.withColumn("_mid", F.xxhash64(*markers.columns)) \
         .withColumn("_chunk", F.floor(F.col(at) / F.lit(chunk_size)))
     u = (per_chunk.select(*k, "_chunk", F.lit(1).alias("_kind"), "_n",
                           F.lit(None).cast("bigint").alias("_mid"))
@@ -69,8 +70,8 @@ def count_at_or_above(points: DataFrame, markers: DataFrame, keys: Sequence[str]
     u = (u.withColumn("_before", F.sum("_n").over(w))
          .withColumn("_total", F.sum("_n").over(Window.partitionBy(*k))))
     later = u.where(F.col("_kind") == 0).select("_mid", (F.col("_total") - F.col("_before"))
-                                                  .alias("_after_chunks_start"))
-    own = (broadcast_if_small(m.select(*k, "_chunk", "_mid", at))
+                                                  .alias("_after_chunks_start")).distinct()
+    own = (broadcast_if_small(m.select(*k, "_chunk", "_mid", at).distinct())
            .join(pc.select(*k, "_chunk", pos), k + ["_chunk"])
            .where(F.col(pos) < F.col(at))
            .groupBy("_mid").agg(F.count(F.lit(1)).alias("_below")))

@@ -100,7 +100,7 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Ids without a usable lookup entry, their volume, and whether a variant id exists."""
     t = Tables(spark, folder)
-    counts = dec.valid_messages(t.records()).groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
+    counts = dec.valid_messages(t.records(), fields=["id"]).groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
     lookup = t.lookup()
     usable = lookup.where(F.col("enrichmentData").isNotNull()).select(F.col("id").alias("_u"))
     misses = counts.join(usable, counts["id"] == usable["_u"], "left_anti")

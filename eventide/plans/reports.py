@@ -20,12 +20,12 @@ from eventide.operators import latest as lt
 from eventide.operators import windows as win
 from eventide.plans.enrichment import debounce_enrich_job
 from eventide.plans.tables import Tables
-from eventide.schema import RECORD_KEY
+from eventide.schema import DECODED_FIELDS, RECORD_KEY, TIMING_FIELDS
 from eventide.session import cut_lineage
 
 
-def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    return dec.valid_messages(Tables(spark, folder).records())
+def _valid(spark: SparkSession, folder: str, fields: list[str] = TIMING_FIELDS) -> DataFrame:
+    return dec.valid_messages(Tables(spark, folder).records(), fields=fields)
 
 
 def _with_delay(m: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def sample_by_key(spark: SparkSession, folder: str, fraction: float = 0.1,
     seed: stable across runs and partitionings, and a hot id is kept or
     dropped whole.
     """
-    m = _valid(spark, folder)
+    m = _valid(spark, folder, DECODED_FIELDS)
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(SAMPLE_BUCKETS))
     per_bucket = cut_lineage(m.select(bucket.alias("_b"), "id").distinct()
                              .groupBy("_b").agg(F.count(F.lit(1)).alias("_n")))
@@ -280,7 +280,7 @@ def sessionize_keys(spark: SparkSession, folder: str, gap_ms: int = 1800000) ->
 
 def quiet_period_debounce(spark: SparkSession, folder: str, quiet_ms: int = 2000) -> DataFrame:
     """Trailing debounce: the last message of each run of arrivals without a pause above ``quiet_ms``."""
-    return win.quiet_period_runs(_valid(spark, folder), quiet_ms)
+    return win.quiet_period_runs(_valid(spark, folder, DECODED_FIELDS), quiet_ms)
 
 
 # ---------------------------------------------------------------- records
@@ -357,6 +357,9 @@ def arrival_rate_forecast(spark: SparkSession, folder: str, history_days: int =
         F.max("n").alias("peak_records"),
         F.count(F.lit(1)).alias("days_seen"),
         F.sum(F.col("n") * F.col("n")).alias("_sq"))
+    # a minute without any records in the history is expected to have none
+    stats = (spark.range(1440).select(F.col("id").cast("int").alias("minute_of_day"))
+             .join(stats, "minute_of_day", "left").na.fill(0))
     mean = F.col("forecast_records")
     var = F.greatest(F.col("_sq") / F.lit(history_days) - mean * mean, F.lit(0.0))
     minute_ts = F.timestamp_millis(F.lit((last_day + 1) * 86400000) + F.col("minute_of_day") * 60000)

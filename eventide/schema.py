@@ -34,6 +34,8 @@ MESSAGE_FIELDS = [f.name for f in MESSAGE_SCHEMA.fields]
 # Decoded messages keep where they came from and when they arrived.
 POSITION_FIELDS = ["partition", "offset", "arrival_ms"]
 DECODED_FIELDS = MESSAGE_FIELDS + POSITION_FIELDS
+# What reports on volume and time need of a message.
+TIMING_FIELDS = ["id", "timestamp", *POSITION_FIELDS]
 
 # Winner order inside a key or pane: greatest payload timestamp, then the
 # earliest arrival, then the smaller partition, then the smaller offset.

@@ -16,13 +16,14 @@ def source_options(bootstrap_servers: str, topic: str, group_id: str | None = No
     """Options for ``spark.read``/``readStream`` ``.format("kafka")``.
 
     A fresh start reads from the earliest offset; a restarted stream resumes
-    from the offsets in its checkpoint, never from group commits.
+    from the offsets in its checkpoint, never from group commits.  Offsets that
+    are gone from the broker fail the query instead of being skipped.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "includeHeaders": "false",
     }
     if group_id:

@@ -10,9 +10,9 @@ from eventide.plans import reports, topic_jobs
 def test_forecast_covers_each_minute_once(spark, medium):
     rows = reports.arrival_rate_forecast(spark, medium).collect()
     minutes = [r.minute_of_day for r in rows]
-    assert len(minutes) == len(set(minutes)) and all(0 <= m < 1440 for m in minutes)
-    assert all(r.forecast_records > 0 and r.capacity_records >= r.peak_records for r in rows)
-    assert all(1 <= r.days_seen <= 7 for r in rows)
+    assert sorted(minutes) == list(range(1440))
+    assert all(r.capacity_records >= r.peak_records for r in rows)
+    assert all(0 <= r.days_seen <= 7 and (r.forecast_records > 0) == (r.days_seen > 0) for r in rows)
     days = {r.minute.date() for r in rows}
     assert len(days) == 1
 

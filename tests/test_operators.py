@@ -53,6 +53,7 @@ DECODE_CASES = [
     ("{'id':'a','timestamp':1,'data':'x'}", "bad_json"),
     ('{"id":"a"', "bad_json"),
     ("", "bad_json"),
+    ('{"id":"a","timestamp":1,"data":"x"},0],[{"b":1}', "bad_json"),
     ("[1,2]", "bad_json"),
     ('{"id":"a","timestamp":1,"data":"x"} trailing', "bad_json"),
     ('{"id":"a","timestamp":1,"data":"x"}{"id":"b"}', "bad_json"),
@@ -333,3 +334,30 @@ def test_command_line_job_honours_environment_over_file(small, tmp_path):
     assert starts and all(s % 60000 == 0 for s in starts)
     assert pq.read_table(str(tmp_path / "out")).num_rows == len(starts)
     assert pq.read_table(str(tmp_path / "quarantine")).num_rows > 0
+
+
+def test_copies_are_dropped_without_shuffling_payloads(spark, small):
+    from eventide.plans import reports
+    for report in (reports.arrival_delay_stats, reports.id_variants, reports.sessionize_keys):
+        plan = report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert aggregates and not any("data#" in line for line in aggregates)
+
+
+def test_a_late_retry_is_a_timeout_with_a_real_clock():
+    from eventide.operators.enrich import Reply, RetryPolicy, lookup_with_retries
+
+    class Clock:
+        real, now = True, 0
+
+        def elapsed_ms(self):
+            return self.now
+
+        def sleep_ms(self, ms):
+            self.now += ms
+
+        def spent(self, reply):
+            self.now += 1500
+
+    got = lookup_with_retries(lambda n: n, lambda r, left: Reply(503, None, 1500), RetryPolicy(), 5000, Clock())
+    assert got.timed_out and not got.succeeded
