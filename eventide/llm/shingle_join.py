@@ -39,7 +39,7 @@ from eventide.session import table_path
 
 WIDTH, PERCENT = 3, 90
 # A block holds sets of about this many shingles in all; a set counts as LEAST at least.
-BLOCK = 1 << 21
+BLOCK = 1 << 23
 LEAST = 128
 PIVOT_SHARE = 8
 BROADCAST_BYTES = 32 << 20
@@ -163,17 +163,22 @@ def _chain(batches):
 def compare_block(width: int, percent: int):
     """Links of a block of texts as (set_id, least linked set_id in the block)."""
     def run(table: pa.Table) -> pa.Table:
-        texts = table.column("text").combine_chunks()
-        wanted = table.column("set_id").to_pylist()
-        found = {w: s for w, s in zip(wanted, shingle_sets(texts, width), strict=True) if len(s) and set_id(s) == w}
+        found = {}
+        for batch in table.to_batches():
+            for part in W.slices(batch, "text"):
+                for wanted, s in zip(part.column("set_id").to_pylist(),
+                                     shingle_sets(part.column("text"), width), strict=True):
+                    if len(s) and set_id(s) == wanted:
+                        found[wanted] = s
         ids = sorted(found, key=lambda i: len(found[i]))
         sets = [found[i] for i in ids]
         sizes = np.array([len(s) for s in sets], np.int64)
-        bits = 1 << min(16, max(10, int(4 * sizes.max(initial=1)).bit_length()))
-        maps = np.zeros((len(sets), bits), bool)
+        bits = 1 << min(16, max(10, int(sizes.max(initial=1)).bit_length()))
+        maps = np.zeros((len(sets), bits // 64), np.uint64)
         for row, s in zip(maps, sets, strict=True):
-            row[(s % np.uint64(bits)).astype(np.int64)] = True
-        maps = np.packbits(maps, axis=1).view(np.uint64)
+            full = np.zeros(bits, bool)
+            full[(s % np.uint64(bits)).astype(np.int64)] = True
+            row[:] = np.packbits(full).view(np.uint64)
         label = np.arange(len(sets))
         for i in range(len(sets)):
             end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
