@@ -19,7 +19,7 @@ gets the first reason that applies, in the order of ``REASONS``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Reasons a record is invalid, in the order they are checked.
@@ -36,19 +36,14 @@ REASONS = [
     "bad_optional",
 ]
 
-# Strict parsing for the duplicate-key check; everything Jackson can relax
-# is switched off.
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowComments": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowUnquotedControlChars": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
+
+def tolerate_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser accept objects that repeat a key.
+
+    Only repeated top-level keys make a message invalid, and they are found
+    separately; without this setting the parser refuses nested ones as well.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def value_text(value: Column) -> Column:
@@ -99,30 +94,30 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
     once per record, each field is looked up in it once, and every check
     reads those results.
     """
+    tolerate_repeated_keys(df.sparkSession)
     keep = [c for c in df.columns]
     staged = df.select(*keep, value_text(F.col(value)).alias("raw"))
     staged = staged.select(*keep, "raw", F.try_parse_json("raw").alias("_v"))
     v, text = F.col("_v"), F.col("raw")
     single_root = _one_object_root(text)
     # Each field's sub-variant is looked up once; its type and value are
-    # both read from it.  Text that failed to parse is looked at again (top
-    # level keys, strict syntax) only to tell a repeated top-level key in
-    # otherwise valid JSON from broken JSON.
+    # both read from it.
     staged = staged.select(
         *keep, "raw", "_v",
         F.coalesce(single_root, F.lit(False)).alias("_single"),
         *[F.variant_get(v, f"$.{f}", "variant").alias(f"_f_{f}") for f in _FIELDS],
-        F.when(v.isNull(), F.json_object_keys(text)).alias("_parse_keys"),
+        F.when(v.isNotNull(), F.json_object_keys(text)).alias("_keys"),
     )
-    keys = F.col("_parse_keys")
+    keys = F.col("_keys")
+    id_type = F.schema_of_variant(F.col("_f_id"))
     staged = staged.select(
         *keep, "raw", "_v", "_single", *[f"_f_{f}" for f in _FIELDS],
         (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.col("_single")).alias("_obj"),
         *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_t_{f}") for f in _FIELDS],
-        F.when(keys.isNotNull() & F.col("_single")
-               & (F.size(keys) != F.size(F.array_distinct(keys))),
-               F.from_json(text, "_corrupt_record string", _STRICT_JSON)["_corrupt_record"].isNull())
-        .alias("_repeated"),
+        (F.size(keys) != F.size(F.array_distinct(keys))).alias("_repeated"),
+        # integers beyond 64 bits parse as decimals or doubles; their digits are in the text
+        F.when(id_type.startswith("DECIMAL") | (id_type == "DOUBLE"),
+               F.regexp_extract(F.get_json_object(text, "$.id"), "^-?[0-9]+$", 0)).alias("_long_id"),
     )
 
     def t(f: str) -> Column:
@@ -130,11 +125,10 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
 
     reason = (
         F.when(F.col(value).isNull(), F.lit("null_value"))
-        .when(~F.coalesce(F.col("_obj"), F.lit(False)),
-              F.when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit("repeated_key"))
-              .otherwise(F.lit("bad_json")))
+        .when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("bad_json"))
+        .when(F.col("_repeated"), F.lit("repeated_key"))
         .when(t("id").isNull(), F.lit("missing_id"))
-        .when(~t("id").isin("STRING", "BIGINT"), F.lit("bad_id"))
+        .when(~t("id").isin("STRING", "BIGINT") & (F.coalesce("_long_id", F.lit("")) == ""), F.lit("bad_id"))
         .when(t("timestamp").isNull(), F.lit("missing_timestamp"))
         .when(t("timestamp") != "BIGINT", F.lit("bad_timestamp"))
         .when(t("data").isNull(), F.lit("missing_data"))
@@ -147,42 +141,35 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
     # The reason leaves through a one-element generator.  A filter on it
     # (such as "valid only") then stays above the parse; pushed below it,
     # Catalyst would inline the parse into the filter once per check.
-    staged = staged.select(*keep, "raw", *[f"_f_{f}" for f in _FIELDS],
+    staged = staged.select(*keep, "raw", "_long_id", *[f"_f_{f}" for f in _FIELDS],
                            F.explode(F.array(reason)).alias("reason"))
     valid = F.col("reason").isNull()
-    return staged.select(
-        *keep, "raw", "reason",
-        *[F.when(valid, F.variant_get(F.col(f"_f_{f}"), "$", typ)).alias(f)
-          for f, typ in _FIELD_TYPES],
-    )
+    fields = {f: F.variant_get(F.col(f"_f_{f}"), "$", typ) for f, typ in _FIELD_TYPES}
+    fields["id"] = F.when(F.col("_long_id").isNotNull(), F.col("_long_id")).otherwise(fields["id"])
+    return staged.select(*keep, "raw", "reason", *[F.when(valid, c).alias(f) for f, c in fields.items()])
 
 
 def is_json_columns(value: Column) -> dict[str, Column]:
     """Schemaless view of a value: is it one JSON value, of which kind, with which keys.
 
-    Repeated keys do not make text invalid JSON (only an invalid message), so
-    an object the variant parser refuses for a repeated key still counts as
-    JSON when a strict parse that tolerates repeats accepts it.
+    Repeated keys do not make text invalid JSON, only an invalid message; the
+    session must tolerate them (``tolerate_repeated_keys``).
     """
     text = value_text(value)
     v = F.try_parse_json(text)
     single_root = _one_value(text)
-    keys = F.json_object_keys(text)
-    repeats_only = (v.isNull() & keys.isNotNull() & single_root
-                    & text.rlike(r"\}[ \t\n\r]*$")
-                    & F.from_json(text, "_corrupt_record string", _STRICT_JSON)["_corrupt_record"].isNull())
-    is_json = F.coalesce((v.isNotNull() & single_root) | repeats_only, F.lit(False))
+    is_json = F.coalesce(v.isNotNull() & single_root, F.lit(False))
     sch = F.schema_of_variant(v)
     json_type = (
         F.when(~is_json, F.lit(None).cast("string"))
-        .when(repeats_only | sch.startswith("OBJECT"), F.lit("object"))
+        .when(sch.startswith("OBJECT"), F.lit("object"))
         .when(sch.startswith("ARRAY"), F.lit("array"))
         .when(sch == "STRING", F.lit("string"))
         .when(sch == "BOOLEAN", F.lit("boolean"))
         .when(sch == "VOID", F.lit("null"))
         .otherwise(F.lit("number"))
     )
-    top_keys = F.when(json_type == "object", F.array_sort(F.array_distinct(keys)))
+    top_keys = F.when(json_type == "object", F.array_sort(F.array_distinct(F.json_object_keys(text))))
     return {"raw": text, "is_json": is_json, "json_type": json_type, "top_keys": top_keys}
 
 

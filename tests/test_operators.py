@@ -11,6 +11,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from eventide.functions.codec import is_json_columns, tolerate_repeated_keys
 from eventide.operators import decode as dec
 from eventide.operators import latest as lt
 from eventide.operators.enrich import (ReplayClock, Reply, Request, RetryPolicy, WallClock,
@@ -41,6 +42,14 @@ DECODE_CASES = [
     ('{"id":"a","timestamp":1,"data":null}', None),
     ('{"id":7,"timestamp":1,"data":"x"}', None),
     ('  {"id":"a",\n "timestamp":1,\n "data":"x"}\n', None),
+    ('{"id":"a","timestamp":1,"data":"x","z":{"k":1,"k":2}}', None),
+    ('{"id":"a","timestamp":1,"data":"x","z":[{"k":{"k":1,"k":2}}]}', None),
+    ('{"id":123456789012345678901234567890,"timestamp":1,"data":"x"}', None),
+    ('{"id":-%s,"timestamp":1,"data":"x"}' % ("9" * 60), None),
+    ('{"id":1e30,"timestamp":1,"data":"x"}', "bad_id"),
+    ('{"id":12345678901234567890.0,"timestamp":1,"data":"x"}', "bad_id"),
+    ('{"id":"a","timestamp":1,"data":{"k":1,"k":2}}', "bad_data"),
+    ('{"id":"a","id":"a","timestamp":1,"data":"x"} x', "bad_json"),
     ('{"id":"a","timestamp":1}', "missing_data"),
     ('{"id":"a","data":"x"}', "missing_timestamp"),
     ('{"ID":"a","timestamp":1,"data":"x"}', "missing_id"),
@@ -73,6 +82,22 @@ def test_decode_reasons(spark):
     assert [got[i] for i in range(len(DECODE_CASES))] == [r for _, r in DECODE_CASES]
 
 
+def test_long_integer_ids_keep_their_digits(spark):
+    ids = ["7", "-5", "9223372036854775808", "9" * 60]
+    got = dec.valid_messages(records(spark, ['{"id":%s,"timestamp":1,"data":null}' % i for i in ids])).collect()
+    assert [r.id for r in sorted(got, key=lambda r: r.offset)] == ids
+
+
+def test_schemaless_view_of_odd_values(spark):
+    tolerate_repeated_keys(spark)
+    # Values made up for the test.
+    cases = [('[{"k":1,"k":2}]', (True, "array", None)), ('{"b":1,"a":1,"b":2}', (True, "object", ["a", "b"])),
+             ('{"a":1},0],[{"b":1}', (False, None, None)), ('{"a":1} x', (False, None, None)), (" 5 ", (True, "number", None))]
+    cols = is_json_columns(F.col("value"))
+    got = records(spark, [v for v, _ in cases]).select("offset", *[c.alias(n) for n, c in cols.items()]).orderBy("offset")
+    assert [(r.is_json, r.json_type, r.top_keys) for r in got.collect()] == [want for _, want in cases]
+
+
 def test_decode_keeps_text_verbatim_and_replaces_bad_bytes(spark):
     # Made-up values for the test: padded ids, Unicode and invalid UTF-8 bytes.
     values = ['{"id":" User_1 ","timestamp":5,"data":" café "}',
