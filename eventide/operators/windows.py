@@ -11,10 +11,11 @@ row per active chunk (bounded by the time covered), not one per message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.latest import window_start
+from eventide.operators.sequence import previous_in_order
 
 
 def count_per_window(messages: DataFrame, window_ms: int) -> DataFrame:
@@ -77,21 +78,21 @@ def quiet_period_runs(messages: DataFrame, quiet_ms: int = 2000) -> DataFrame:
 
     The row is the run's last message by (arrival_ms, partition, offset), with
     the run start, its message count and ``emit_ms`` = last arrival + quiet_ms.
+    Only positions are ordered; the messages themselves are joined at the end.
     """
     chunk = F.floor(F.col("arrival_ms") / F.lit(quiet_ms))
-    last = F.struct("arrival_ms", "partition", "offset", "id", "timestamp", "data")
+    last = F.struct("arrival_ms", "partition", "offset")
     chunks = messages.groupBy("id", chunk.alias("_chunk")).agg(
         F.min("arrival_ms").alias("_first"), F.max("arrival_ms").alias("_last"),
         F.count(F.lit(1)).alias("_n"), F.max(last).alias("_lastmsg"))
     runs = _chunk_runs(chunks, quiet_ms)
-    out = runs.groupBy("id", "_run").agg(
+    ends = runs.groupBy("id", "_run").agg(
         F.min("_first").alias("run_start_ms"), F.sum("_n").alias("messages"),
-        F.max("_lastmsg").alias("_m"))
-    return out.select(
-        "id", F.col("_m.timestamp").alias("timestamp"), F.col("_m.data").alias("data"),
-        F.col("_m.partition").alias("partition"), F.col("_m.offset").alias("offset"),
-        F.col("_m.arrival_ms").alias("arrival_ms"), "run_start_ms", "messages",
-        (F.col("_m.arrival_ms") + F.lit(quiet_ms)).alias("emit_ms"))
+        F.max("_lastmsg").alias("_m")).select("id", "_m.*", "run_start_ms", "messages")
+    texts = messages.select("id", "timestamp", "data", "partition", "offset", "arrival_ms")
+    return texts.join(ends, ["id", "arrival_ms", "partition", "offset"]).select(
+        "id", "timestamp", "data", "partition", "offset", "arrival_ms", "run_start_ms", "messages",
+        (F.col("arrival_ms") + F.lit(quiet_ms)).alias("emit_ms"))
 
 
 def arrival_ticks(messages: DataFrame, tick_ms: int = 500) -> DataFrame:
@@ -105,17 +106,25 @@ def arrival_ticks(messages: DataFrame, tick_ms: int = 500) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
-def panes_per_window_size(ticks: DataFrame, window_sizes: list[int], tick_ms: int = 500) -> DataFrame:
+def tick_pairs(ticks: DataFrame, tick_ms: int = 500) -> DataFrame:
+    """Each ``arrival_ticks`` point with the id's previous one (null for its first)."""
+    day = F.floor(F.col("tick") / F.lit(86400000 // tick_ms))
+    return previous_in_order(ticks, ["id"], ["tick"], day, ["tick"]).select("tick", "prev_tick", "messages")
+
+
+def panes_per_window_size(pairs: DataFrame, window_sizes: list[int], tick_ms: int = 500) -> dict[int, int]:
     """Number of non-empty (id, window) panes for each window size, in one pass.
 
-    ``ticks`` are ``arrival_ticks`` points; each size must be a multiple of
-    ``tick_ms``.  Points are expanded once per size and counted by (size, id,
-    window) with a map-side-combined distinct; one row per size.
+    A point opens a pane when the id has no earlier point in the same window,
+    so a size's panes are a plain sum over ``tick_pairs``.  Each size must be
+    a multiple of ``tick_ms``.
     """
     if any(w % tick_ms for w in window_sizes):
         raise ValueError("window sizes must be multiples of the tick")
-    sizes = F.array(*[F.lit(int(w)).cast("bigint") for w in window_sizes])
-    x = ticks.select("id", "tick", F.explode(sizes).alias("window_ms"))
-    per = F.floor(F.col("tick") / (F.col("window_ms") / F.lit(tick_ms)))
-    panes = x.select("window_ms", "id", per.alias("w")).distinct()
-    return panes.groupBy("window_ms").agg(F.count(F.lit(1)).alias("rows_out"))
+
+    def opened(w: int) -> Column:
+        pane = lambda c: F.floor(F.col(c) / F.lit(w // tick_ms))
+        return F.count_if(F.col("prev_tick").isNull() | (pane("tick") != pane("prev_tick")))
+
+    row = pairs.agg(*[opened(w).alias(str(w)) for w in window_sizes]).first()
+    return dict(zip(window_sizes, row, strict=True))

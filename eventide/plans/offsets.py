@@ -131,9 +131,8 @@ def resume_from_commits(spark: SparkSession, folder: str, group: str = "debounce
     t = Tables(spark, folder)
     latest = latest_commits(t.commits().where(F.col("group_id") == group))
     pos = broadcast_if_small(latest.select(*PART, F.col("committed_offset").alias("_pos")))
-    recs = distinct_records(t.records())
-    j = recs.join(pos, PART, "left")
-    return j.where(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos"))).select(*RECORD_COLUMNS)
+    j = t.records().join(pos, PART, "left")
+    return distinct_records(j.where(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos"))))
 
 
 def backfill_arrival_range(spark: SparkSession, folder: str,
@@ -171,15 +170,18 @@ def redelivered_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the first arrival of each distinct value, and every null-value record."""
-    recs = distinct_records(Tables(spark, folder).records())
-    fp = _fingerprinted(recs)
-    multi = fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    cands = fp.join(multi.select("_fp"), "_fp", "left_semi")
-    rank = Window.partitionBy("value").orderBy("timestamp", "partition", "offset")
-    losers = (cands.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") > 1)
-              .select(*RECORD_KEY))
-    return recs.join(losers, RECORD_KEY, "left_anti").select(*RECORD_COLUMNS)
+    """Keep the first arrival of each distinct value, and every null-value record.
+
+    A value's first arrival is a minimum over narrow columns, combined before
+    the shuffle, so a value that fills much of the topic costs one row per
+    input partition.  Values are told apart by their SHA-256.
+    """
+    recs = Tables(spark, folder).records()
+    firsts = (_fingerprinted(recs).groupBy("_fp")
+              .agg(F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("_first"))
+              .select("_first.topic", "_first.partition", "_first.offset"))
+    kept = recs.where(F.col("value").isNotNull()).join(firsts, RECORD_KEY, "left_semi")
+    return distinct_records(kept).unionByName(distinct_records(recs.where(F.col("value").isNull())))
 
 
 # ---------------------------------------------------------------- SQL statements

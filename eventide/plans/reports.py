@@ -223,33 +223,32 @@ SWEEP_SIZES = [500, 1000, 2000, 5000, 10000, 60000, 3600000]
 def debounce_window_sweep(spark: SparkSession, folder: str,
                           sizes: list[int] | None = None) -> DataFrame:
     """Rows the debounce keeps for several window sizes, from one pass over arrival ticks."""
-    ticks = cut_lineage(win.arrival_ticks(_valid(spark, folder)))
-    n = _scalar(ticks.agg(F.sum("messages")))
-    rows = win.panes_per_window_size(ticks, sizes or SWEEP_SIZES)
-    return rows.select(F.col("window_ms"), "rows_out", F.lit(n).cast("bigint").alias("messages_in"),
-                       (F.col("rows_out") / F.lit(n)).alias("kept_ratio"))
+    pairs = cut_lineage(win.tick_pairs(win.arrival_ticks(_valid(spark, folder))))
+    n = _scalar(pairs.agg(F.sum("messages")))
+    panes = win.panes_per_window_size(pairs, sizes or SWEEP_SIZES)
+    return spark.createDataFrame([(w, rows, n, rows / n) for w, rows in panes.items() if n],
+                                 "window_ms bigint, rows_out bigint, messages_in bigint, kept_ratio double")
 
 
 def tune_window_size(spark: SparkSession, folder: str, target: float = 0.8,
                      step_ms: int = 500, max_ms: int = 3600000, first_block: int = 32,
-                     max_block: int = 512) -> DataFrame:
+                     max_block: int = 256) -> DataFrame:
     """Smallest candidate window whose debounce keeps at most ``target`` of the messages.
 
-    Candidates are evaluated in ascending blocks, each block in one pass over
-    the distinct (id, arrival tick) points; the search stops at the first
+    Candidates are evaluated in ascending blocks, each block as plain sums in
+    one pass over the pairs of neighbouring arrivals; the search stops at the first
     block holding a qualifying size, since the kept share need not fall
     steadily.
     """
-    ticks = cut_lineage(win.arrival_ticks(_valid(spark, folder), step_ms))
-    n = _scalar(ticks.agg(F.sum("messages")))
+    pairs = cut_lineage(win.tick_pairs(win.arrival_ticks(_valid(spark, folder), step_ms), step_ms))
+    n = _scalar(pairs.agg(F.sum("messages")))
     cands = list(range(step_ms, max_ms + 1, step_ms))
     found, kept, i, block = None, None, 0, first_block
     while i < len(cands) and n:
         sizes = cands[i:i + block]
-        res = {int(r["window_ms"]): int(r["rows_out"])
-               for r in win.panes_per_window_size(ticks, sizes, step_ms).collect()}
+        res = win.panes_per_window_size(pairs, sizes, step_ms)
         for w in sizes:
-            if res.get(w, 0) / n <= target:
+            if res[w] / n <= target:
                 found, kept = w, res[w] / n
                 break
         if found:
