@@ -57,7 +57,7 @@ class DebounceStream:
     def __init__(self, spark: SparkSession, source: str | Callable[[], DataFrame], work_dir: str,
                  lookup: DataFrame | None = None, window_ms: int = 2000, lateness_ms: int = 0,
                  clock: str = "replay", time_basis: str = "arrival",
-                 max_files_per_trigger: int = 1, topic: str = "acct.activity.clean") -> None:
+                 max_files_per_trigger: int | None = 1, topic: str = "acct.activity.clean") -> None:
         if time_basis not in ("arrival", "processing"):
             raise ValueError("time_basis must be 'arrival' or 'processing'")
         self.spark = spark
