@@ -99,3 +99,20 @@ def test_debounce_stream_quarantines_invalid_records(spark, small):
         "partition", "offset", "arrival_ms", "raw", "reason")
     assert spark_rows(got) == spark_rows(topic_jobs.decode_error_report(spark, small))
     assert job.quarantined().where(F.col("reason") == "late").count() == 0
+
+
+def test_slices_of_many_files_lose_nothing(spark, small, batch_job):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        work = scratch_path(spark, "many-files")
+        records = Tables(spark, small).raw_records()
+        for i in range(2):
+            path, = land_in_arrival_order(records, f"{work}/source", 2, first=i, last=i)
+            assert len(spark.read.parquet(path).inputFiles()) > 1
+            job = DebounceStream(spark, landed_glob(f"{work}/source"), f"{work}/job",
+                                 lookup=Tables(spark, small).lookup(), max_files_per_trigger=None)
+            job.run_available()
+        job.flush()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark_rows(job.result()) == batch_job
