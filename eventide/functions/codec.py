@@ -106,9 +106,9 @@ def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
         *keep, "raw", "_v",
         F.coalesce(single_root, F.lit(False)).alias("_single"),
         *[F.variant_get(v, f"$.{f}", "variant").alias(f"_f_{f}") for f in _FIELDS],
-        F.when(v.isNotNull(), F.json_object_keys(text)).alias("_keys"),
+        F.when(v.isNotNull(), F.json_object_keys(text)).alias("_parse_keys"),
     )
-    keys = F.col("_keys")
+    keys = F.col("_parse_keys")
     id_type = F.schema_of_variant(F.col("_f_id"))
     staged = staged.select(
         *keep, "raw", "_v", "_single", *[f"_f_{f}" for f in _FIELDS],
