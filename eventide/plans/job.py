@@ -12,8 +12,9 @@ dotted name overrides the file, and explicit overrides win over both.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from eventide.functions.codec import encode_json
 from eventide.operators import decode as dec
 from eventide.operators import latest as lt
+from eventide.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, measured_bytes
 from eventide.operators.enrich import (ReplayClock, ReplayFetch, RetryPolicy, attach_replies,
                                        enrich_from_table, enrich_remote)
 from eventide.schema import DECODED_FIELDS, MESSAGE_FIELDS
+from eventide.session import shuffle_partitions
 from eventide.sources import kafka
 from eventide.sources.records import (read_landed_records, read_lookup_entries,
                                       read_lookup_replies, spread)
@@ -43,6 +46,7 @@ class JobSettings:
     source_kafka_consumer_auto_offset_reset: str = "earliest"
     source_kafka_parallelism: int = 1
     source_path: str = ""
+    source_lateness_seconds: float = 3600.0
     sink_kafka_topic: str = "acct.activity.clean"
     sink_kafka_parallelism: int = 0
     sink_path: str = ""
@@ -118,29 +122,39 @@ def clock_column(s: JobSettings):
     return None
 
 
-def debounce_and_stamp(valid: DataFrame, s: JobSettings) -> DataFrame:
-    """Latest message per (id, window), stamped; incoming enrichment is cleared."""
-    rows = lt.debounce(valid, s.window_ms, count_messages=False)
+def stamped(rows: DataFrame, s: JobSettings) -> DataFrame:
+    """Debounced rows with their processing time; incoming enrichment is cleared."""
     return lt.stamp_processing_time(rows, clock_column(s)).select(
         *MESSAGE_FIELDS, "window_start_ms", "partition", "offset")
 
 
-def enrich(rows: DataFrame, spark: SparkSession, s: JobSettings) -> DataFrame:
-    """Enrich debounced rows once each, from the lookup table or the remote service."""
+def debounce_and_stamp(valid: DataFrame, s: JobSettings) -> DataFrame:
+    """Latest message per (id, window), stamped."""
+    return stamped(lt.debounce(valid, s.window_ms, count_messages=False), s)
+
+
+def enricher(spark: SparkSession, s: JobSettings,
+             fetch_factory: Callable | None = None) -> Callable[[DataFrame], DataFrame]:
+    """The lookup stage that the settings name: ``table``, ``remote``, ``replay`` or ``none``.
+
+    It takes debounced rows and looks each up once.  A lookup table is measured
+    once, however many batches a stream sends through the stage.
+    """
+    if s.enrichment_mode == "none":
+        return lambda rows: rows
     if s.enrichment_mode == "table":
         lookup = read_lookup_entries(spark, s.enrichment_lookup_path)
-        return enrich_from_table(rows, lookup).drop("hit")
-    policy = RetryPolicy(max_retries=s.enrichment_max_retries)
+        small = measured_bytes(lookup.select("id", "enrichmentData")) <= DEFAULT_BROADCAST_LIMIT_BYTES
+        return lambda rows: enrich_from_table(rows, lookup, broadcast=small).drop("hit")
+    remote = partial(enrich_remote, url=s.enrichment_api_url,
+                     policy=RetryPolicy(max_retries=s.enrichment_max_retries),
+                     deadline_ms=s.enrichment_timeout_ms, capacity=s.enrichment_capacity,
+                     tasks=s.enrichment_parallelism, on_timeout=s.enrichment_on_timeout)
     if s.enrichment_mode == "replay":
         replies = read_lookup_replies(spark, s.enrichment_replies_path)
-        return enrich_remote(attach_replies(rows, replies), url=s.enrichment_api_url,
-                             fetch_factory=ReplayFetch, clock_factory=ReplayClock,
-                             policy=policy, deadline_ms=s.enrichment_timeout_ms,
-                             capacity=s.enrichment_capacity, tasks=s.enrichment_parallelism,
-                             on_timeout=s.enrichment_on_timeout, context_col="_replies")
-    return enrich_remote(rows, url=s.enrichment_api_url, policy=policy,
-                         deadline_ms=s.enrichment_timeout_ms, capacity=s.enrichment_capacity,
-                         tasks=s.enrichment_parallelism, on_timeout=s.enrichment_on_timeout)
+        return lambda rows: remote(attach_replies(rows, replies), fetch_factory=ReplayFetch,
+                                   clock_factory=ReplayClock, context_col="_replies")
+    return partial(remote, fetch_factory=fetch_factory)
 
 
 def encoded(rows: DataFrame, topic: str) -> DataFrame:
@@ -174,8 +188,9 @@ def run_batch(spark: SparkSession, s: JobSettings, result_path: str) -> DataFram
             bad.select("partition", "offset", "arrival_ms", "raw", "reason", "topic").distinct() \
                 .drop("topic").write.mode("append").parquet(s.quarantine_path)
         valid = classified.where(F.col("reason").isNull()).select(*DECODED_FIELDS, "topic")
-        rows = enrich(debounce_and_stamp(valid, s), spark, s)
-        rows.write.mode("overwrite").parquet(result_path)
+        rows = enricher(spark, s)(debounce_and_stamp(valid, s))
+        with shuffle_partitions(spark, s.debouncing_parallelism):
+            rows.write.mode("overwrite").parquet(result_path)
     finally:
         classified.unpersist()
     result = spark.read.parquet(result_path)

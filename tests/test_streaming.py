@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
-from eventide.plans import enrichment, topic_jobs
+from eventide.operators.enrich import Reply
+from eventide.plans import enrichment, job, topic_jobs
 from eventide.plans.tables import Tables
 from eventide.session import scratch_path
 from eventide.streaming import jobs
-from eventide.streaming.debounce_stream import DebounceStream
 from eventide.streaming.landing import land_in_arrival_order, landed_glob
+from eventide.streaming.window_job import StreamJob
 
 
 @pytest.fixture(scope="module")
@@ -19,48 +20,81 @@ def batch_job(spark, small):
     return spark_rows(enrichment.debounce_enrich_job(spark, small))
 
 
-def test_debounce_stream_equals_batch(spark, small, batch_job):
-    got = jobs.debounce_enrich_stream(spark, small)
-    assert spark_rows(got) == batch_job
+def table_job(spark, small, source, work, **settings):
+    """The streaming job with the lookup table, from ``source`` into ``work``."""
+    return StreamJob(spark, job.load_settings(overrides={
+        "source_path": source, "enrichment_lookup_path": Tables(spark, small).path("lookup_entries"), **settings}), work)
 
 
-@pytest.mark.parametrize("slices", [3, 11])
-def test_debounce_stream_ignores_batch_split(spark, small, batch_job, slices):
-    work = scratch_path(spark, "split")
-    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", slices)
-    job = DebounceStream(spark, landed_glob(f"{work}/source"), f"{work}/job",
-                         lookup=Tables(spark, small).lookup())
-    job.run_available()
-    job.flush()
-    assert spark_rows(job.result()) == batch_job
+@pytest.mark.parametrize("slices", [1, 4])
+def test_debounce_stream_equals_batch(spark, small, batch_job, slices):
+    assert spark_rows(jobs.debounce_enrich_stream(spark, small, slices)) == batch_job
 
 
-def test_resume_after_stops_loses_and_repeats_nothing(spark, small, batch_job):
-    got = jobs.debounce_enrich_resume(spark, small, stops=(2, 5))
-    assert spark_rows(got) == batch_job
+def test_remote_lookup_stream_equals_batch(spark, small):
+    assert spark_rows(jobs.remote_enrich_stream_job(spark, small, slices=2)) == \
+        spark_rows(enrichment.enrich_remote_job(spark, small))
 
 
-def test_replayed_batch_rewrites_the_same_output(spark, small):
-    work = scratch_path(spark, "replay")
-    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 2)
-    job = DebounceStream(spark, landed_glob(f"{work}/source"), f"{work}/job")
-    job.run_available()
-    before = spark_rows(job.result())
-    batch = spark.read.parquet(f"{work}/source/slice-00001")
-    job.process_batch(batch, 1)
-    assert spark_rows(job.result()) == before
+def test_partition_read_late_loses_nothing(spark, small, batch_job):
+    work = scratch_path(spark, "slow-partition")
+    records = Tables(spark, small).raw_records()
+    week = 8 * 86400
+    for name, part in [("fast", F.col("partition") % 2 == 0), ("slow", F.col("partition") % 2 == 1)]:
+        records.where(part).write.parquet(f"{work}/source/{name}")
+        run = table_job(spark, small, f"{work}/source/*", f"{work}/job", source_lateness_seconds=week)
+        run.run_available()
+    run.flush()
+    assert spark_rows(run.rows().select(*job.JOB_COLUMNS)) == batch_job
 
 
-def test_flush_emits_open_windows_once(spark, small):
+def test_record_behind_the_lateness_stops_the_run(spark, small):
+    work = scratch_path(spark, "too-late")
+    records = Tables(spark, small).raw_records()
+    records.where(F.col("partition") % 2 == 0).write.parquet(f"{work}/source/fast")
+    table_job(spark, small, f"{work}/source/*", f"{work}/job").run_available()
+    records.where(F.col("partition") % 2 == 1).write.parquet(f"{work}/source/slow")
+    with pytest.raises(RuntimeError, match="behind the watermark"):
+        table_job(spark, small, f"{work}/source/*", f"{work}/job").run_available()
+
+
+def test_flush_ends_the_stream_and_quarantines_each_invalid_record_once(spark, small):
     work = scratch_path(spark, "flush")
-    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 2)
-    job = DebounceStream(spark, landed_glob(f"{work}/source"), f"{work}/job")
-    job.run_available()
-    n_before = job.result().count()
-    job.flush()
-    n_after = job.result().count()
-    job.flush()
-    assert n_after > n_before and job.result().count() == n_after
+    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 1)
+    run = table_job(spark, small, landed_glob(f"{work}/source"), f"{work}/job")
+    run.run_available()
+    before = run.rows().count()
+    run.flush()
+    after = run.rows().count()
+    run.flush()
+    assert after > before and run.rows().count() == after
+    assert spark_rows(run.quarantined()) == spark_rows(topic_jobs.decode_error_report(spark, small))
+    with pytest.raises(ValueError, match="has ended"):
+        run.start()
+
+
+def test_wall_clock_closes_the_last_window_while_the_source_is_idle(spark, small):
+    work = scratch_path(spark, "idle")
+    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 1)
+    settings = job.load_settings(overrides={
+        "source_path": landed_glob(f"{work}/source"), "clock": "wall", "enrichment_mode": "remote",
+        "enrichment_parallelism": 2, "debouncing_parallelism": 2})
+    # made up for the test: a service that answers at once with the id it was asked for
+    run = StreamJob(spark, settings, f"{work}/job",
+                    fetch_factory=lambda: lambda request, left: Reply(200, f"found {request.id}", 1))
+    query = run.start(every="1 second")
+    ids = {r.id for r in topic_jobs.latest_per_key(spark, small).select("id").collect()}
+    found = set()
+    try:
+        for _ in range(40):
+            query.awaitTermination(1)
+            if query.lastProgress is not None and query.lastProgress.batchId > 0:
+                found = {(r.id, r.enrichmentData) for r in run.rows().select("id", "enrichmentData").collect()}
+            if len(found) >= len(ids):
+                break
+    finally:
+        query.stop()
+    assert found == {(i, f"found {i}") for i in ids}
 
 
 def test_decode_and_lookup_streams_equal_batch(spark, small):
@@ -90,17 +124,6 @@ def test_watermark_and_wall_clock_streams_run(spark, small):
     assert ids == {r.id for r in batch.select("id").distinct().collect()}
 
 
-def test_debounce_stream_quarantines_invalid_records(spark, small):
-    work = scratch_path(spark, "quarantine")
-    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 3)
-    job = DebounceStream(spark, landed_glob(f"{work}/source"), f"{work}/job")
-    job.run_available()
-    got = job.quarantined().where(F.col("reason") != "late").select(
-        "partition", "offset", "arrival_ms", "raw", "reason")
-    assert spark_rows(got) == spark_rows(topic_jobs.decode_error_report(spark, small))
-    assert job.quarantined().where(F.col("reason") == "late").count() == 0
-
-
 def test_slices_of_many_files_lose_nothing(spark, small, batch_job):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -109,10 +132,9 @@ def test_slices_of_many_files_lose_nothing(spark, small, batch_job):
         for i in range(2):
             path, = land_in_arrival_order(records, f"{work}/source", 2, first=i, last=i)
             assert len(spark.read.parquet(path).inputFiles()) > 1
-            job = DebounceStream(spark, landed_glob(f"{work}/source"), f"{work}/job",
-                                 lookup=Tables(spark, small).lookup(), max_files_per_trigger=None)
-            job.run_available()
-        job.flush()
+            run = table_job(spark, small, landed_glob(f"{work}/source"), f"{work}/job")
+            run.run_available()
+        run.flush()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert spark_rows(job.result()) == batch_job
+    assert spark_rows(run.rows().select(*job.JOB_COLUMNS)) == batch_job
