@@ -103,7 +103,8 @@ def archive_by_day(spark: SparkSession, folder: str, archive_path: str | None =
     recs = Tables(spark, folder).records()
     valid, bad = dec.split_valid_invalid(recs)
     bad.write.mode("overwrite").parquet(quarantine_path)
-    (valid.withColumn("day", utc_day("arrival_ms"))
+    # rows of a day meet in tasks of a bounded size, so that not every task writes a file for every day
+    (valid.withColumn("day", utc_day("arrival_ms")).hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(archive_path))
     return spark.read.parquet(archive_path).select(*DECODED_FIELDS, "day")

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from brute_force import nearest_rank
 from conftest import spark_rows
-from eventide.plans import enrichment, followups, topic_jobs
+from eventide.plans import enrichment, followups, state, topic_jobs
 from eventide.plans.tables import Tables
 from eventide.schema import RECORD_SCHEMA
 from eventide.session import scratch_path
@@ -110,3 +110,15 @@ def test_repaired_records_add_and_replace_rows(spark, small):
     assert got["b", 2].processingTimestamp == got["b", 2].window_start_ms + 2000
     assert spark_rows(followups.repair_quarantine_replay(spark, small).groupBy("id", "window_start_ms").count()
                       .where("count > 1")) == []
+
+
+def test_archive_rerun_replaces_only_its_days(spark, small):
+    base = scratch_path(spark, "archive-rerun")
+    whole = state.archive_by_day(spark, small, f"{base}/archive", f"{base}/quarantine")
+    before = {r.day: r["count"] for r in whole.groupBy("day").count().collect()}
+    day = sorted(before)[2]
+    one_day = Tables(spark, small).raw_records().where(F.to_date("timestamp") == F.lit(day)).where("partition % 2 = 0")
+    one_day.write.parquet(f"{base}/part/topic_records.parquet")
+    again = state.archive_by_day(spark, f"{base}/part", f"{base}/archive", f"{base}/quarantine")
+    after = {r.day: r["count"] for r in again.groupBy("day").count().collect()}
+    assert 0 < after.pop(day) < before.pop(day) and after == before
