@@ -35,10 +35,13 @@ def _replayed(rows: DataFrame, t: Tables, deadline_ms: int | None, on_timeout: s
                          on_timeout=on_timeout, context_col="_replies")
 
 
-def enrich_retry_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid message looked up remotely with up to three retries; unchanged when all fail."""
+def enrich_retry_fallback(spark: SparkSession, folder: str, tasks: int = 5) -> DataFrame:
+    """Each valid message looked up remotely with up to three retries; unchanged when all fail.
+
+    ``tasks`` lookup tasks run side by side: as many as the service can take.
+    """
     t = Tables(spark, folder)
-    out = _replayed(dec.valid_messages(t.records()), t, deadline_ms=None)
+    out = _replayed(dec.valid_messages(t.records()), t, deadline_ms=None, tasks=tasks)
     return out.select("partition", "offset", *MESSAGE_FIELDS, "attempts", "succeeded")
 
 

@@ -122,3 +122,13 @@ def test_archive_rerun_replaces_only_its_days(spark, small):
     again = state.archive_by_day(spark, f"{base}/part", f"{base}/archive", f"{base}/quarantine")
     after = {r.day: r["count"] for r in again.groupBy("day").count().collect()}
     assert 0 < after.pop(day) < before.pop(day) and after == before
+
+
+def test_retry_outcomes_add_up(spark, small):
+    rows = enrichment.enrich_remote_job(spark, small).collect()
+    want = defaultdict(int)
+    for r in rows:
+        want[r.outcome, r.attempts] += 1
+    got = enrichment.retry_outcome_summary(spark, small).collect()
+    assert {(r.outcome, r.attempts): r.rows for r in got} == want
+    assert all(abs(r.share - r.rows / len(rows)) < 1e-9 for r in got)

@@ -138,3 +138,11 @@ def test_slices_of_many_files_lose_nothing(spark, small, batch_job):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert spark_rows(run.rows().select(*job.JOB_COLUMNS)) == batch_job
+
+
+def test_emitted_windows_trail_the_newest_arrival_by_less_than_a_batch(spark, small):
+    day = 2 * 86400000
+    rows = sorted(jobs.stream_lag_per_batch(spark, small, batch_ms=day).collect())
+    assert sum(r.messages for r in rows) == topic_jobs.decode_with_quarantine(spark, small).count()
+    until = [r.emitted_until_ms for r in rows]
+    assert until == sorted(until) and all(0 <= r.lag_ms < day for r in rows)
