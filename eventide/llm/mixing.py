@@ -2,14 +2,16 @@
 
 Tokens are summed per (source, language, topic) cell.  Iterative proportional
 fitting rescales the cells to each set of target totals in turn until all
-three hold at once.  Each document is then kept with its cell's calibrated
-probability, decided by a hash, so a rerun keeps the same documents.
+three hold at once.  A cell's rate is its fitted tokens by its own, scaled to
+the mixture's token budget.  Documents of a cell below 1 are kept with that
+probability, and those of a cell above 1 are repeated, so a rare group never
+shrinks the others.  A hash decides, so a rerun keeps the same documents.
 
 The documents are only read, summed before the shuffle, and filtered in place;
 the fitting works on the cells, however many there are.
 
 Edge cases: a null source or language is a group of its own; a null text
-counts one token; equal rows are kept or dropped together; columns of the
+counts one token; equal rows get equally many copies; columns of the
 input stay as they are, whatever their names.
 """
 
@@ -75,10 +77,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return fitted.select(*cells.columns, "weight")
 
 
-def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
-    """``docs`` (doc_id, text, source, lang, ...) with a struct column ``__mix``, sampled to the targets.
+def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0,
+                  budget: int | None = None, most_copies: int | None = None) -> DataFrame:
+    """``docs`` (doc_id, text, source, lang, ...) with a struct column ``__mix``, mixed to the targets.
 
-    ``__mix`` holds the document's source, lang, topic, tokens and probability.
+    ``__mix`` holds the document's source, lang, topic, tokens and the
+    probability that it is kept at all.  The mixture has about ``budget``
+    tokens, by default as many as ``docs``, and one row per copy of a document.
+    With ``most_copies``, small groups stay below their target and the mixture
+    below its budget where more copies would be needed; other groups stay the same.
     """
     prepare(docs.sparkSession)
     named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("(none)"))
@@ -88,18 +95,24 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     cells = stored(docs.select(about.alias("m")).groupBy(*[F.col(f"m.{s}").alias(s) for s in SIDES]).agg(
         F.sum("m.tokens").alias("tokens")), "cells")
     fitted = rake(cells, targets or {side: stored(tempered(cells, side), "target") for side in SIDES})
-    rate = fitted.withColumn("rate", F.col("weight") / F.col("tokens"))
-    most = rate.agg(F.max("rate")).first()[0] or 1.0
-    chance = rate.select(F.struct(*SIDES).alias("__cell"), (F.col("rate") / most).alias("__chance"))
+    total = fitted.agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight")).first()
+    scale = (total["tokens"] if budget is None else budget) / total["weight"] if total["weight"] else 0.0
+    rate = F.col("weight") / F.col("tokens") * scale
+    rates = fitted.select(F.struct(*SIDES).alias("__cell"),
+                          (rate if most_copies is None else F.least(rate, F.lit(float(most_copies)))).alias("__rate"))
     # a uniform number from 0 to 1 that only depends on the document
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
     known = docs.withColumn("__mix", about).withColumn("__cell", F.struct(*[F.col(f"__mix.{s}") for s in SIDES]))
-    return (known.join(broadcast_if_small(chance, BROADCAST_BYTES), "__cell").where(draw < F.col("__chance"))
-            .withColumn("__mix", F.col("__mix").withField("probability", F.col("__chance")))
+    # the whole part of the rate is certain, the rest is one more copy by chance
+    copies = F.ceil(F.col("__rate") - draw).cast("int")
+    kept = known.join(broadcast_if_small(rates, BROADCAST_BYTES), "__cell").where(draw < F.col("__rate"))
+    if most_copies != 1:
+        kept = kept.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    return (kept.withColumn("__mix", F.col("__mix").withField("probability", F.least(F.lit(1.0), "__rate")))
             .select(*[F.col(f"`{c}`") for c in docs.columns], "__mix"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of the mixture, with the probability each was kept with."""
+    """The documents of the mixture, a row per copy, with the probability each was kept with."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     return mix_documents(docs).select("doc_id", "__mix.*")

@@ -42,6 +42,28 @@ def test_sample_follows_the_probabilities(spark):
     assert kept.probability.max() == 1.0 or kept.probability.max() > 0.9
 
 
+def test_a_source_with_one_document_does_not_shrink_the_rest(spark):
+    rows = [(i, f"word{i} " * 50, "big" if i % 4 else "small", "en") for i in range(4000)]
+    columns = "doc_id long, text string, source string, lang string"
+    docs = spark.createDataFrame(rows, columns)
+    more = spark.createDataFrame([*rows, (-1, "rare " * 20, "tiny", "en")], columns)
+    for most in (None, 1):
+        before, after = (mix_documents(d, most_copies=most).select("doc_id", "__mix.*").toPandas() for d in (docs, more))
+        assert after.doc_id.nunique() > 0.97 * before.doc_id.nunique() > 0.8 * 0.97 * len(rows)
+        assert after.probability.max() == 1.0
+        copies = after.doc_id.value_counts()
+        assert copies[-1] == 1 if most else copies[-1] > 5
+    assert copies.max() == 1
+
+
+def test_budget_sets_the_tokens_of_the_mixture(spark):
+    rows = [(i, f"word{i} " * 50, "big" if i % 4 else "small", "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    for budget in (100_000, 900_000):
+        got = mix_documents(docs, budget=budget).select("__mix.tokens").toPandas().tokens.sum()
+        assert abs(got / budget - 1) < 0.05
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert mix_documents(docs).count() == 0
