@@ -42,10 +42,12 @@ def scan_licenses(docs: DataFrame, rules: list[tuple[int, str, str, str]] | None
         by_keyword[" ".join(phrase.split()[:2])].append((0, label, phrase))
     for priority, label, keyword, pattern in rules:
         by_keyword[keyword].append((priority, label, pattern))
-    first_words = sorted({k.split()[0] for k in by_keyword})
+    single = sorted(k for k in by_keyword if " " not in k)
+    double = sorted(k for k in by_keyword if " " in k)
+    first_words = sorted({k.split()[0] for k in double})
     gate = sorted({max(k.split(), key=len) for k in by_keyword})
     # detections that can contain a given one start at most REACH words before it
-    near = REACH * max(map(len, by_keyword.values()))
+    near = REACH * sum(max((len(by_keyword[k]) for k in kind), default=0) for kind in (single, double))
 
     patterns = F.create_map(*[x for keyword, found in by_keyword.items() for x in (
         F.lit(keyword), F.array(*[F.struct(
@@ -53,17 +55,18 @@ def scan_licenses(docs: DataFrame, rules: list[tuple[int, str, str, str]] | None
             for p, label, pattern in found]))])
 
     def places(words):
-        keyword = lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))
+        keyword = lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1))
         return F.filter(F.transform(words, lambda w, i: F.when(
-            w.isin(first_words) & keyword(w, i).isin(list(by_keyword)),
-            F.struct(i.alias("at"), keyword(w, i).alias("keyword"),
+            w.isin(single) | (w.isin(first_words) & keyword(w, i).isin(double)),
+            F.struct(i.alias("at"), F.array(w, keyword(w, i)).alias("keywords"),
                      F.array_join(F.slice(words, i + 1, REACH), " ").alias("said")))), lambda x: x.isNotNull())
 
     def matched(place, rule):
         return F.call_function("regexp_extract", place.said, rule.pattern, F.lit(0))
 
     def detections(place):
-        tried = F.transform(patterns[place.keyword], lambda r: F.struct(
+        rules = F.flatten(F.filter(F.transform(place["keywords"], lambda k: patterns[k]), lambda r: r.isNotNull()))
+        tried = F.transform(rules, lambda r: F.struct(
             place.at.alias("start"), (-F.size(F.split(matched(place, r), " "))).alias("size"),
             (-r.priority).alias("rank"), r.label.alias("label"),
             matched(place, r).alias("said")))

@@ -2,6 +2,7 @@
 
 import re
 
+from eventide.llm.license_rules import signature_rules
 from eventide.llm.licenses import scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -39,5 +40,25 @@ def test_places_and_labels(spark):
         assert 0 <= r.score <= 1 and (r.score > 0) == bool(r.labels)
 
 
+def test_common_spellings(spark):
+    # texts made up for the test
+    said = {"licensed under GPLv3": "gpl-3.0", "GPLv2+": "gpl-2.0", "(GPL3)": "gpl-3.0", "LGPLv3 applies": "lgpl-3.0",
+            "under LGPLv2.1 or later": "lgpl-2.1", "AGPLv3": "agpl-3.0", "3-clause BSD license": "bsd-3-clause",
+            "Apache License v2.0": "apache-2.0", "MPLv2.0": "mpl-2.0", "MIT/X11 license": "mit", "0BSD": "0bsd",
+            "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0", "EPL-1.0": "epl-1.0", "LGPL v2.1": "lgpl-2.1",
+            "https://creativecommons.org/licenses/by-nc/4.0/": "cc-by-nc", "the Artistic License 2.0": "artistic-2.0"}
+    docs = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    got = {r.doc_id: set(r.labels.split(",")) - {"license-notice"} for r in scan_licenses(docs).collect()}
+    assert got == {i: {label} for i, label in enumerate(said.values())}
+
+
+def test_every_rule_starts_with_its_keyword():
+    rules = signature_rules()
+    assert len(set(rules)) == len(rules)
+    for _, label, keyword, pattern in rules:
+        assert 1 <= len(WORD.findall(keyword)) <= 2 and " ".join(WORD.findall(keyword)) == keyword, label
+        assert pattern.startswith(keyword) and re.compile(pattern) and "  " not in pattern
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
