@@ -113,6 +113,37 @@ def _pairs(values: np.ndarray, docs: np.ndarray, name: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(docs)], [name, "doc"])
 
 
+def shared_rows(batches):
+    """The rows of sorted (symbol, doc) batches whose symbol several documents hold.
+
+    The ends of a task's range may go on in the next, so they count as shared.
+    """
+    held_symbol, held_doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    edge = None
+    for batch in batches:
+        symbol = np.concatenate((held_symbol, batch.column("symbol").to_numpy()))
+        doc = np.concatenate((held_doc, batch.column("doc").to_numpy()))
+        new = np.ones(len(symbol), bool)
+        new[1:] = (symbol[1:] != symbol[:-1]) | (doc[1:] != doc[:-1])
+        symbol, doc = symbol[new], doc[new]
+        same = symbol[1:] == symbol[:-1]
+        shared = np.zeros(len(symbol), bool)
+        shared[1:] |= same
+        shared[:-1] |= same
+        if edge is None and len(symbol):
+            edge = symbol[0]
+        # the range's first symbol can fill many batches, and its row can still be held after them
+        shared |= symbol == edge
+        # the last row waits for the next batch; one row stands for all before it
+        if len(symbol) > 1:
+            yield _pairs(symbol[:-1][shared[:-1]].view(np.uint64), doc[:-1][shared[:-1]], "symbol")
+            if shared[-1]:
+                yield _pairs(symbol[-1:].view(np.uint64), doc[-1:], "symbol")
+        held_symbol, held_doc = symbol[-1:], doc[-1:]
+    if len(held_symbol):
+        yield _pairs(held_symbol.view(np.uint64), held_doc, "symbol")
+
+
 def shared_symbols(texts: DataFrame, length: int) -> DataFrame:
     """(doc, symbols): the picked symbols of each document that another one may hold too."""
     def pick(batches):
@@ -125,35 +156,9 @@ def shared_symbols(texts: DataFrame, length: int) -> DataFrame:
                 new[1:] = (symbol[1:] != symbol[:-1]) | (own[1:] != own[:-1])
                 yield _pairs(symbol[new], part.column("doc").to_numpy()[own[new]], "symbol")
 
-    def compare(batches):
-        """Rows come sorted.  The ends of a task's range may go on in the next, so they count as shared."""
-        held_symbol, held_doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        first = True
-        for batch in batches:
-            symbol = np.concatenate((held_symbol, batch.column("symbol").to_numpy()))
-            doc = np.concatenate((held_doc, batch.column("doc").to_numpy()))
-            new = np.ones(len(symbol), bool)
-            new[1:] = (symbol[1:] != symbol[:-1]) | (doc[1:] != doc[:-1])
-            symbol, doc = symbol[new], doc[new]
-            same = symbol[1:] == symbol[:-1]
-            shared = np.zeros(len(symbol), bool)
-            shared[1:] |= same
-            shared[:-1] |= same
-            if first and len(symbol):
-                shared[symbol == symbol[0]] = True
-                first = False
-            # the last row waits for the next batch; one row stands for all before it
-            if len(symbol) > 1:
-                yield _pairs(symbol[:-1][shared[:-1]].view(np.uint64), doc[:-1][shared[:-1]], "symbol")
-                if shared[-1]:
-                    yield _pairs(symbol[-1:].view(np.uint64), doc[-1:], "symbol")
-            held_symbol, held_doc = symbol[-1:], doc[-1:]
-        if len(held_symbol):
-            yield _pairs(held_symbol.view(np.uint64), held_doc, "symbol")
-
     with passing(texts.mapInArrow(pick, "symbol long, doc long"), "symbols") as picked:
         return stored(picked.repartitionByRange("symbol", "doc").sortWithinPartitions("symbol", "doc")
-                      .mapInArrow(compare, "symbol long, doc long")
+                      .mapInArrow(shared_rows, "symbol long, doc long")
                       .groupBy("doc").agg(F.collect_set("symbol").alias("symbols")), "shared-symbols")
 
 

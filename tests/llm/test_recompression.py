@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import words as W
-from eventide.llm.recompression import LENGTH, picked_symbols, remove_repeats
+from eventide.llm.recompression import LENGTH, picked_symbols, remove_repeats, shared_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,7 +57,6 @@ def test_equals_brute_force(spark, seed):
 
 def test_equal_windows_pick_equal_symbols():
     texts = [t or "" for t in made_texts(3, 400)]
-    import pyarrow as pa
     data, offsets = W.text_bytes(pa.array(texts))
     starts, ends = W.spans(data, offsets, W.SPACE)
     h, owner = W.hash_spans(data, starts, ends), W.owners(starts, offsets)
@@ -66,5 +66,15 @@ def test_equal_windows_pick_equal_symbols():
     assert pairs.shape[1] == len(np.unique(window))
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_shared_rows_do_not_depend_on_the_batches(size):
+    # symbol 1 may go on from the range before, and 5 into the next
+    rows = [(1, 7)] * 5 + [(2, 1), (3, 1), (3, 1), (3, 4), (3, 6), (4, 2), (4, 2), (5, 9), (5, 9)]
+    table = pa.table({"symbol": [s for s, _ in rows], "doc": [d for _, d in rows]})
+    found = {(s, d) for batch in shared_rows(table.to_batches(max_chunksize=size))
+             for s, d in zip(*(c.to_pylist() for c in batch.columns), strict=True)}
+    assert found == {(1, 7), (3, 1), (3, 4), (3, 6), (5, 9)}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
