@@ -51,7 +51,7 @@ def scan_licenses(docs: DataFrame, rules: list[tuple[int, str, str, str]] | None
 
     patterns = F.create_map(*[x for keyword, found in by_keyword.items() for x in (
         F.lit(keyword), F.array(*[F.struct(
-            F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(f"^{pattern}(?= |$)").alias("pattern"))
+            F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(rf"^{pattern}(?= |\z)").alias("pattern"))
             for p, label, pattern in found]))])
 
     def places(words):

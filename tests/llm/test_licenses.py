@@ -18,6 +18,8 @@ CASES = [
     ("SPDX-License-Identifier: MIT", {"mit"}), ("mit der license", set()),
     ("é " * 3000 + "mit license " + "x " * 3000 + "cc by", {"mit"}),
     ("all rights reserved. " * 500, set()),
+    # these line ends belong to the word before them
+    ("all rights reserved\x85", set()), ("cc by\u2028", set()),
 ]
 
 
