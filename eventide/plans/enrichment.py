@@ -101,15 +101,22 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrichment_misses(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids without a usable lookup entry, their volume, and whether a variant id exists."""
+    """Ids without a usable lookup entry, their volume, and whether a variant id exists.
+
+    A variant differs from the id only in case or surrounding white space; the
+    entry of exactly the same id is not one.
+    """
     t = Tables(spark, folder)
     counts = dec.valid_messages(t.records(), fields=["id"]).groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
     lookup = t.lookup()
     usable = lookup.where(F.col("enrichmentData").isNotNull()).select(F.col("id").alias("_u"))
     misses = counts.join(usable, counts["id"] == usable["_u"], "left_anti")
-    norms = lookup.select(normalized_id(F.col("id")).alias("_norm")).distinct()
-    return (misses.join(norms, normalized_id(F.col("id")) == F.col("_norm"), "left")
-            .select("id", "messages", F.col("_norm").isNotNull().alias("variant_hit")))
+    # an entry with another id exists when the least or the greatest one differs
+    variants = lookup.groupBy(normalized_id(F.col("id")).alias("_norm")).agg(
+        F.min("id").alias("_least"), F.max("id").alias("_greatest"))
+    other = (F.col("_least") != F.col("id")) | (F.col("_greatest") != F.col("id"))
+    return (misses.join(variants, normalized_id(F.col("id")) == F.col("_norm"), "left")
+            .select("id", "messages", F.coalesce(other, F.lit(False)).alias("variant_hit")))
 
 
 def retry_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -264,7 +264,7 @@ def tune_window_size(spark: SparkSession, folder: str, target: float = 0.8,
 
 def window_counts_per_key(spark: SparkSession, folder: str, window_ms: int = 60000) -> DataFrame:
     """Valid messages per id and one-minute tumbling arrival window."""
-    return win.count_per_window(_valid(spark, folder), window_ms)
+    return win.count_per_window(_valid(spark, folder, [*TIMING_FIELDS, "data"]), window_ms)
 
 
 def sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:

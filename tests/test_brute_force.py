@@ -374,8 +374,10 @@ def test_key_reports(spark, case):
             for i, n in per_id.items() if len(by_norm[norm_id(i)]) > 1]
     got = reports.id_variants(spark, folder)
     assert spark_rows(got) == _rows(want, got.columns)
-    lk_norms = {norm_id(k) for k in ref.lookup}
-    want = [{"id": i, "messages": n, "variant_hit": norm_id(i) in lk_norms} for i, n in per_id.items()
+    entries = defaultdict(set)
+    for k in ref.lookup:
+        entries[norm_id(k)].add(k)
+    want = [{"id": i, "messages": n, "variant_hit": bool(entries[norm_id(i)] - {i})} for i, n in per_id.items()
             if i not in ref.lookup or ref.lookup[i]["enrichmentData"] is None]
     got = enrichment.enrichment_misses(spark, folder)
     assert spark_rows(got) == _rows(want, got.columns)
