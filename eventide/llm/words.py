@@ -111,3 +111,17 @@ def windows(hashes: np.ndarray, n: int) -> np.ndarray:
 def within(owner: np.ndarray, n: int) -> np.ndarray:
     """Which windows of ``n`` items lie inside one text."""
     return owner[:len(owner) - n + 1] == owner[n - 1:] if len(owner) >= n else np.zeros(0, bool)
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
+    """Each row's spans as one text, with single spaces between them."""
+    # each span with the byte after it, except a row's last one
+    more = np.zeros(len(starts), np.int64)
+    more[:-1] = owner[1:] == owner[:-1]
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[starts] += 1
+    np.add.at(edge, ends + more, -1)
+    taken = np.cumsum(edge[:-1], dtype=np.int8) > 0
+    clean = np.where(SPACE[data], np.uint8(0x20), data)[taken]
+    to = np.concatenate(([0], np.cumsum(np.bincount(owner, ends - starts + more, rows)))).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(rows, pa.py_buffer(to), pa.py_buffer(clean)).cast(pa.string())
