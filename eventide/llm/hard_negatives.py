@@ -119,7 +119,9 @@ def _in_blocks(anchors: DataFrame, rows: DataFrame, group: list[str], pick: Call
     other = rows.join(blocks, group).withColumns({"anchor": F.lit(False), "j": deal("row_blocks")})
     met = mine.withColumn("j", every("row_blocks")).unionByName(
         other.withColumn("i", every("anchor_blocks")), allowMissingColumns=True).drop("anchor_blocks", "row_blocks")
-    return met.groupBy(*group, "i", "j").applyInArrow(
+    # a block is little data but much work, so blocks must not be gathered into few tasks by their size
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return met.repartition(tasks, *group, "i", "j").groupBy(*group, "i", "j").applyInArrow(
         _scored(pick), "anchor_id long, positive_id long, positive_score long, other_id long, score long")
 
 
