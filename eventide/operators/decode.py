@@ -57,6 +57,12 @@ def valid_messages(records: DataFrame, dedupe: bool = True, keep_topic: bool = F
     return out if keep_topic else out.drop("topic")
 
 
+def decode_with(records: DataFrame, *columns: str) -> DataFrame:
+    """Valid messages, copies included, beside further columns of their records."""
+    c = classify_records(records, dedupe=False, extra={name: F.col(name) for name in columns})
+    return c.where(F.col("reason").isNull()).select(*DECODED_FIELDS, *columns)
+
+
 def invalid_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Invalid records with the first reason they fail validation."""
     c = classify_records(records, dedupe=False).where(F.col("reason").isNotNull())

@@ -5,10 +5,11 @@ broadcast only after its size has been measured against a limit; above the
 limit the join shuffles both sides and adaptive execution splits a hot key.
 
 Remote lookups run on executors in ``mapInArrow``: each task keeps at most
-``capacity`` requests in flight on a thread pool, retries failed attempts with
-doubling backoff, and applies a deadline to all attempts of a row.  The fetch
-function and the clock are injectable, so the same stage runs against a real
-HTTP service or replays recorded replies.
+``capacity`` requests in flight, whichever batches their rows came in, retries
+failed attempts with doubling backoff, and applies a deadline to all attempts of
+a row.  Rows go on as their lookups finish.  The fetch function and the clock are
+injectable, so the same stage runs against a real HTTP service or replays
+recorded replies.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, broadcast_if_small
+from eventide.operators.flow import Flow, by_batch
 
 # The lookup stage runs this module's code on executors; shipping it by value
 # means executors need no installed copy of the package.
@@ -199,6 +200,7 @@ class LookupResult:
     succeeded: bool
     elapsed_ms: int
     timed_out: bool
+    started_ms: int = 0
 
 
 def lookup_with_retries(request_for: Callable[[int], Request], fetch: Callable[..., Reply],
@@ -253,7 +255,12 @@ REMOTE_COLUMNS = [
     T.StructField("succeeded", T.BooleanType(), True),
     T.StructField("elapsed_ms", T.LongType(), True),
     T.StructField("outcome", T.StringType(), True),
-    T.StructField("peak_in_flight", T.IntegerType(), True),
+]
+PEAK_COLUMN = T.StructField("peak_in_flight", T.IntegerType(), True)
+SHARE_COLUMNS = [
+    T.StructField("lookup_started_ms", T.LongType(), True),
+    T.StructField("shared", T.BooleanType(), True),
+    T.StructField("wait_ms", T.LongType(), True),
 ]
 
 
@@ -263,7 +270,8 @@ def enrich_remote(messages: DataFrame, url: str = "http://localhost:8000/enrich"
                   policy: RetryPolicy = RetryPolicy(),
                   deadline_ms: int | None = 10000, capacity: int = 100, tasks: int | None = 5,
                   on_timeout: str = "passthrough", context_col: str | None = None,
-                  keep_peak: bool = False, replay_workers: int = 2) -> DataFrame:
+                  keep_peak: bool = False, replay_workers: int = 2, share: bool = False,
+                  time_col: str = "processingTimestamp") -> DataFrame:
     """Look up every row's id at a remote service; one request per attempt, no cache.
 
     A 2xx reply's body becomes ``enrichmentData`` verbatim.  When all attempts
@@ -273,89 +281,97 @@ def enrich_remote(messages: DataFrame, url: str = "http://localhost:8000/enrich"
     ``on_timeout='fail'``.  Adds attempts, succeeded, elapsed_ms and outcome.
 
     ``tasks`` lookup tasks each keep at most ``capacity`` requests in flight,
-    so the service sees at most ``tasks * capacity`` concurrent requests.
-    Each task runs that many workers pulling rows from a shared queue.  When
+    so the service sees at most ``tasks * capacity`` concurrent requests.  A slow
+    lookup holds up no other row, of its own batch or a later one.  When
     replaying recorded replies nothing waits, so ``replay_workers`` (fewer)
     threads give the same rows without contending for the interpreter.
-    Lookups are side effects that rerun on task retry: persist the result
+
+    With ``share``, a row whose id has a lookup under way takes that lookup's
+    answer; an answer that is there is never used again.  The rows of an id then
+    go to one task.  This adds lookup_started_ms, shared and wait_ms.  A replay
+    takes ``time_col`` as the moment a row asks; ids must then have few rows each
+    moment, as after a debounce.
+
+    Lookups are side effects that rerun on task retry: write the result
     before using it twice.
     """
     if on_timeout not in ("passthrough", "fail"):
         raise ValueError("on_timeout must be 'passthrough' or 'fail'")
     fetch_factory = fetch_factory or HttpFetch
     clock_factory = clock_factory or WallClock
-    in_schema = messages.schema
-    out_fields = [f for f in in_schema.fields if f.name != context_col]
-    out_schema = T.StructType(out_fields + REMOTE_COLUMNS[: 5 if keep_peak else 4])
+    real = getattr(clock_factory, "real", True)
+    added = REMOTE_COLUMNS + [PEAK_COLUMN] * keep_peak + SHARE_COLUMNS * share
+    out_schema = T.StructType([f for f in messages.schema.fields if f.name != context_col] + added)
     names = [f.name for f in out_schema.fields]
-    workers = capacity if getattr(clock_factory, "real", True) else min(capacity, replay_workers)
+    # a replayed index of lookups under way needs the rows in order
+    workers = capacity if real else 1 if share else min(capacity, replay_workers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = fetch_factory()
         gauge = _InFlight()
+        last: tuple[str, LookupResult] | None = None
+
+        def read(batch: pa.RecordBatch):
+            ids = batch.column("id").to_pylist()
+            context = batch.column(context_col).to_pylist() if context_col else [None] * len(ids)
+            asked = batch.column(time_col).to_pylist() if share and not real else [None] * len(ids)
+            return zip(ids, context, asked, strict=True)
 
-        def one(id_, ctx):
-            clock = clock_factory()
+        def held_ms(result: LookupResult) -> int:
+            """How long a lookup is under way: the deadline ends it."""
+            return result.elapsed_ms if deadline_ms is None else min(result.elapsed_ms, deadline_ms)
 
-            def request_for(attempt: int) -> Request:
-                return Request(request_url(url, id_), id_, attempt, ctx)
+        def look_up(item) -> LookupResult:
+            nonlocal last
+            id_, context, asked = item
+            if asked is not None and last and last[0] == id_ and asked < last[1].started_ms + held_ms(last[1]):
+                return last[1]
 
-            def counted(req: Request, left):
+            def counted(request: Request, left):
                 with gauge:
-                    return fetch(req, left)
-
-            return lookup_with_retries(request_for, counted, policy, deadline_ms, clock)
-
-        def lookup_all(pool, ids, ctxs):
-            results: list[LookupResult | None] = [None] * len(ids)
-            queue = iter(range(len(ids)))
-            lock = threading.Lock()
-
-            def worker():
-                while True:
-                    with lock:
-                        i = next(queue, None)
-                    if i is None:
-                        return
-                    results[i] = one(ids[i], ctxs[i])
-
-            for f in [pool.submit(worker) for _ in range(min(workers, len(ids)))]:
-                f.result()
-            return results
-
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            for batch in batches:
-                ids = batch.column("id").to_pylist()
-                ctxs = (batch.column(context_col).to_pylist() if context_col
-                        else [None] * batch.num_rows)
-                results = lookup_all(pool, ids, ctxs)
-                cols = {n: batch.column(n) for n in batch.schema.names if n != context_col}
-                own = cols["enrichmentData"].to_pylist()
-                enriched, outcome = [], []
-                for r, o in zip(results, own):
-                    if r.timed_out:
-                        if on_timeout == "fail":
-                            raise LookupTimeout(
-                                f"lookup timeout: a row missed its {deadline_ms} ms deadline "
-                                f"after {r.attempts} attempts ({r.elapsed_ms} ms)")
-                        enriched.append(o)
-                        outcome.append("timeout")
-                    elif r.succeeded:
-                        enriched.append(r.body)
-                        outcome.append("enriched")
-                    else:
-                        enriched.append(o)
-                        outcome.append("fallback")
-                cols["enrichmentData"] = pa.array(enriched, pa.string())
+                    return fetch(request, left)
+
+            started = int(time.time() * 1000) if asked is None else asked
+            result = lookup_with_retries(lambda attempt: Request(request_url(url, id_), id_, attempt, context),
+                                         counted, policy, deadline_ms, clock_factory())
+            result.started_ms = started
+            last = (id_, result)
+            return result
+
+        def outcome(result: LookupResult) -> str:
+            if result.timed_out and on_timeout == "fail":
+                raise LookupTimeout(f"lookup timeout: a row missed its {deadline_ms} ms deadline "
+                                    f"after {result.attempts} attempts ({result.elapsed_ms} ms)")
+            return "timeout" if result.timed_out else "enriched" if result.succeeded else "fallback"
+
+        flow = Flow(batches, read, look_up, workers, key=(lambda item: item[0]) if share and real else None)
+        for group in flow.results():
+            for batch, entries in by_batch(group):
+                results = [result for _, result, _ in entries]
+                outcomes = [outcome(r) for r in results]
+                own = batch.column("enrichmentData").to_pylist()
+                cols = dict(zip(batch.schema.names, batch.columns, strict=True))
+                cols["enrichmentData"] = pa.array(
+                    [r.body if o == "enriched" else kept for r, o, kept in zip(results, outcomes, own, strict=True)], pa.string())
                 cols["attempts"] = pa.array([r.attempts for r in results], pa.int32())
                 cols["succeeded"] = pa.array([r.succeeded for r in results], pa.bool_())
                 cols["elapsed_ms"] = pa.array([r.elapsed_ms for r in results], pa.int64())
-                cols["outcome"] = pa.array(outcome, pa.string())
-                if keep_peak:
-                    cols["peak_in_flight"] = pa.array([gauge.peak] * batch.num_rows, pa.int32())
+                cols["outcome"] = pa.array(outcomes, pa.string())
+                cols["peak_in_flight"] = pa.array([gauge.peak] * len(results), pa.int32())
+                if share:
+                    asked = [row.taken_ms if row.item[2] is None else row.item[2] for row, _, _ in entries]
+                    cols["lookup_started_ms"] = pa.array([r.started_ms for r in results], pa.int64())
+                    cols["shared"] = pa.array([waited or (not real and r.started_ms != at)
+                                               for (_, r, waited), at in zip(entries, asked, strict=True)], pa.bool_())
+                    cols["wait_ms"] = pa.array([max(r.started_ms + held_ms(r) - at, 0)
+                                                for r, at in zip(results, asked, strict=True)], pa.int64())
                 yield pa.RecordBatch.from_arrays([cols[n] for n in names], names=names)
 
-    source = messages.repartition(tasks) if tasks else messages
+    if share:
+        source = messages.repartition(tasks, "id") if tasks else messages.repartition("id")
+        source = source if real else source.sortWithinPartitions("id", time_col)
+    else:
+        source = messages.repartition(tasks) if tasks else messages
     return source.mapInArrow(run, out_schema)
 
 

@@ -27,12 +27,12 @@ def enrich_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replayed(rows: DataFrame, t: Tables, deadline_ms: int | None, on_timeout: str = "passthrough",
-              max_retries: int = 3, capacity: int = 100, tasks: int = 5) -> DataFrame:
+              max_retries: int = 3, capacity: int = 100, tasks: int = 5, workers: int = 2) -> DataFrame:
     """Remote lookups against the recorded replies of the lookup service."""
     return enrich_remote(attach_replies(rows, t.replies()), fetch_factory=ReplayFetch,
                          clock_factory=ReplayClock, policy=RetryPolicy(max_retries=max_retries),
                          deadline_ms=deadline_ms, capacity=capacity, tasks=tasks,
-                         on_timeout=on_timeout, context_col="_replies")
+                         on_timeout=on_timeout, context_col="_replies", replay_workers=workers)
 
 
 def enrich_retry_fallback(spark: SparkSession, folder: str, tasks: int = 5) -> DataFrame:
@@ -48,7 +48,7 @@ def enrich_retry_fallback(spark: SparkSession, folder: str, tasks: int = 5) -> D
 def enrich_concurrent(spark: SparkSession, folder: str) -> DataFrame:
     """Remote lookups with bounded concurrency and a 10 s per-row deadline; late rows pass through."""
     t = Tables(spark, folder)
-    out = _replayed(dec.valid_messages(t.records()), t, deadline_ms=10000)
+    out = _replayed(dec.valid_messages(t.records()), t, deadline_ms=10000, workers=100)
     return out.select("partition", "offset", *MESSAGE_FIELDS, "attempts", "elapsed_ms", "outcome")
 
 
@@ -89,6 +89,19 @@ def enrich_remote_job(spark: SparkSession, folder: str) -> DataFrame:
         *job.JOB_COLUMNS, "attempts", "elapsed_ms", "outcome")
 
 
+def shared_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job with the remote service, where rows of an id share a lookup that is still under way."""
+    t = Tables(spark, folder)
+    base = scratch_path(spark, "shared-lookup-job")
+    s = job.load_settings(overrides={
+        "source.path": t.path("topic_records"), "sink.path": f"{base}/out",
+        "quarantine.path": f"{base}/quarantine", "enrichment.mode": "replay", "enrichment.share": True,
+        "enrichment.replies.path": t.path("lookup_replies"),
+        "enrichment.on.timeout": "passthrough", "clock": "replay"})
+    return job.run_batch(spark, s, f"{base}/rows").select(
+        *job.JOB_COLUMNS, "attempts", "outcome", "lookup_started_ms", "shared", "wait_ms")
+
+
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of the window start: debounced rows, how many the lookup enriched and missed."""
     rows = debounce_enrich_job(spark, folder)

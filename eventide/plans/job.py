@@ -59,6 +59,7 @@ class JobSettings:
     enrichment_timeout_ms: int = 10000
     enrichment_max_retries: int = 3
     enrichment_capacity: int = 100
+    enrichment_share: bool = False
     enrichment_on_timeout: str = "fail"
     enrichment_mode: str = "table"
     enrichment_lookup_path: str = ""
@@ -99,7 +100,7 @@ def load_settings(path: str | None = None, env: Mapping[str, str] | None = None,
         if raw is None:
             continue
         typ = type(getattr(settings, f.name))
-        setattr(settings, f.name, typ(raw))
+        setattr(settings, f.name, raw.strip().lower() == "true" if typ is bool else typ(raw))
     for k, v in (overrides or {}).items():
         setattr(settings, k.replace(".", "_"), v)
     return settings
@@ -149,7 +150,7 @@ def enricher(spark: SparkSession, s: JobSettings,
     remote = partial(enrich_remote, url=s.enrichment_api_url,
                      policy=RetryPolicy(max_retries=s.enrichment_max_retries),
                      deadline_ms=s.enrichment_timeout_ms, capacity=s.enrichment_capacity,
-                     tasks=s.enrichment_parallelism, on_timeout=s.enrichment_on_timeout)
+                     tasks=s.enrichment_parallelism, on_timeout=s.enrichment_on_timeout, share=s.enrichment_share)
     if s.enrichment_mode == "replay":
         replies = read_lookup_replies(spark, s.enrichment_replies_path)
         return lambda rows: remote(attach_replies(rows, replies), fetch_factory=ReplayFetch,

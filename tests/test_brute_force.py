@@ -108,6 +108,21 @@ def test_enrich_lookup(spark, case):
     assert spark_rows(got) == _rows(want, got.columns)
 
 
+def test_shared_lookup_job(spark, case):
+    folder, _ = case
+    alone = sorted(enrichment.enrich_remote_job(spark, folder).collect(), key=lambda r: (r.id, r.window_start_ms))
+    want, last = [], None
+    for r in alone:
+        at, held = r.processingTimestamp, min(r.elapsed_ms, 10000)
+        shared = last is not None and last[0] == r.id and at < last[1] + held
+        started = last[1] if shared else at
+        last = (r.id, started)
+        want.append({**r.asDict(), "lookup_started_ms": started, "shared": shared, "wait_ms": started + held - at})
+    got = enrichment.shared_lookup_job(spark, folder)
+    assert spark_rows(got) == _rows(want, got.columns)
+    assert any(r["shared"] for r in want)
+
+
 def test_enrich_remote_job_and_budget_sweep(spark, case):
     folder, ref = case
     got = enrichment.enrich_remote_job(spark, folder)

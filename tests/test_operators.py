@@ -251,6 +251,81 @@ def test_remote_stage_bounds_in_flight_and_keeps_rows(spark):
     assert max(peaks) > 1 and max(peaks) <= 4
 
 
+class OneSlow:
+    """A fake service that answers at once, but the first id only once 300 others have been asked."""
+
+    def __init__(self):
+        self.asked, self.enough = 0, threading.Event()
+
+    def __call__(self, request, left=None):
+        self.asked += 1
+        if self.asked > 300:
+            self.enough.set()
+        late = request.id == "0" and not self.enough.wait(20)
+        return Reply(200, "others waited" if late else str(self.asked), 1)
+
+
+def test_a_slow_lookup_holds_up_no_other_row(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        m = spark.range(400).selectExpr("cast(id as string) id", "cast(null as string) enrichmentData").coalesce(1)
+        out = enrich_remote(m, fetch_factory=OneSlow, deadline_ms=None, capacity=3, tasks=None, keep_peak=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len({r.id for r in out}) == len(out) == 400
+    slow = next(r for r in out if r.id == "0")
+    assert int(slow.enrichmentData) > 300 and max(r.peak_in_flight for r in out) <= 3
+
+
+def test_a_failing_lookup_function_fails_the_job(spark):
+    class Broken:
+        def __call__(self, request, left=None):
+            raise RuntimeError("no route")
+
+    m = spark.createDataFrame([("a", None)] * 50, "id string, enrichmentData string")
+    with pytest.raises(Exception, match="no route"):
+        enrich_remote(m, fetch_factory=Broken, capacity=5).collect()
+
+
+class CountedFetch:
+    """A fake service that numbers its requests; each takes half a second."""
+
+    def __init__(self):
+        self.asked, self.lock = 0, threading.Lock()
+
+    def __call__(self, request, left=None):
+        with self.lock:
+            self.asked += 1
+            number = self.asked
+        time.sleep(0.5)
+        return Reply(200, str(number), 500)
+
+
+def test_rows_share_a_lookup_under_way_only_when_asked_to(spark):
+    m = spark.createDataFrame([("ab"[i % 2], None) for i in range(60)], "id string, enrichmentData string").coalesce(1)
+    alone = enrich_remote(m, fetch_factory=CountedFetch, tasks=1)
+    assert "shared" not in alone.columns and len({r.enrichmentData for r in alone.collect()}) == 60
+    out = enrich_remote(m, fetch_factory=CountedFetch, tasks=1, share=True).collect()
+    assert len(out) == 60 and {r.enrichmentData for r in out} == {"1", "2"}
+    assert sum(not r.shared for r in out) == 2 and all(r.wait_ms <= 600 for r in out)
+
+
+def test_replayed_lookups_are_shared_while_under_way(spark):
+    class Slow:
+        def __call__(self, request, left=None):
+            return Reply(200, "x", {"a": 3000, "b": 12000, "c": 0}[request.id])
+
+    rows = [(i, None, t) for i, times in {"a": [0, 2000, 3000, 5999, 6000], "b": [0, 9999, 10000], "c": [0, 1]}.items()
+            for t in times]
+    m = spark.createDataFrame(rows, "id string, enrichmentData string, processingTimestamp long")
+    out = enrich_remote(m, fetch_factory=Slow, clock_factory=ReplayClock, tasks=2, share=True).collect()
+    got = {(r.id, r.processingTimestamp): (r.lookup_started_ms, r.shared, r.wait_ms) for r in out}
+    assert got == {("a", 0): (0, False, 3000), ("a", 2000): (0, True, 1000), ("a", 3000): (3000, False, 3000),
+                   ("a", 5999): (3000, True, 1), ("a", 6000): (6000, False, 3000), ("b", 0): (0, False, 10000),
+                   ("b", 9999): (0, True, 1), ("b", 10000): (10000, False, 10000), ("c", 0): (0, False, 0),
+                   ("c", 1): (1, False, 0)}
+
+
 def test_remote_stage_deadline_policies(spark):
     class Late:
         def __call__(self, request, left=None):

@@ -12,7 +12,7 @@ from eventide.plans.tables import Tables
 from eventide.session import scratch_path
 from eventide.streaming import jobs
 from eventide.streaming.landing import land_in_arrival_order, landed_glob
-from eventide.streaming.window_job import StreamJob
+from eventide.streaming.window_job import StreamJob, batch_log, kafka_reads
 
 
 @pytest.fixture(scope="module")
@@ -48,14 +48,28 @@ def test_partition_read_late_loses_nothing(spark, small, batch_job):
     assert spark_rows(run.rows().select(*job.JOB_COLUMNS)) == batch_job
 
 
-def test_record_behind_the_lateness_stops_the_run(spark, small):
+def test_partition_read_behind_the_lateness_is_corrected(spark, small, batch_job):
     work = scratch_path(spark, "too-late")
     records = Tables(spark, small).raw_records()
-    records.where(F.col("partition") % 2 == 0).write.parquet(f"{work}/source/fast")
-    table_job(spark, small, f"{work}/source/*", f"{work}/job").run_available()
-    records.where(F.col("partition") % 2 == 1).write.parquet(f"{work}/source/slow")
-    with pytest.raises(RuntimeError, match="behind the watermark"):
-        table_job(spark, small, f"{work}/source/*", f"{work}/job").run_available()
+    for name, part in [("fast", F.col("partition") % 2 == 0), ("slow", F.col("partition") % 2 == 1)]:
+        records.where(part).write.parquet(f"{work}/source/{name}")
+        run = table_job(spark, small, f"{work}/source/*", f"{work}/job")
+        run.run_available()
+    late = spark.read.parquet(f"{work}/job/late")
+    assert 0 < late.count() < records.count() and late.select("partition").where("partition % 2 = 0").count() == 0
+    emitted = spark.read.parquet(f"{work}/job/topic").count()
+    assert run.correct().count() == 0 and spark.read.parquet(f"{work}/job/topic").count() == emitted
+    run.flush()
+    assert spark_rows(run.rows().select(*job.JOB_COLUMNS)) == batch_job
+    assert spark_rows(run.quarantined()) == spark_rows(topic_jobs.decode_error_report(spark, small))
+
+
+def test_offsets_read_by_each_micro_batch(spark, tmp_path):
+    (tmp_path / "offsets").mkdir()
+    for n, (mark, ends) in enumerate([(0, '{"t":{"0":5,"1":2}}'), (70, '{"t":{"0":5,"1":9}}')]):
+        (tmp_path / "offsets" / str(n)).write_text(f'v1\n{{"batchWatermarkMs":{mark}}}\n{ends}')
+    got = kafka_reads(batch_log(spark, str(tmp_path))).collect()
+    assert sorted(map(tuple, got)) == [("t", 0, 0, 5, 0), ("t", 1, 0, 2, 0), ("t", 1, 2, 9, 70)]
 
 
 def test_flush_ends_the_stream_and_quarantines_each_invalid_record_once(spark, small):
