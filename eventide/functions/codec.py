@@ -1,4 +1,4 @@
-"""JSON message codec as Spark column expressions.
+"""JSON codec as Spark column expressions, driven by a declared list of fields.
 
 Decoding runs entirely in the JVM: the value is decoded as UTF-8 (bad bytes
 become U+FFFD), parsed once into a VARIANT with Spark's strict parser, and the
@@ -7,34 +7,59 @@ field types are read from the variant.  A record is valid when
 * its value is not null,
 * the text is exactly one JSON object (double-quoted strings, JSON white space
   around it allowed) with no repeated top-level key,
-* ``id`` is a string or an integer (kept as its decimal text),
-* ``timestamp`` is a 64-bit integer (not quoted, no fraction or exponent),
-* ``data`` is present and a string or null,
-* ``processingTimestamp``, if present, is an integer or null, and
-  ``enrichmentData``, if present, a string or null.
+* every required field is present, and not null unless it is ``nullable``,
+* every declared field that is present and not null has its type: a string, or a
+  64-bit integer (not quoted, no fraction or exponent).
 
 Other keys are ignored and key names are case-sensitive.  An invalid record
-gets the first reason that applies, in the order of ``REASONS``.
+gets the first reason that applies: ``null_value``, ``bad_json``,
+``repeated_key``, then ``missing_<field>`` or ``bad_<field>`` for the required
+fields in their order, then ``bad_optional``.
+
+``MESSAGE`` declares the topic's own messages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Reasons a record is invalid, in the order they are checked.
-REASONS = [
-    "null_value",
-    "bad_json",
-    "repeated_key",
-    "missing_id",
-    "bad_id",
-    "missing_timestamp",
-    "bad_timestamp",
-    "missing_data",
-    "bad_data",
-    "bad_optional",
-]
+
+@dataclass(frozen=True)
+class Field:
+    """One field of a message type; ``type`` is ``string`` or ``bigint``.
+
+    ``digits`` lets a string field be sent as an integer of any length, which is
+    kept as its decimal text.
+    """
+
+    name: str
+    type: str = "string"
+    required: bool = True
+    nullable: bool = False
+    digits: bool = False
+
+    def __post_init__(self) -> None:
+        if self.type not in ("string", "bigint"):
+            raise ValueError(f"field {self.name}: type must be string or bigint, not {self.type}")
+        if any(c in self.name for c in "'\"\\"):
+            raise ValueError(f"field {self.name}: a name cannot hold quotes or backslashes")
+
+    @property
+    def path(self) -> str:
+        return f"$.{self.name}" if self.name.isidentifier() else f"$['{self.name}']"
+
+
+MESSAGE = (
+    Field("id", digits=True),
+    Field("timestamp", "bigint"),
+    Field("data", nullable=True),
+    Field("processingTimestamp", "bigint", required=False),
+    Field("enrichmentData", required=False),
+)
 
 
 def tolerate_repeated_keys(spark: SparkSession) -> None:
@@ -51,21 +76,6 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-_FIELD_TYPES = [
-    ("id", "string"),
-    ("timestamp", "bigint"),
-    ("data", "string"),
-    ("processingTimestamp", "bigint"),
-    ("enrichmentData", "string"),
-]
-_FIELDS = [f for f, _ in _FIELD_TYPES]
-
-
-def _type_of(v: Column, field: str) -> Column:
-    """Variant type name of a top-level field; SQL null when the key is absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-
-
 def _one_value(text: Column) -> Column:
     """True when the text is exactly one element of a JSON array, with or without a second after it."""
     length = lambda end: F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
@@ -85,68 +95,67 @@ def _one_object_root(text: Column) -> Column:
     return ends_with_brace & (only_brace | _one_value(text))
 
 
-def decode_value(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``raw``, ``reason`` and the five message fields for a binary column.
+def decode_value(df: DataFrame, value: str = "value", fields: Sequence[Field] = MESSAGE) -> DataFrame:
+    """Add ``raw``, ``reason`` and the declared fields for a binary or text column.
 
     ``raw`` is the decoded text and ``reason`` is null for a valid record;
-    the message fields are null unless the record is valid.  The work is
+    the fields are null unless the record is valid.  The work is
     staged over several projections so the text is parsed into a variant
     once per record, each field is looked up in it once, and every check
     reads those results.
     """
     tolerate_repeated_keys(df.sparkSession)
     keep = [c for c in df.columns]
+    at = range(len(fields))
     staged = df.select(*keep, value_text(F.col(value)).alias("raw"))
     staged = staged.select(*keep, "raw", F.try_parse_json("raw").alias("_v"))
     v, text = F.col("_v"), F.col("raw")
-    single_root = _one_object_root(text)
     # Each field's sub-variant is looked up once; its type and value are
     # both read from it.
+    found = [f"_f_{i}" for i in at]
     staged = staged.select(
-        *keep, "raw", "_v",
-        F.coalesce(single_root, F.lit(False)).alias("_single"),
-        *[F.variant_get(v, f"$.{f}", "variant").alias(f"_f_{f}") for f in _FIELDS],
-        F.when(v.isNotNull(), F.json_object_keys(text)).alias("_parse_keys"),
-    )
-    keys = F.col("_parse_keys")
-    id_type = F.schema_of_variant(F.col("_f_id"))
+        *keep, "raw", "_v", F.coalesce(_one_object_root(text), F.lit(False)).alias("_single"),
+        *[F.variant_get(v, f.path, "variant").alias(found[i]) for i, f in enumerate(fields)])
+    types = [f"_t_{i}" for i in at]
+    present = sum((F.col(c).isNotNull().cast("int") for c in found), F.lit(0))
+    colons = F.length(text) - F.length(F.replace(text, F.lit(":")))
     staged = staged.select(
-        *keep, "raw", "_v", "_single", *[f"_f_{f}" for f in _FIELDS],
+        *keep, "raw", "_single", *found,
         (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.col("_single")).alias("_obj"),
-        *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_t_{f}") for f in _FIELDS],
-        (F.size(keys) != F.size(F.array_distinct(keys))).alias("_repeated"),
+        *[F.schema_of_variant(F.col(found[i])).alias(types[i]) for i in at],
+        # every key has a colon, so only a text with more colons than fields can repeat one
+        F.when(v.isNotNull() & (colons > present), F.json_object_keys(text)).alias("_keys"))
+    keys = F.col("_keys")
+    long = {i: f"_long_{i}" for i, f in enumerate(fields) if f.digits}
+    staged = staged.select(
+        *keep, "raw", "_obj", *found, *types, (F.size(keys) != F.size(F.array_distinct(keys))).alias("_repeated"),
         # integers beyond 64 bits parse as decimals or doubles; their digits are in the text
-        F.when(id_type.startswith("DECIMAL") | (id_type == "DOUBLE"),
-               F.regexp_extract(F.get_json_object(text, "$.id"), "^-?[0-9]+$", 0)).alias("_long_id"),
-    )
-
-    def t(f: str) -> Column:
-        return F.col(f"_t_{f}")
-
-    reason = (
-        F.when(F.col(value).isNull(), F.lit("null_value"))
-        .when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("bad_json"))
-        .when(F.col("_repeated"), F.lit("repeated_key"))
-        .when(t("id").isNull(), F.lit("missing_id"))
-        .when(~t("id").isin("STRING", "BIGINT") & (F.coalesce("_long_id", F.lit("")) == ""), F.lit("bad_id"))
-        .when(t("timestamp").isNull(), F.lit("missing_timestamp"))
-        .when(t("timestamp") != "BIGINT", F.lit("bad_timestamp"))
-        .when(t("data").isNull(), F.lit("missing_data"))
-        .when(~t("data").isin("STRING", "VOID"), F.lit("bad_data"))
-        .when(t("processingTimestamp").isNotNull()
-              & ~t("processingTimestamp").isin("BIGINT", "VOID"), F.lit("bad_optional"))
-        .when(t("enrichmentData").isNotNull()
-              & ~t("enrichmentData").isin("STRING", "VOID"), F.lit("bad_optional"))
-    )
+        *[F.when(F.col(types[i]).startswith("DECIMAL") | (F.col(types[i]) == "DOUBLE"),
+                 F.regexp_extract(F.get_json_object(text, fields[i].path), "^-?[0-9]+$", 0)).alias(c)
+          for i, c in long.items()])
+
+    reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
+              .when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("bad_json"))
+              .when(F.col("_repeated"), F.lit("repeated_key")))
+    for i, f in sorted(enumerate(fields), key=lambda x: not x[1].required):
+        kind = F.col(types[i])
+        allowed = [f.type.upper(), *["BIGINT"] * f.digits, *["VOID"] * (f.nullable or not f.required)]
+        bad = ~kind.isin(allowed)
+        if f.digits:
+            bad = bad & (F.coalesce(long[i], F.lit("")) == "")
+        if f.required:
+            reason = reason.when(kind.isNull(), F.lit(f"missing_{f.name}")).when(bad, F.lit(f"bad_{f.name}"))
+        else:
+            reason = reason.when(kind.isNotNull() & bad, F.lit("bad_optional"))
     # The reason leaves through a one-element generator.  A filter on it
     # (such as "valid only") then stays above the parse; pushed below it,
     # Catalyst would inline the parse into the filter once per check.
-    staged = staged.select(*keep, "raw", "_long_id", *[f"_f_{f}" for f in _FIELDS],
-                           F.explode(F.array(reason)).alias("reason"))
+    staged = staged.select(*keep, "raw", *long.values(), *found, F.explode(F.array(reason)).alias("reason"))
     valid = F.col("reason").isNull()
-    fields = {f: F.variant_get(F.col(f"_f_{f}"), "$", typ) for f, typ in _FIELD_TYPES}
-    fields["id"] = F.when(F.col("_long_id").isNotNull(), F.col("_long_id")).otherwise(fields["id"])
-    return staged.select(*keep, "raw", "reason", *[F.when(valid, c).alias(f) for f, c in fields.items()])
+    values = [F.variant_get(F.col(found[i]), "$", f.type) for i, f in enumerate(fields)]
+    for i, c in long.items():
+        values[i] = F.coalesce(c, values[i])
+    return staged.select(*keep, "raw", "reason", *[F.when(valid, c).alias(f.name) for f, c in zip(fields, values, strict=True)])
 
 
 def is_json_columns(value: Column) -> dict[str, Column]:
@@ -173,21 +182,19 @@ def is_json_columns(value: Column) -> dict[str, Column]:
     return {"raw": text, "is_json": is_json, "json_type": json_type, "top_keys": top_keys}
 
 
-def encode_json(id_: Column, timestamp: Column, data: Column,
-                processing_timestamp: Column, enrichment_data: Column) -> Column:
-    """Compact JSON text of a message.
+def encode_fields(fields: Sequence[Field], values: Sequence[Column]) -> Column:
+    """Compact JSON text of a message: its fields in declared order.
 
-    Keys come in declaration order; ``data`` is written as ``null`` when null,
-    while null optional fields are left out.  ``to_json`` drops null fields,
-    so ``data`` goes through a variant whose JSON null survives.
+    A required nullable field is written as ``null`` when it is null; other null
+    fields are left out.  ``to_json`` drops null fields, so the former go
+    through a variant, whose JSON null survives.
     """
-    data_v = F.coalesce(data.cast("variant"), F.parse_json(F.lit("null")))
-    return F.to_json(
-        F.struct(
-            id_.alias("id"),
-            timestamp.alias("timestamp"),
-            data_v.alias("data"),
-            processing_timestamp.alias("processingTimestamp"),
-            enrichment_data.alias("enrichmentData"),
-        )
-    )
+    null = F.parse_json(F.lit("null"))
+    return F.to_json(F.struct(*[
+        (F.coalesce(c.cast("variant"), null) if f.required and f.nullable else c).alias(f.name)
+        for f, c in zip(fields, values, strict=True)]))
+
+
+def encode_json(*values: Column) -> Column:
+    """Compact JSON text of a topic message, from its five fields in order."""
+    return encode_fields(MESSAGE, values)

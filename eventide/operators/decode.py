@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.codec import decode_value
 from eventide.schema import DECODED_FIELDS, RECORD_KEY
@@ -87,6 +88,26 @@ def decode_strict(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return _once(c.select(*DECODED_FIELDS, "topic"), dedupe).select(*DECODED_FIELDS)
 
 
-def split_valid_invalid(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The valid messages and the quarantined records of one classified input."""
-    return valid_messages(records, dedupe), invalid_records(records, dedupe)
+INVALID_FIELDS = ["partition", "offset", "arrival_ms", "raw", "reason"]
+
+
+def split_by_validity(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write classified rows once, split by validity; the valid ones, and the invalid ones with their reason.
+
+    Both are read from their own part of the table, so nothing is decoded twice
+    or held by the executors.
+    """
+    (rows.withColumn("valid", F.col("reason").isNull()).write.mode("overwrite").partitionBy("valid").parquet(path))
+    # read from the top, so that a part without rows is an empty table
+    written = rows.sparkSession.read.schema(
+        T.StructType([*rows.schema, T.StructField("valid", T.BooleanType())])).parquet(path)
+    return (written.where("valid").drop("raw", "reason", "valid"),
+            written.where("not valid").select(*INVALID_FIELDS))
+
+
+def decoded_once(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """All records decoded into ``path``, each once: valid messages, and invalid records with their reason."""
+    c = classify_records(records, dedupe=False).select(
+        *DECODED_FIELDS, "topic", "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"))
+    valid, invalid = split_by_validity(c.distinct(), path)
+    return valid.select(*DECODED_FIELDS), invalid

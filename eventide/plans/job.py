@@ -16,7 +16,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, fields
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from eventide.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, measured
 from eventide.operators.enrich import (ReplayClock, ReplayFetch, RetryPolicy, attach_replies,
                                        enrich_from_table, enrich_remote)
 from eventide.schema import DECODED_FIELDS, MESSAGE_FIELDS
-from eventide.session import shuffle_partitions
+from eventide.session import scratch_path, shuffle_partitions
 from eventide.sources import kafka
 from eventide.sources.records import (read_landed_records, read_lookup_entries,
                                       read_lookup_replies, spread)
@@ -167,33 +166,37 @@ def encoded(rows: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def windows_and_invalid(records: DataFrame, window_ms: int) -> DataFrame:
+    """The winner of each id and window, and each invalid record once with its text and reason.
+
+    Invalid records pass through the same aggregation as groups of their own, so
+    one pass over the topic gives both and drops copies before the shuffle.
+    """
+    c = dec.classify_records(records, dedupe=False)
+    invalid = F.col("reason").isNotNull()
+    rows = c.select(*DECODED_FIELDS, F.when(invalid, F.col("raw")).alias("raw"), "reason",
+                    F.when(invalid, F.struct("topic", "partition", "offset")).alias("invalid"),
+                    lt.window_start(F.col("arrival_ms"), window_ms).alias("window_start_ms"))
+    payload = F.struct(*[f for f in DECODED_FIELDS if f != "id"], "raw", "reason")
+    won = rows.groupBy("id", "invalid", "window_start_ms").agg(F.max_by(payload, lt.winner_order()).alias("won"))
+    return won.select("id", "window_start_ms", "won.*")
+
+
 def run_batch(spark: SparkSession, s: JobSettings, result_path: str) -> DataFrame:
     """Run the job once over everything the source holds.
 
-    The enriched rows are written once to ``result_path`` (which also cuts the
-    lineage, so lookups are not repeated); the JSON output and the returned
-    DataFrame both read that table.  Invalid records go to the quarantine
-    folder with their reason.
+    The debounced windows and the invalid records are written once, split by
+    validity.  The lookup reads the former; the latter go to the quarantine
+    folder with their reason.  The enriched rows are written to ``result_path``
+    (so that no lookup is repeated); the JSON output and the returned DataFrame
+    both read that table.
     """
-    records = read_source(spark, s)
-    # Records are decoded once; the quarantine and the main path both read
-    # the decoded rows (kept in memory, spilling to disk).  Only invalid
-    # records keep their raw text.
-    classified = (dec.classify_records(records, dedupe=False)
-                  .select(*DECODED_FIELDS, "topic", "reason",
-                          F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
+    with shuffle_partitions(spark, s.debouncing_parallelism):
+        windows, invalid = dec.split_by_validity(
+            windows_and_invalid(read_source(spark, s), s.window_ms), scratch_path(spark, "windows"))
         if s.quarantine_path:
-            bad = classified.where(F.col("reason").isNotNull())
-            bad.select("partition", "offset", "arrival_ms", "raw", "reason", "topic").distinct() \
-                .drop("topic").write.mode("append").parquet(s.quarantine_path)
-        valid = classified.where(F.col("reason").isNull()).select(*DECODED_FIELDS, "topic")
-        rows = enricher(spark, s)(debounce_and_stamp(valid, s))
-        with shuffle_partitions(spark, s.debouncing_parallelism):
-            rows.write.mode("overwrite").parquet(result_path)
-    finally:
-        classified.unpersist()
+            invalid.write.mode("append").parquet(s.quarantine_path)
+        enricher(spark, s)(stamped(windows, s)).write.mode("overwrite").parquet(result_path)
     result = spark.read.parquet(result_path)
     out = encoded(result, s.sink_kafka_topic)
     if s.sink_kafka_parallelism:

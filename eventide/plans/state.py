@@ -117,8 +117,7 @@ def archive_by_day(spark: SparkSession, folder: str, archive_path: str | None =
     base = scratch_path(spark, "archive")
     archive_path = archive_path or f"{base}/archive"
     quarantine_path = quarantine_path or f"{base}/quarantine"
-    recs = Tables(spark, folder).records()
-    valid, bad = dec.split_valid_invalid(recs)
+    valid, bad = dec.decoded_once(Tables(spark, folder).records(), f"{base}/decoded")
     bad.write.mode("overwrite").parquet(quarantine_path)
     # rows of a day meet in tasks of a bounded size, so that not every task writes a file for every day
     (valid.withColumn("day", utc_day("arrival_ms")).hint("rebalance", "day")
