@@ -101,8 +101,7 @@ def split_by_validity(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
     # read from the top, so that a part without rows is an empty table
     written = rows.sparkSession.read.schema(
         T.StructType([*rows.schema, T.StructField("valid", T.BooleanType())])).parquet(path)
-    return (written.where("valid").drop("raw", "reason", "valid"),
-            written.where("not valid").select(*INVALID_FIELDS))
+    return written.where("valid").drop("raw", "reason", "valid"), written.where("not valid").drop("valid")
 
 
 def decoded_once(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -110,4 +109,4 @@ def decoded_once(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     c = classify_records(records, dedupe=False).select(
         *DECODED_FIELDS, "topic", "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"))
     valid, invalid = split_by_validity(c.distinct(), path)
-    return valid.select(*DECODED_FIELDS), invalid
+    return valid.select(*DECODED_FIELDS), invalid.select(*INVALID_FIELDS)

@@ -195,7 +195,7 @@ def run_batch(spark: SparkSession, s: JobSettings, result_path: str) -> DataFram
         windows, invalid = dec.split_by_validity(
             windows_and_invalid(read_source(spark, s), s.window_ms), scratch_path(spark, "windows"))
         if s.quarantine_path:
-            invalid.write.mode("append").parquet(s.quarantine_path)
+            invalid.select(*dec.INVALID_FIELDS).write.mode("append").parquet(s.quarantine_path)
         enricher(spark, s)(stamped(windows, s)).write.mode("overwrite").parquet(result_path)
     result = spark.read.parquet(result_path)
     out = encoded(result, s.sink_kafka_topic)

@@ -122,17 +122,22 @@ def offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
                     "metadata"))
 
 
-def resume_from_commits(spark: SparkSession, folder: str, group: str = "debouncer") -> DataFrame:
-    """Records the group still has to read, from each partition's latest commit.
+def mark_unread(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """Add ``unread``: whether the group still has to read a record, by each partition's latest commit.
 
     The positions table has one row per partition, so it is broadcast after
-    its size is measured; records are filtered map-side.
+    its size is measured; records are marked map-side.
     """
-    t = Tables(spark, folder)
-    latest = latest_commits(t.commits().where(F.col("group_id") == group))
+    latest = latest_commits(commits.where(F.col("group_id") == group))
     pos = broadcast_if_small(latest.select(*PART, F.col("committed_offset").alias("_pos")))
-    j = t.records().join(pos, PART, "left")
-    return distinct_records(j.where(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos"))))
+    unread = F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos"))
+    return records.join(pos, PART, "left").withColumn("unread", unread).drop("_pos")
+
+
+def resume_from_commits(spark: SparkSession, folder: str, group: str = "debouncer") -> DataFrame:
+    """Records the group still has to read, from each partition's latest commit."""
+    t = Tables(spark, folder)
+    return distinct_records(mark_unread(t.records(), t.commits(), group).where("unread"))
 
 
 def backfill_arrival_range(spark: SparkSession, folder: str,
