@@ -36,9 +36,8 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def address(host: Column, path: Column) -> Column:
-    """What a site's own redirects make of an address: no www. or m., no index page, extension or end slash."""
-    return F.concat(F.regexp_replace(host, r"^(?:(?:www|m)\.)+(?=[^.]+\.)", ""),
-                    F.regexp_replace(path, r"(?:/index)?(?:\.html?)?/*$", ""))
+    """A page's address without index page, extension or end slash; other hosts, www. too, need a link to join it."""
+    return F.concat(host, F.regexp_replace(path, r"(?:/index)?(?:\.html?)?/*$", ""))
 
 
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
