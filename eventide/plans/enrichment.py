@@ -102,9 +102,20 @@ def shared_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
         *job.JOB_COLUMNS, "attempts", "outcome", "lookup_started_ms", "shared", "wait_ms")
 
 
+def job_rows(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """The job's output rows for a report: debounced, stamped and looked up, but written nowhere."""
+    t = Tables(spark, folder)
+    s = job.load_settings(overrides={
+        "source_path": t.path("topic_records"), "enrichment_lookup_path": t.path("lookup_entries"),
+        "enrichment_replies_path": t.path("lookup_replies"), "enrichment_on_timeout": "passthrough",
+        "clock": "replay", **settings})
+    valid = dec.valid_messages(job.read_source(spark, s), dedupe=False)
+    return job.enricher(spark, s)(job.debounce_and_stamp(valid, s))
+
+
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of the window start: debounced rows, how many the lookup enriched and missed."""
-    rows = debounce_enrich_job(spark, folder)
+    rows = job_rows(spark, folder, enrichment_mode="table")
     day = utc_day("window_start_ms")
     return (rows.groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -134,7 +145,7 @@ def enrichment_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How the remote job's lookups ended: rows and share per (outcome, attempts)."""
-    rows = enrich_remote_job(spark, folder)
+    rows = job_rows(spark, folder, enrichment_mode="replay")
     g = rows.groupBy("outcome", "attempts").agg(F.count(F.lit(1)).alias("rows"))
     return g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
 

@@ -18,7 +18,7 @@ from eventide.functions.text import normalized_id
 from eventide.operators import decode as dec
 from eventide.operators import latest as lt
 from eventide.operators import windows as win
-from eventide.plans.enrichment import debounce_enrich_job
+from eventide.plans.enrichment import job_rows
 from eventide.plans.tables import Tables
 from eventide.schema import DECODED_FIELDS, RECORD_KEY, TIMING_FIELDS
 from eventide.session import cut_lineage
@@ -84,7 +84,7 @@ def seconds_not_millis(spark: SparkSession, folder: str, tolerance_ms: int = 864
 
 def end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: how long after creation the job's rows were stamped (replay clock)."""
-    rows = debounce_enrich_job(spark, folder)
+    rows = job_rows(spark, folder, enrichment_mode="none")
     rows = rows.select(_day("window_start_ms").alias("day"),
                        (F.col("processingTimestamp") - F.col("timestamp")).alias("latency_ms"))
     p = nearest_rank_percentiles(rows, ["day"], "latency_ms", {"p50": 0.5, "p95": 0.95, "p99": 0.99})

@@ -10,7 +10,7 @@ from brute_force import nearest_rank
 from conftest import spark_rows
 from eventide.plans import enrichment, followups, state, topic_jobs
 from eventide.plans.tables import Tables
-from eventide.schema import RECORD_SCHEMA
+from eventide.schema import COMMIT_SCHEMA, RECORD_SCHEMA
 from eventide.session import scratch_path
 from pyspark.sql import functions as F
 
@@ -36,6 +36,20 @@ def test_commit_delays(spark, small, monkeypatch):
     assert {tuple(r) for r in followups.commit_delay_stats(spark, small).collect()} == want
 
 
+def test_a_commit_for_every_record(spark):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    at = lambda s: start + dt.timedelta(seconds=s)
+    folder = scratch_path(spark, "eager-consumer")
+    n = 3000
+    spark.createDataFrame([(None, None, "t", 0, i, at(i), 1) for i in range(n)], RECORD_SCHEMA).write.parquet(
+        f"{folder}/topic_records.parquet")
+    spark.createDataFrame([("g", "t", 0, i + 1, at(i + 2 if i % 10 else i + 1), None) for i in range(n - 1)],
+                          COMMIT_SCHEMA).write.parquet(f"{folder}/offset_commits.parquet")
+    got = followups.commit_delay_stats(spark, folder)
+    assert [tuple(r)[3:] for r in got.collect()] == [(n, 1, 2000, 2000, 2000)]
+    assert "collect_list" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookup_load(spark):
     minute, hour = 60000, 3600000
     lookups = [(0, 5000), (1000, 500), (1500, 500), (minute - 10, 20), (hour - 100, 99999), (hour - 100, 100),
