@@ -124,8 +124,8 @@ def decode_value(df: DataFrame, value: str = "value", fields: Sequence[Field] =
         (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.col("_single")).alias("_obj"),
         *[F.schema_of_variant(F.col(found[i])).alias(types[i]) for i in at],
         # every key has a colon, so only a text with more colons than fields can repeat one
-        F.when(v.isNotNull() & (colons > present), F.json_object_keys(text)).alias("_keys"))
-    keys = F.col("_keys")
+        F.when(v.isNotNull() & (colons > present), F.json_object_keys(text)).alias("_parse_keys"))
+    keys = F.col("_parse_keys")
     long = {i: f"_long_{i}" for i, f in enumerate(fields) if f.digits}
     staged = staged.select(
         *keep, "raw", "_obj", *found, *types, (F.size(keys) != F.size(F.array_distinct(keys))).alias("_repeated"),
