@@ -5,8 +5,8 @@ gazetteers of prefixes and endings, and cue words in the text before it.
 Expectation-maximisation over the counts of vote patterns estimates how
 reliable each labeler is, without labelled data; a naive Bayes classifier over
 votes, kind and length, trained on those estimates, decides on the spans.
-E-mail addresses, IP addresses, card numbers and phone numbers that are valid
-by their own rules are always reported.
+E-mail addresses, IP addresses, card numbers and phone numbers are reported if,
+and only if, they are valid by their own rules, such as a card's check digit.
 
 Everything on texts runs row by row in Spark's own functions.  The driver only
 sees one count per (kind, votes, length class), at most 256 rows.
@@ -67,7 +67,6 @@ KINDS = [
          r"^\p{Lu}\p{Ll}+\.? \p{Lu}\p{Ll}{2,}", r" (?:James|John|Mary|Anna|Maria|Peter|Hans|Marie|Jean|Jose|Juan|David)\b",
          "dear|sincerely|name|signed|patient|client|liebe|sehr geehrte|cher|estimad"),
 ]
-BY_NAME = {k.name: k for k in KINDS}
 BASE = [k.name for k in KINDS if k.always]
 LENGTHS = (12, 20, 32)
 BEFORE = 40
@@ -162,9 +161,12 @@ def fit_labelers(counts: dict[str, int]) -> tuple[dict[str, float], list[tuple[f
 
 
 def train_classifier(counts: dict[str, int], chance: dict[str, float]) -> list[str]:
-    """Naive Bayes on the estimated labels; returns the keys that it accepts."""
+    """Naive Bayes on the estimated labels; returns the keys that it accepts.
+
+    Kinds with a rule of their own have none: the rule decides on them.
+    """
     accepted = []
-    for kind in BY_NAME:
+    for kind in (k.name for k in KINDS if not k.always):
         own = {tuple(k.split(":")[1]) + (k.split(":")[2],): (n * chance[k], n * (1 - chance[k]))
                for k, n in counts.items() if k.startswith(f"{kind}:")}
         totals = [sum(x[side] for x in own.values()) for side in (0, 1)]
@@ -200,7 +202,7 @@ def mask_personal_data(docs: DataFrame, accepted: list[str], text: str = "text")
         tag = F.lit(f"<{kind.name.upper()}>")
         joined = lambda m, gaps: F.array_join(F.transform(gaps, lambda gap, i: F.when(
             i == F.size(m), gap).otherwise(F.concat(gap, F.when(
-                _valid(kind, m[i]) | _key(kind, m[i], gap).isin(accepted), tag).otherwise(m[i])))), "")
+                _valid(kind, m[i]) if kind.always else _key(kind, m[i], gap).isin(accepted), tag).otherwise(m[i])))), "")
         return _let(said, lambda m: F.when(F.size(m) > 0, _let(
             F.split(source, kind.pattern, -1), lambda gaps: joined(m, gaps))).otherwise(source))
 

@@ -45,7 +45,7 @@ def test_base_spans_equal_a_plain_search(spark, tmp_path):
         base = [f"{k}:{m.start()}:{m.end()}" for k, found in want.items() for m in found]
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [len(x) for x in want.values()], text[:80]
         assert r.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert set(base) <= set(r.spans.split(",")) | {""}
+        assert base == [x for x in r.spans.split(",") if x.split(":")[0] in PATTERNS]
     secret = next(r for r in got if r.doc_id == 9)
     assert secret.spans == "secret:9:49"
 
@@ -57,6 +57,7 @@ def test_masking(spark):
     assert out[12] == "password=<SECRET> in"
     assert out[10] == "<EMAIL> " * 700
     assert out[4] == "😀é <EMAIL> é <IP>.<IP>"
+    assert out[6] == "<CARD> and 4111-1111-1111-1112 4111111111111111"
 
 
 def test_em_trusts_the_labelers_that_agree():
