@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import words as W
+from eventide.llm.components import with_total
 from eventide.llm.stages import passing, prepare, stored
 from eventide.operators.broadcast import broadcast_if_small
 from eventide.session import table_path
@@ -219,8 +220,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     single = digested.join(copies, ["doc", "digest"], "left_anti").select("doc", "text")
     found = stored(single.join(shared_symbols(single, length), "doc").select("doc", "text", "symbols")
                    .mapInArrow(hashed, "window long, doc long"), "windows")
-    first = found.groupBy("window").agg(F.min("doc").alias("first"))
-    repeated = stored(found.join(first, "window").where("first < doc")
+    repeated = stored(with_total(found, "window", F.min("doc").alias("first"), found.count()).where("first < doc")
                       .groupBy("doc").agg(F.collect_set("window").alias("windows")), "repeated")
     marked = digested.join(copies, ["doc", "digest"], "left")
     return (marked.join(repeated, "doc", "left")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import words as W
-from eventide.llm.components import connected_components
+from eventide.llm.components import connected_components, join_groups, with_total
 from eventide.llm.stages import passing, prepare, stored
 from eventide.operators.broadcast import broadcast_if_small
 from eventide.session import table_path
@@ -231,7 +231,7 @@ def linked_sets(docs: DataFrame, described: DataFrame, chained: DataFrame, width
         F.greatest(F.first("n_shingles"), F.lit(LEAST)).alias("weight")).select(
         F.explode(F.array(_node(0), _node(1))).alias("node"), "set_id", "doc", "weight")
     members = stored(families.join(known, "node"))
-    members = stored(members.join(members.groupBy("component").agg(F.sum("weight").alias("size")), "component"))
+    members = stored(with_total(members, "component", F.sum("weight").alias("size"), members.count()))
     texts = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text")
 
     def compared(blocks: DataFrame) -> DataFrame:
@@ -257,7 +257,8 @@ def linked_sets(docs: DataFrame, described: DataFrame, chained: DataFrame, width
     parts = placed.groupBy("component", "part").agg(F.sum("weight").alias("n"))
     main = parts.groupBy("component").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
                                           (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
-    placed = placed.join(main, "component")
+    # few families are large, however many members they have
+    placed = placed.join(broadcast_if_small(stored(main), BROADCAST_BYTES), "component")
     half = BLOCK // 2
     outer, inner = F.ceil(F.col("outside") / half).cast("int"), F.ceil(F.col("size") / half).cast("int")
     row, column = F.pmod(F.xxhash64("node"), outer), F.pmod(F.hash("node"), inner)
@@ -279,11 +280,14 @@ def shingle_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
         described = stored(cut.drop("slices", "next_slices"), "sets")
         chained = stored(shared_slices(cut), "chains")
     groups = connected_components(linked_sets(docs, described, chained, width, percent))
-    found = described.select("doc_id", "n_shingles", "set_id").join(
-        groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return found.join(least, "component", "left").select(
+    total = described.count()
+    sets = described.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc"), F.count("*").alias("n")).join(
+        groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", "doc", F.col("n").alias("copies"), F.coalesce("component", "set_id").alias("component"))
+    named = with_total(sets, "component", F.min("doc").alias("component_id"), total).select(
+        "set_id", "component_id", F.col("copies").alias("n"))
+    return join_groups(described.select("doc_id", "n_shingles", "set_id"), named, "set_id", total).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
