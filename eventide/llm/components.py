@@ -20,7 +20,9 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> Dat
     """
     values = F.struct(*[c for c in groups.columns if c not in (key, "n")])
     hot = groups.where(F.col("n") > total / HOT).select(key, values.alias("__hot"))
-    others = groups.select(key, F.lit(0).alias("__deal"), values.alias("__other"))
+    # always 0, but no constant, which the optimizer would take out of the join's keys
+    none = F.pmod(F.hash(key), F.lit(1))
+    others = groups.select(key, none.alias("__deal"), values.alias("__other"))
     apart = F.col("__hot").isNotNull() | F.col(key).isNull()
     dealt = rows.join(F.broadcast(hot), key, "left").withColumn(
         "__deal", F.when(apart, 1 + F.pmod(F.hash(*rows.columns), F.lit(1 << 20))).otherwise(0))

@@ -26,14 +26,16 @@ def test_hot_and_null_keys_are_dealt_to_all_tasks(spark):
     rows = spark.range(40_000).select(F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias(
         "key"), F.col("id").alias("value"))
     groups = rows.groupBy("key").agg(F.max("value").alias("most"), F.count("*").alias("n"))
-    joined = join_groups(rows, groups.hint("shuffle_hash"), "key", 40_000)
+    joined = join_groups(rows, groups, "key", 40_000)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        sizes = [x["count"] for x in joined.groupBy(F.spark_partition_id()).count().collect()]
+        # reading the joined column keeps the join in the plan
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("most")).collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [x["rows"] for x in tasks]
     assert sum(sizes) == 40_000 and max(sizes) < 1.2 * 40_000 / len(sizes)
 
 
