@@ -17,6 +17,8 @@ input stay as they are, whatever their names.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ TOLERANCE, ROUNDS = 1e-3, 30
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_TOKEN = 4
 
-# The first topic whose pattern a text holds; texts without any are prose.
+# Topics where the documents have none of their own: the first whose pattern a text holds, else prose.
 TOPICS = {
     "legal": r"(?i)licen[cs]e|copyright|all rights reserved|warranty|pursuant to",
     "contact": r"@[A-Za-z0-9-]+\.|\+[0-9][0-9 ()-]{7}|<(?:EMAIL|PHONE|IP|CARD)>",
@@ -58,7 +60,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Cells with a ``weight`` whose sums meet every side's (group, target) table.
 
     ``cells`` has the sides' columns and ``tokens``.  Ends when no group is off
-    its target by more than a thousandth, or after 30 rounds.
+    its target by more than a thousandth.  Targets that contradict each other
+    cannot all hold: after 30 rounds a warning says how far off the worst group is.
     """
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(ROUNDS):
@@ -71,14 +74,18 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
                       .withColumn("off", F.greatest("off", F.abs(scale - 1))).drop("total", "target"))
             off = F.col("off")
         fitted = stored(fitted, "raked")
-        if (fitted.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
-            break
+        worst = fitted.agg(F.max("off")).first()[0] or 0
         fitted = fitted.drop("off")
+        if worst <= TOLERANCE:
+            break
+    else:
+        warnings.warn(f"a group is still {worst:.1%} off its target after {ROUNDS} rounds", stacklevel=2)
     return fitted.select(*cells.columns, "weight")
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0,
-                  budget: int | None = None, most_copies: int | None = None) -> DataFrame:
+                  budget: int | None = None, most_copies: int | None = None,
+                  topic: str | None = None) -> DataFrame:
     """``docs`` (doc_id, text, source, lang, ...) with a struct column ``__mix``, mixed to the targets.
 
     ``__mix`` holds the document's source, lang, topic, tokens and the
@@ -86,12 +93,14 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     tokens, by default as many as ``docs``, and one row per copy of a document.
     With ``most_copies``, small groups stay below their target and the mixture
     below its budget where more copies would be needed; other groups stay the same.
+    ``topic`` names the column with each document's topic, such as a classifier's
+    answer; without it, patterns tell legal, contact and markup texts from prose.
     """
     prepare(docs.sparkSession)
     named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("(none)"))
     size = F.greatest(F.lit(1), F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / BYTES_PER_TOKEN)).cast("long")
     about = F.struct(named("source").alias("source"), named("lang").alias("lang"),
-                     topic_of(F.coalesce("text", F.lit(""))).alias("topic"), size.alias("tokens"))
+                     (named(topic) if topic else topic_of(F.coalesce("text", F.lit("")))).alias("topic"), size.alias("tokens"))
     cells = stored(docs.select(about.alias("m")).groupBy(*[F.col(f"m.{s}").alias(s) for s in SIDES]).agg(
         F.sum("m.tokens").alias("tokens")), "cells")
     fitted = rake(cells, targets or {side: stored(tempered(cells, side), "target") for side in SIDES})

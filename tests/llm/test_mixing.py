@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from eventide.llm.mixing import mix_documents, rake
 
@@ -64,6 +65,25 @@ def test_budget_sets_the_tokens_of_the_mixture(spark):
         assert abs(got / budget - 1) < 0.05
 
 
+def test_topics_can_come_from_a_column(spark):
+    rows = [(i, f"word{i} " * 50, "a", "en", None if i % 10 == 0 else "news" if i % 10 < 3 else "law") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, subject string")
+    target = spark.createDataFrame([("news", 5e5), ("law", 3e5), ("(none)", 2e5)], "topic string, target double")
+    sides = {side: spark.createDataFrame([(x, 1e6)], f"{side} string, target double") for side, x in (("source", "a"), ("lang", "en"))}
+    got = mix_documents(docs, {**sides, "topic": target}, topic="subject").select("subject", "__mix.*").toPandas()
+    assert (got.subject.fillna("(none)") == got.topic).all()
+    shares = got.groupby("topic").tokens.sum() / got.tokens.sum()
+    assert np.allclose(shares[["news", "law", "(none)"]], [0.5, 0.3, 0.2], atol=0.03)
+
+
+def test_contradicting_targets_give_a_warning(spark):
+    cells = spark.createDataFrame([("a", "x", 5), ("b", "y", 5)], "source string, lang string, tokens long")
+    targets = {"source": spark.createDataFrame([("a", 8.0), ("b", 2.0)], "source string, target double"),
+               "lang": spark.createDataFrame([("x", 2.0), ("y", 8.0)], "lang string, target double")}
+    with pytest.warns(UserWarning, match="off its target"):
+        assert rake(cells, targets).count() == 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert mix_documents(docs).count() == 0
