@@ -7,8 +7,9 @@ into one slice more than that, and any linked pair has an equal slice.
 
 1. Each document gets its set's id and one hash per slice and band.  Equal
    sets are one node from here on.
-2. One range-partitioned sort chains the sets that share a slice; components
-   of these chains are the candidate families.  Hot slices are split.
+2. Range-partitioned sorts, each of a part of the slices, chain the sets that
+   share a slice; components of these chains are the candidate families.  Hot
+   slices are split.
 3. Families are compared in blocks of bounded size: hashed bitmaps bound each
    overlap from above, and sorted-array intersection decides what is left.
    Large families share some members among all blocks, so that copies connect
@@ -25,6 +26,7 @@ not read.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,8 @@ LEAST = 128
 PIVOT_SHARE = 8
 BROADCAST_BYTES = 32 << 20
 ORDERS = 8
+# Slices are sorted in this many parts, one after another, so that only one part's shuffle files are on disk.
+PARTS = 4
 LAST = (1 << 63) - 1
 SALT = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -209,13 +213,17 @@ def _node(step: int):
     return F.xxhash64("set_id", F.col("band") + step)
 
 
-def shared_slices(cut: DataFrame) -> DataFrame:
-    """Chains of nodes with an equal slice; many copies of one set are dealt to several tasks."""
+def shared_slices(cut: DataFrame, part: int = 0, parts: int = 1) -> DataFrame:
+    """Chains of nodes with an equal slice; many copies of one set are dealt to several tasks.
+
+    Equal slices are in the same one of the ``parts``.
+    """
     tiles = cut.where("set_id is not null").select(
         F.hash("doc_id").alias("spread"), F.explode(F.array(
             F.struct(_node(0).alias("node"), "slices"),
             F.struct(_node(1).alias("node"), F.col("next_slices").alias("slices")))).alias("x"))
     return (tiles.select(F.explode("x.slices").alias("slice"), F.col("x.node").alias("set_id"), "spread")
+            .where(F.pmod("slice", F.lit(parts)) == part)
             .repartitionByRange("slice", "set_id", "spread").select("slice", "set_id")
             .sortWithinPartitions("slice", "set_id")
             .mapInArrow(_chain, "slice long, a long, b long").distinct())
@@ -278,7 +286,7 @@ def shingle_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
             _describe(width, percent), "doc_id long, n_shingles long, set_id long, band int, "
             "slices array<long>, next_slices array<long>"), "slices") as cut:
         described = stored(cut.drop("slices", "next_slices"), "sets")
-        chained = stored(shared_slices(cut), "chains")
+        chained = reduce(DataFrame.union, [stored(shared_slices(cut, i, PARTS), "chains") for i in range(PARTS)])
     groups = connected_components(linked_sets(docs, described, chained, width, percent))
     total = described.count()
     sets = described.where("set_id is not null").groupBy("set_id").agg(
