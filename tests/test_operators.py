@@ -7,6 +7,7 @@ import sys
 import threading
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from eventide.functions.codec import is_json_columns, tolerate_repeated_keys
 from eventide.operators import decode as dec
 from eventide.operators import latest as lt
-from eventide.operators.enrich import (ReplayClock, Reply, Request, RetryPolicy, WallClock,
-                                       enrich_from_table, enrich_remote, id_from_url,
+from eventide.operators.enrich import (REPLY_FIELDS, ReplayClock, Reply, Request, RetryPolicy, WallClock,
+                                       contexts, enrich_from_table, enrich_remote, id_from_url,
                                        lookup_with_retries, request_url)
+from eventide.operators.flow import Flow
 from eventide.plans.job import load_settings
 from eventide.schema import RECORD_SCHEMA
 
@@ -277,6 +279,35 @@ def test_a_slow_lookup_holds_up_no_other_row(spark):
     assert int(slow.enrichmentData) > 300 and max(r.peak_in_flight for r in out) <= 3
 
 
+def test_many_replay_workers_take_rows_in_blocks():
+    """Workers that never wait meet at the input once a block, and every row comes out once."""
+    class Counted:
+        def __init__(self, lock):
+            self.lock, self.entered = lock, 0
+
+        def __enter__(self):
+            self.lock.acquire()
+            self.entered += 1
+
+        def __exit__(self, *exc):
+            self.lock.release()
+
+    batches = [pa.record_batch({"n": list(range(i, i + 700))}) for i in range(0, 7000, 700)]
+    flow = Flow(batches, lambda b: b.column("n").to_pylist(), lambda n: n + 1, 100, block=100)
+    flow._input = Counted(flow._input)
+    out = [(row.item, result) for group in flow.results() for row, result, _ in group]
+    assert sorted(out) == [(n, n + 1) for n in range(7000)]
+    assert flow._input.entered <= 70 + 100
+
+
+def test_recorded_replies_of_a_batch_keep_to_their_rows():
+    reply = pa.struct([("attempt", pa.int32()), ("status", pa.int32()), ("body", pa.string()), ("latency_ms", pa.int32())])
+    rows = [[(1, 500, None, 3), (2, 200, "x", 4)], None, [], [(1, None, None, 5)]]
+    column = pa.array([r and [dict(zip(REPLY_FIELDS, x, strict=True)) for x in r] for r in rows], pa.list_(reply))
+    assert contexts(column) == rows and contexts(column[1:]) == rows[1:]
+    assert contexts(pa.array(["a", None])) == ["a", None]
+
+
 def test_a_failing_lookup_function_fails_the_job(spark):
     class Broken:
         def __call__(self, request, left=None):
