@@ -117,7 +117,7 @@ def archive_by_day(spark: SparkSession, folder: str, archive_path: str | None =
     base = scratch_path(spark, "archive")
     archive_path = archive_path or f"{base}/archive"
     quarantine_path = quarantine_path or f"{base}/quarantine"
-    valid, bad = dec.decoded_once(Tables(spark, folder).records(), f"{base}/decoded")
+    valid, bad = dec.decoded_once(Tables(spark, folder).keyed_records(), f"{base}/decoded")
     bad.write.mode("overwrite").parquet(quarantine_path)
     # rows of a day meet in tasks of a bounded size, so that not every task writes a file for every day
     (valid.withColumn("day", utc_day("arrival_ms")).hint("rebalance", "day")
@@ -130,7 +130,7 @@ def write_messages(spark: SparkSession, folder: str, topic: str = "acct.activity
                    bootstrap_servers: str | None = None, out_path: str | None = None) -> DataFrame:
     """Append valid messages as JSON records with no key; returns what the folder holds."""
     out_path = out_path or scratch_path(spark, "write-messages")
-    valid = dec.valid_messages(Tables(spark, folder).records())
+    valid = dec.valid_messages(Tables(spark, folder).keyed_records())
     write_records(encoded(valid, topic), topic, bootstrap_servers=bootstrap_servers,
                   folder=None if bootstrap_servers else out_path)
     if bootstrap_servers:

@@ -64,7 +64,7 @@ def merged_topic_schema(spark: SparkSession, folder: str) -> DataFrame:
     a repeated key.  Each batch is counted where it is read.
     """
     tolerate_repeated_keys(spark)
-    records = distinct_records(Tables(spark, folder).records())
+    records = distinct_records(Tables(spark, folder).keyed_records())
     view = is_json_columns(F.col("value"))
     texts = records.select(view["raw"].alias("raw"), view["is_json"].alias("is_json")).where("is_json").select("raw")
     return texts.mapInArrow(_count, "path string, type string, records bigint").groupBy("path", "type").agg(

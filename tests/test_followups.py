@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import defaultdict
 
+import pytest
 from brute_force import nearest_rank
 from conftest import spark_rows
-from eventide.plans import enrichment, followups, state, topic_jobs
+from eventide.functions.stats import nearest_rank_percentiles
+from eventide.operators import enrich
+from eventide.plans import enrichment, followups, reports, state, topic_jobs
 from eventide.plans.tables import Tables
 from eventide.schema import COMMIT_SCHEMA, RECORD_SCHEMA
 from eventide.session import scratch_path
+from eventide.sources import records
 from pyspark.sql import functions as F
 
 
@@ -146,3 +151,13 @@ def test_retry_outcomes_add_up(spark, small):
     got = enrichment.retry_outcome_summary(spark, small).collect()
     assert {(r.outcome, r.attempts): r.rows for r in got} == want
     assert all(abs(r.share - r.rows / len(rows)) < 1e-9 for r in got)
+
+
+def test_records_are_dealt_to_tasks_of_bounded_size(spark, small, monkeypatch):
+    """More records make more tasks, not larger ones, and copies of a record meet in one."""
+    monkeypatch.setattr(records, "TASK_RECORDS", 50)
+    t = Tables(spark, small)
+    dealt = t.keyed_records().select("*", F.spark_partition_id().alias("task"))
+    sizes = [r["count"] for r in dealt.groupBy("task").count().collect()]
+    assert t.tasks >= sum(sizes) / 50 and max(sizes) < 150
+    assert dealt.groupBy("topic", "partition", "offset").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
