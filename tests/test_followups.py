@@ -12,7 +12,7 @@ from brute_force import nearest_rank
 from conftest import spark_rows
 from eventide.functions.stats import nearest_rank_percentiles
 from eventide.operators import enrich
-from eventide.plans import enrichment, followups, reports, state, topic_jobs
+from eventide.plans import enrichment, erasure, followups, offsets, reports, state, topic_jobs
 from eventide.plans.tables import Tables
 from eventide.schema import COMMIT_SCHEMA, RECORD_SCHEMA
 from eventide.session import scratch_path
@@ -161,3 +161,11 @@ def test_records_are_dealt_to_tasks_of_bounded_size(spark, small, monkeypatch):
     sizes = [r["count"] for r in dealt.groupBy("task").count().collect()]
     assert t.tasks >= sum(sizes) / 50 and max(sizes) < 150
     assert dealt.groupBy("topic", "partition", "offset").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+
+
+@pytest.mark.parametrize("query", [erasure.erase_ids])
+def test_more_tasks_change_no_result(spark, small, monkeypatch, query):
+    """Reports that drop copies come out the same however many tasks share the records."""
+    few = spark_rows(query(spark, small))
+    monkeypatch.setattr(records, "TASK_RECORDS", 100)
+    assert Tables(spark, small).tasks > 20 and spark_rows(query(spark, small)) == few
