@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.codec import is_json_columns, tolerate_repeated_keys
 from eventide.operators import decode as dec
+from eventide.operators import enrich
 from eventide.operators import latest as lt
 from eventide.operators.enrich import (REPLY_FIELDS, ReplayClock, Reply, Request, RetryPolicy, WallClock,
                                        contexts, enrich_from_table, enrich_remote, id_from_url,
@@ -279,6 +280,26 @@ def test_a_slow_lookup_holds_up_no_other_row(spark):
     assert int(slow.enrichmentData) > 300 and max(r.peak_in_flight for r in out) <= 3
 
 
+class Steady:
+    """A fake service that answers with the id, always in 15 ms."""
+
+    def __call__(self, request, left=None):
+        return Reply(200, request.id, 15)
+
+
+def test_many_rows_are_looked_up_in_rounds(spark, monkeypatch):
+    """A lookup task takes a bounded share of the rows, however many there are; each row is looked up once."""
+    monkeypatch.setattr(enrich, "ROUND_ROWS", 100)
+    m = spark.range(1000).selectExpr("cast(id % 50 as string) id", "cast(null as string) enrichmentData",
+                                     "id div 50 * 10 processingTimestamp", "id n")
+    for share in (False, True):
+        out = enrich_remote(m, fetch_factory=Steady, clock_factory=ReplayClock, tasks=2, share=share, rows=1000)
+        at_once = enrich_remote(m, fetch_factory=Steady, clock_factory=ReplayClock, tasks=2, share=share)
+        assert sorted(out.collect()) == sorted(at_once.collect())
+        tasks = out.groupBy(F.input_file_name()).count().collect()
+        assert len(tasks) > 2 and (share or max(t["count"] for t in tasks) <= 200)
+
+
 def test_many_replay_workers_take_rows_in_blocks():
     """Workers that never wait meet at the input once a block, and every row comes out once."""
     class Counted:
