@@ -163,6 +163,17 @@ def test_records_are_dealt_to_tasks_of_bounded_size(spark, small, monkeypatch):
     assert dealt.groupBy("topic", "partition", "offset").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
 
 
+@pytest.mark.parametrize("query", [enrichment.enrich_remote_job])
+def test_lookups_in_rounds_change_no_result(spark, small, monkeypatch, query):
+    """However few rows a lookup task may take at once, the job and its reports come out the same."""
+    at_once = spark_rows(query(spark, small))
+    waiting = []
+    monkeypatch.setattr(enrich, "scratch_path", lambda *a: waiting.append(scratch_path(*a)) or waiting[-1])
+    monkeypatch.setattr(enrich, "ROUND_ROWS", 200)
+    assert spark_rows(query(spark, small)) == at_once
+    assert len(waiting) == 1
+
+
 @pytest.mark.parametrize("query", [erasure.erase_ids])
 def test_more_tasks_change_no_result(spark, small, monkeypatch, query):
     """Reports that drop copies come out the same however many tasks share the records."""
