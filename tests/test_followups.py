@@ -163,7 +163,7 @@ def test_records_are_dealt_to_tasks_of_bounded_size(spark, small, monkeypatch):
     assert dealt.groupBy("topic", "partition", "offset").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
 
 
-@pytest.mark.parametrize("query", [enrichment.enrich_remote_job, followups.lookup_load_profile, enrichment.retry_outcome_summary])
+@pytest.mark.parametrize("query", [enrichment.enrich_remote_job, followups.lookup_load_profile, enrichment.retry_outcome_summary, enrichment.shared_lookup_job])
 def test_lookups_in_rounds_change_no_result(spark, small, monkeypatch, query):
     """However few rows a lookup task may take at once, the job and its reports come out the same."""
     at_once = spark_rows(query(spark, small))
