@@ -163,6 +163,16 @@ def test_records_are_dealt_to_tasks_of_bounded_size(spark, small, monkeypatch):
     assert dealt.groupBy("topic", "partition", "offset").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
 
 
+def test_percentiles_order_ranges_of_values_on_their_own(spark):
+    """A group's values are ordered range by range, and the ranges add up to the exact percentiles."""
+    rows = spark.range(2000).selectExpr("if(id % 2 = 0, 'a', null) kind", "(id div 2) * 1000 - 300000 took")
+    p = nearest_rank_percentiles(rows, ["kind"], "took", {"p50": 0.5, "p95": 0.95})
+    assert {(r["kind"], r["count"], r.p50, r.p95, r.min, r.max) for r in p.collect()} == {
+        (kind, 1000, 199000, 649000, -300000, 699000) for kind in ("a", None)}
+    plan = p._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"windowspecdefinition\(kind#\d+, _chunk#\d+L?, took#", plan)
+
+
 @pytest.mark.parametrize("query", [enrichment.enrich_remote_job, followups.lookup_load_profile, enrichment.retry_outcome_summary, enrichment.shared_lookup_job])
 def test_lookups_in_rounds_change_no_result(spark, small, monkeypatch, query):
     """However few rows a lookup task may take at once, the job and its reports come out the same."""
