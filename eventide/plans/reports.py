@@ -177,8 +177,9 @@ def sample_by_key(spark: SparkSession, folder: str, fraction: float = 0.1,
 
 
 def _panes(spark: SparkSession, folder: str, window_ms: int = 2000) -> DataFrame:
-    m = dec.valid_messages(Tables(spark, folder).records(), dedupe=False, keep_topic=True)
-    return lt.pane_summaries(m, window_ms)
+    t = Tables(spark, folder)
+    m = dec.valid_messages(t.records(), dedupe=False, keep_topic=True)
+    return lt.pane_summaries(m, window_ms, t.tasks)
 
 
 def burst_keys(spark: SparkSession, folder: str, min_messages: int = 4) -> DataFrame:
