@@ -405,7 +405,7 @@ def key_activity_anomalies(spark: SparkSession, folder: str, min_history_days: i
 
 def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid records per arrival day and reason, with their share of the day's records."""
-    c = dec.classify_records(Tables(spark, folder).records())
+    c = dec.classify_records(Tables(spark, folder).keyed_records())
     day = utc_day("arrival_ms")
     per_day = c.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("_all"))
     bad = (c.where(F.col("reason").isNotNull())
