@@ -209,8 +209,7 @@ def tied_winners(spark: SparkSession, folder: str) -> DataFrame:
 
 def debounce_reduction(spark: SparkSession, folder: str, window_ms: int = 2000) -> DataFrame:
     """Per UTC day: messages into the debounce, rows out, kept ratio and distinct ids."""
-    m = dec.valid_messages(Tables(spark, folder).records(), dedupe=False, keep_topic=True)
-    panes = lt.pane_summaries(m, window_ms)
+    panes = _panes(spark, folder, window_ms)
     per_day = panes.groupBy(_day("window_start_ms").alias("day")).agg(
         F.sum("messages").alias("messages_in"), F.count(F.lit(1)).alias("rows_out"),
         F.count_distinct("id").alias("ids"))
