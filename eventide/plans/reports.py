@@ -25,7 +25,7 @@ from eventide.session import cut_lineage
 
 
 def _valid(spark: SparkSession, folder: str, fields: list[str] = TIMING_FIELDS) -> DataFrame:
-    return dec.valid_messages(Tables(spark, folder).records(), fields=fields)
+    return dec.valid_messages(Tables(spark, folder).keyed_records(), fields=fields)
 
 
 def _with_delay(m: DataFrame) -> DataFrame:
@@ -292,7 +292,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     over the records; copies are dropped by a hash ``distinct`` on the few
     columns kept.
     """
-    recs = Tables(spark, folder).records()
+    recs = Tables(spark, folder).keyed_records()
     j = is_json_columns(F.col("value"))
     c = dec.classify_records(recs, dedupe=False, extra={
         "_type": j["json_type"], "_keys": j["top_keys"], "_ts": F.col("timestamp")})
@@ -306,7 +306,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_size_stats(spark: SparkSession, folder: str, long_bytes: int = 1024) -> DataFrame:
     """Per UTC arrival day: value sizes, long values and the longest valid ``data``."""
-    recs = Tables(spark, folder).records().where(F.col("value").isNotNull())
+    recs = Tables(spark, folder).keyed_records().where(F.col("value").isNotNull())
     c = dec.classify_records(recs, dedupe=False, extra={"_bytes": F.octet_length("value")})
     per_record = c.select(*RECORD_KEY, utc_day("arrival_ms").alias("day"),
                           "_bytes", F.when(F.col("reason").isNull(), F.length("data")).alias("_chars")
@@ -320,7 +320,7 @@ def payload_size_stats(spark: SparkSession, folder: str, long_bytes: int = 1024)
 
 def per_minute_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Records per arrival minute, split into valid and invalid, with their bytes."""
-    recs = Tables(spark, folder).records()
+    recs = Tables(spark, folder).keyed_records()
     c = dec.classify_records(recs, dedupe=False,
                              extra={"_bytes": F.coalesce(F.octet_length("value"), F.lit(0))})
     per_record = c.select(*RECORD_KEY, "arrival_ms", "_bytes",
@@ -344,7 +344,7 @@ def arrival_rate_forecast(spark: SparkSession, folder: str, history_days: int =
     the number of days seen, and a capacity figure (mean + 2 standard
     deviations, at least the peak).
     """
-    recs = Tables(spark, folder).records().select(*RECORD_KEY, "timestamp").distinct()
+    recs = Tables(spark, folder).keyed_records().select(*RECORD_KEY, "timestamp").distinct()
     minute = F.floor(F.unix_millis("timestamp") / F.lit(60000))
     per_min = cut_lineage(recs.groupBy(minute.alias("_m")).agg(F.count(F.lit(1)).alias("n")))
     last_day = int(per_min.agg(F.max("_m")).first()[0] or 0) // 1440
