@@ -184,7 +184,7 @@ def test_lookups_in_rounds_change_no_result(spark, small, monkeypatch, query):
     assert len(waiting) == 1
 
 
-@pytest.mark.parametrize("query", [erasure.erase_ids, reports.burst_keys, reports.quarantine_reason_summary, reports.debounce_reduction, reports.debounce_window_sweep])
+@pytest.mark.parametrize("query", [erasure.erase_ids, reports.burst_keys, reports.quarantine_reason_summary, reports.debounce_reduction, reports.debounce_window_sweep, reports.tune_window_size])
 def test_more_tasks_change_no_result(spark, small, monkeypatch, query):
     """Reports that drop copies come out the same however many tasks share the records."""
     few = spark_rows(query(spark, small))
