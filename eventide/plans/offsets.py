@@ -156,16 +156,13 @@ def _fingerprinted(recs: DataFrame) -> DataFrame:
 def redelivered_values(spark: SparkSession, folder: str) -> DataFrame:
     """Values delivered at two or more records, compared byte for byte.
 
-    Only 32-byte fingerprints are shuffled to find candidate values; the
-    candidates alone are then grouped by their actual bytes, so the result is
-    exact without moving every value across the network.
+    Every value crosses the network twice: to the other copies of its record, and
+    to its other deliveries, which are combined before that.
     """
-    recs = distinct_records(Tables(spark, folder).records())
-    fp = _fingerprinted(recs)
-    multi = fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    cands = fp.join(multi.select("_fp"), "_fp", "left_semi")
+    recs = Tables(spark, folder).keyed_records().where(F.col("value").isNotNull())
+    once = recs.select(*RECORD_KEY, "timestamp", "value").distinct()
     first = F.min(F.struct("timestamp", "partition", "offset"))
-    g = cands.groupBy("value").agg(
+    g = once.groupBy("value").agg(
         F.count(F.lit(1)).alias("deliveries"), first.alias("_first"),
         F.max("timestamp").alias("_last"))
     return g.where(F.col("deliveries") > 1).select(

@@ -173,7 +173,8 @@ def test_percentiles_order_ranges_of_values_on_their_own(spark):
     assert re.search(r"windowspecdefinition\(kind#\d+, _chunk#\d+L?, took#", plan)
 
 
-@pytest.mark.parametrize("query", [enrichment.enrich_remote_job, followups.lookup_load_profile, enrichment.retry_outcome_summary, enrichment.shared_lookup_job])
+@pytest.mark.parametrize("query", [enrichment.enrich_remote_job, followups.lookup_load_profile,
+    enrichment.retry_outcome_summary, enrichment.shared_lookup_job])
 def test_lookups_in_rounds_change_no_result(spark, small, monkeypatch, query):
     """However few rows a lookup task may take at once, the job and its reports come out the same."""
     at_once = spark_rows(query(spark, small))
@@ -184,7 +185,9 @@ def test_lookups_in_rounds_change_no_result(spark, small, monkeypatch, query):
     assert len(waiting) == 1
 
 
-@pytest.mark.parametrize("query", [erasure.erase_ids, reports.burst_keys, reports.quarantine_reason_summary, reports.debounce_reduction, reports.debounce_window_sweep, reports.tune_window_size])
+@pytest.mark.parametrize("query", [erasure.erase_ids, reports.burst_keys,
+    reports.quarantine_reason_summary, reports.debounce_reduction, reports.debounce_window_sweep,
+    reports.tune_window_size, offsets.redelivered_values])
 def test_more_tasks_change_no_result(spark, small, monkeypatch, query):
     """Reports that drop copies come out the same however many tasks share the records."""
     few = spark_rows(query(spark, small))
