@@ -11,7 +11,7 @@ from eventide.plans import enrichment, job, topic_jobs
 from eventide.plans.tables import Tables
 from eventide.session import scratch_path
 from eventide.streaming import jobs
-from eventide.streaming.landing import land_in_arrival_order, landed_glob
+from eventide.streaming.landing import land_in_arrival_order, land_slices, landed, landed_glob
 from eventide.streaming.window_job import StreamJob, batch_log, kafka_reads
 
 
@@ -160,3 +160,14 @@ def test_emitted_windows_trail_the_newest_arrival_by_less_than_a_batch(spark, sm
     assert sum(r.messages for r in rows) == topic_jobs.decode_with_quarantine(spark, small).count()
     until = [r.emitted_until_ms for r in rows]
     assert until == sorted(until) and all(0 <= r.lag_ms < day for r in rows)
+
+
+def test_all_slices_are_landed_in_one_pass(spark, small):
+    work = scratch_path(spark, "one-pass")
+    records = Tables(spark, small).raw_records()
+    day = F.floor(F.unix_millis("timestamp") / 86400000)
+    land_slices(records, work, day, 7)
+    days = [r.day for r in records.select(day.alias("day")).distinct().collect()]
+    parts = [spark.read.parquet(landed(work, d)) for d in days]
+    assert len(days) > 1 and all(p.select(day).distinct().count() == 1 for p in parts)
+    assert spark_rows(spark.read.parquet(landed(work, *days))) == spark_rows(records.select(parts[0].columns))
