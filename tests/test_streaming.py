@@ -171,3 +171,12 @@ def test_all_slices_are_landed_in_one_pass(spark, small):
     parts = [spark.read.parquet(landed(work, d)) for d in days]
     assert len(days) > 1 and all(p.select(day).distinct().count() == 1 for p in parts)
     assert spark_rows(spark.read.parquet(landed(work, *days))) == spark_rows(records.select(parts[0].columns))
+
+
+def test_a_run_that_ends_saves_its_state_whole(spark, small):
+    work = scratch_path(spark, "whole-state")
+    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 1)
+    table_job(spark, small, landed_glob(f"{work}/source"), f"{work}/job").run_available()
+    saved = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{work}/job/checkpoint/state")
+    names = {r.path.rsplit(".", 1)[-1] for r in saved.select("path").collect()}
+    assert "zip" in names and "changelog" not in names
