@@ -36,6 +36,13 @@ def test_remote_lookup_stream_equals_batch(spark, small):
         spark_rows(enrichment.enrich_remote_job(spark, small))
 
 
+def test_recorded_replies_are_read_once_for_all_slices(spark, small, monkeypatch):
+    reads, read = [], job.read_lookup_replies
+    monkeypatch.setattr(job, "read_lookup_replies", lambda *args: reads.append(args) or read(*args))
+    jobs.remote_enrich_stream_job(spark, small, slices=2)
+    assert len(reads) == 1
+
+
 def test_partition_read_late_loses_nothing(spark, small, batch_job):
     work = scratch_path(spark, "slow-partition")
     records = Tables(spark, small).raw_records()
