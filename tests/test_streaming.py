@@ -187,3 +187,11 @@ def test_a_run_that_ends_saves_its_state_whole(spark, small):
     saved = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{work}/job/checkpoint/state")
     names = {r.path.rsplit(".", 1)[-1] for r in saved.select("path").collect()}
     assert "zip" in names and "changelog" not in names
+
+
+def test_rows_are_joined_only_where_some_were_corrected(spark, small):
+    work = scratch_path(spark, "no-corrections")
+    land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 1)
+    run = table_job(spark, small, landed_glob(f"{work}/source"), f"{work}/job")
+    run.run_available()
+    assert "Join" not in run.rows()._jdf.queryExecution().toString()
