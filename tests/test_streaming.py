@@ -180,6 +180,14 @@ def test_all_slices_are_landed_in_one_pass(spark, small):
     assert spark_rows(spark.read.parquet(landed(work, *days))) == spark_rows(records.select(parts[0].columns))
 
 
+def test_landing_moves_no_records_between_tasks(spark, small):
+    """Each of the 12 tasks that read the records writes its own file in both slices."""
+    work = scratch_path(spark, "landing")
+    records = Tables(spark, small).raw_records().repartition(12)
+    paths = land_in_arrival_order(records, f"{work}/source", 2)
+    assert [len(spark.read.parquet(path).inputFiles()) for path in paths] == [12, 12]
+
+
 def test_a_run_that_ends_saves_its_state_whole(spark, small):
     work = scratch_path(spark, "whole-state")
     land_in_arrival_order(Tables(spark, small).raw_records(), f"{work}/source", 1)
